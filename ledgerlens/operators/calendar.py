@@ -26,26 +26,36 @@ def calendar_bounds(typed_invoices: DataFrame) -> DataFrame:
 
 
 class Bounds:
-    """lo and hi of a set of dated rows as scalar-subquery columns."""
+    """lo and hi of a set of dated rows, as fields of one scalar subquery.
+
+    All three bounds come from a single struct-valued subquery, so however often a
+    plan refers to them Spark evaluates one aggregate and reuses its result.
+    """
 
     def __init__(self, dated: DataFrame, date_col: str = S.INVOICE_DATE):
         d = F.col(date_col)
         self._agg = dated.agg(
             dates.month_start(F.min(d)).alias("lo"), dates.next_month(F.max(d)).alias("hi")
         )
+        self._struct = self._agg.select(
+            F.struct("lo", "hi", dates.first_quarter_on_or_after(F.col("lo")).alias("q0")).alias("b")
+        )
+
+    def _field(self, name: str) -> Column:
+        return self._struct.scalar().getField(name)
 
     @property
     def lo(self) -> Column:
-        return self._agg.select("lo").scalar()
+        return self._field("lo")
 
     @property
     def hi(self) -> Column:
-        return self._agg.select("hi").scalar()
+        return self._field("hi")
 
     @property
     def first_quarter(self) -> Column:
         """The first quarter start on or after lo."""
-        return self._agg.select(dates.first_quarter_on_or_after(F.col("lo"))).scalar()
+        return self._field("q0")
 
     def frame(self) -> DataFrame:
         """A one-row frame holding the bounds (NULLs when there are none)."""

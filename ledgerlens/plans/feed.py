@@ -1,8 +1,11 @@
 """The alert feed: five detectors over one typed ledger, stacked and numbered.
 
 ``Ledger`` holds the typed inputs and the intermediates the detectors share. The
-vendor-day aggregate feeds four detectors and the calendar bounds; because each
-detector reads the same DataFrame, Spark plans its exchange once and reuses it.
+vendor-day aggregate feeds four detectors and the calendar bounds. It is small (at
+most one row per vendor and day, and the date span is fixed) but costs a full scan
+and shuffle of the invoices, so it is computed once and checkpointed to the shared
+folder; every detector and bound then reads the materialised table, and a lost
+executor does not send the plan back to the raw scan.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
+from ledgerlens import session
 from ledgerlens.operators import accrual, cadence, calendar, daily, gaps, ids, spend
 from ledgerlens.operators.alerts import without_detector
 
@@ -26,7 +30,7 @@ class Ledger:
     def __init__(self, invoices: DataFrame, lines: DataFrame):
         self.invoices = invoices
         self.lines = lines
-        self.days = daily.vendor_days(invoices)
+        self.days = session.checkpointed(daily.vendor_days(invoices))
         self.bounds = calendar.Bounds(self.days)
 
     @property
@@ -70,7 +74,9 @@ def number_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def alert_feed(ledger: Ledger) -> DataFrame:
-    return number_alerts(detector_alerts(ledger))
+    """All alerts, numbered. The union is materialised once since numbering reads it
+    for its group counts and again for the rows."""
+    return number_alerts(session.checkpointed(detector_alerts(ledger)))
 
 
 def alert_feed_uuid(ledger: Ledger) -> DataFrame:

@@ -25,8 +25,11 @@ def ledger(spark: SparkSession, folder: str) -> feed.Ledger:
 
 
 def upload_ledger(spark: SparkSession, folder: str) -> feed.Ledger:
+    """The ledger typed from raw CSV uploads; parsed once, then shared by every detector."""
     up = tables.uploads(spark, folder)
-    return feed.Ledger(csv_text.scan_invoices(up), csv_text.scan_line_items(up))
+    return feed.Ledger(
+        session.checkpointed(csv_text.scan_invoices(up)), session.checkpointed(csv_text.scan_line_items(up))
+    )
 
 
 # Calendar ----------------------------------------------------------------------------
