@@ -10,7 +10,7 @@ executor does not send the plan back to the raw scan.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +30,15 @@ class Ledger:
     def __init__(self, invoices: DataFrame, lines: DataFrame):
         self.invoices = invoices
         self.lines = lines
-        self.days = session.checkpointed(daily.vendor_days(invoices))
-        self.bounds = calendar.Bounds(self.days)
+
+    @cached_property
+    def days(self) -> DataFrame:
+        """The vendor-day aggregate, materialised on first use."""
+        return session.checkpointed(daily.vendor_days(self.invoices))
+
+    @cached_property
+    def bounds(self) -> calendar.Bounds:
+        return calendar.Bounds(self.days)
 
     @property
     def vendors(self) -> DataFrame:

@@ -85,3 +85,10 @@ def invoice_cell_failures(raw_invoice: DataFrame) -> DataFrame:
         raw_invoice.select(S.INVOICE_ID, "source_file", "extracted_at", F.explode(failures).alias("f"))
         .select(S.INVOICE_ID, "source_file", "extracted_at", "f.field", "f.value")
     )
+
+
+def quarantine_invoices(raw_invoice: DataFrame, quarantine_path: str) -> DataFrame:
+    """Append every failing cell to the quarantine table at ``quarantine_path`` and
+    return the typed rows, failing cells NULL, for the jobs downstream."""
+    invoice_cell_failures(raw_invoice).write.mode("append").parquet(quarantine_path)
+    return parse_invoice_dates(raw_invoice)

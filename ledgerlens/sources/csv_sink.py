@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgerlens import schema as S
 
 # Quote with '"' and double inner quotes, as spreadsheet tools expect.
+# Keep blanks at the ends of fields: ids and texts are written exactly as they are.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
-                "dateFormat": "yyyy-MM-dd", "lineSep": "\n", "multiLine": "true"}
+                "dateFormat": "yyyy-MM-dd", "lineSep": "\n", "multiLine": "true",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:

@@ -66,6 +66,14 @@ def test_lenient_dates_and_amounts(spark):
                    (None, None), (None, "-12.00"), (None, None), (None, None), (None, "0.00"), (d("2262-04-11"), None)]
 
 
+def test_quarantine_job_writes_failures_and_passes_typed_rows(spark):
+    raw = raw_invoices(spark, [{"invoice_id": "a", "canonical_vendor_id": "v", "invoice_date": "2021-13-05"}])
+    out = session.fresh_folder(spark, "test-quarantine")
+    typed = cells.quarantine_invoices(raw, out)
+    assert typed.first()["invoice_date"] is None
+    assert [(r["field"], r["value"]) for r in spark.read.parquet(out).collect()] == [("invoice_date", "2021-13-05")]
+
+
 def test_quarantine_lists_each_failing_cell(spark):
     raw = raw_invoices(spark, [
         {"invoice_id": None, "canonical_vendor_id": "v", "invoice_date": "TBD", "due_date": "  ", "total_amount": "n/a"},
@@ -76,8 +84,8 @@ def test_quarantine_lists_each_failing_cell(spark):
 
 
 def test_feed_csv_round_trip(spark):
-    # Made-up vendor ids carrying commas, quotes and a line break.
-    vendor = 'ven, "dor"\nx'
+    # Made-up vendor ids carrying commas, quotes, a line break and blanks at the ends.
+    vendor = ' ven, "dor"\nx  '
     inv = raw_invoices(spark, [
         {"invoice_id": "a", "canonical_vendor_id": vendor, "invoice_date": "2020-01-01", "period_end_date": "2020-12-31"},
         {"invoice_id": "b", "canonical_vendor_id": None, "invoice_date": "2020-01-01", "period_end_date": "2020-12-31"},
