@@ -34,7 +34,7 @@ class Ledger:
     @cached_property
     def days(self) -> DataFrame:
         """The vendor-day aggregate, materialised on first use."""
-        return session.checkpointed(daily.vendor_days(self.invoices))
+        return session.checkpointed(daily.vendor_days(self.invoices), "vendor-days")
 
     @cached_property
     def bounds(self) -> calendar.Bounds:
@@ -83,7 +83,7 @@ def number_alerts(alerts: DataFrame) -> DataFrame:
 def alert_feed(ledger: Ledger) -> DataFrame:
     """All alerts, numbered. The union is materialised once since numbering reads it
     for its group counts and again for the rows."""
-    return number_alerts(session.checkpointed(detector_alerts(ledger)))
+    return number_alerts(session.checkpointed(detector_alerts(ledger), "alerts"))
 
 
 def alert_feed_uuid(ledger: Ledger) -> DataFrame:

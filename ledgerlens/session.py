@@ -22,13 +22,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ledgerlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def checkpointed(df: DataFrame, purpose: str = "materialised") -> DataFrame:
+    """Write ``df`` once as parquet in a new folder under the shared root and read it back.
 
-    Used where a costly input (such as parsed CSV text) feeds many branches of one
-    plan, so it is computed once and survives the loss of an executor.
+    Used where a costly input (such as parsed CSV text or the vendor-day aggregate)
+    feeds many branches of one plan: it is computed in a single job, later plans
+    start from the written files, and losing an executor never sends them back to
+    the raw scan.
     """
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
