@@ -61,7 +61,7 @@ def accrual_alert(
     """Alert on each invoice row whose latest period end is over ``ahead_days`` past its date.
 
     One alert per invoice row, so repeated rows repeat the alert. A NULL vendor is
-    printed as ``nan``, the way the original export showed a missing vendor.
+    printed as ``nan``, as earlier alert files showed a missing vendor.
     """
     fired = invoice_period_end_join(typed_invoices, typed_lines).where(F.col("days_ahead") > ahead_days)
     text = F.concat(

@@ -2,8 +2,8 @@
 
 Exports carry every cell as text. Dates are accepted only as a four-digit year, a
 one- or two-digit month and a one- or two-digit day joined by hyphens, naming a real
-date between 1677-09-22 and 2262-04-11 (the range a nanosecond timestamp can hold,
-which is what the original job's date parser accepted). Amounts are accepted only
+date between 1677-09-22 and 2262-04-11 (the range a 64-bit nanosecond timestamp can
+hold, which earlier alert files were limited to). Amounts are accepted only
 as an optional minus, digits, and at most two decimals. Anything else becomes NULL;
 no row is dropped.
 """

@@ -26,7 +26,7 @@ RECORD = rf"(?:{_QUOTED}[^,\r\n]*+|[^,\r\n]*+)(?:,(?:{_QUOTED}[^,\r\n]*+|[^,\r\n
 # A field starts at the record start or right after a comma.
 FIELD = rf"(?<=^|,)(?:{_QUOTED}[^,]*+|[^,]*+)"
 
-# Cell texts read as missing values, the same set the pandas CSV reader treats as NA.
+# Cell texts read as missing values (the common spreadsheet and dataframe NA spellings).
 MISSING_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
