@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.functions import numbers
-from ledgerlens.operators import daily
+from ledgerlens.operators import daily, ids
 from ledgerlens.operators.alerts import alert_projection
 
 GAP_DAYS = 90
@@ -47,42 +47,21 @@ def invoice_gaps(typed_invoices: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def vendor_timeline(typed_invoices: DataFrame) -> DataFrame:
+def vendor_timeline(typed_invoices: DataFrame, id_prefix: int = 2) -> DataFrame:
     """Each known vendor's rows numbered from 1 by date, then id, NULLs last in both.
 
-    The position is the number of rows on earlier days, plus the rows with smaller
-    ids on the same day, plus the rank among identical rows. Every window runs over
-    grouped rows, one per vendor-day or per distinct id within a day.
+    Positions come from group counts: per vendor over its days, per day over short
+    invoice-id prefixes (which sort like the ids), and a row number only within one
+    (vendor, day, prefix) group, so neither a busy vendor nor a busy day is ever
+    ordered in a single task.
     """
-    rows = typed_invoices.where(F.col(S.VENDOR).isNotNull())
-    groups = rows.groupBy(S.VENDOR, S.INVOICE_DATE, S.INVOICE_ID).agg(F.count(F.lit(1)).alias("n"))
-    per_day = groups.groupBy(S.VENDOR, S.INVOICE_DATE).agg(F.sum("n").alias("day_n"))
-    before = Window.partitionBy(S.VENDOR).orderBy(F.col(S.INVOICE_DATE).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
+    rows = typed_invoices.where(F.col(S.VENDOR).isNotNull()).select(
+        S.VENDOR, S.INVOICE_ID, S.INVOICE_DATE, F.substring(S.INVOICE_ID, 1, id_prefix).alias("_id_prefix")
     )
-    day_off = per_day.select(
-        S.VENDOR, S.INVOICE_DATE, F.coalesce(F.sum("day_n").over(before), F.lit(0)).alias("day_off")
-    )
-    within = Window.partitionBy(S.VENDOR, S.INVOICE_DATE).orderBy(F.col(S.INVOICE_ID).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    id_off = groups.withColumn("id_off", F.coalesce(F.sum("n").over(within), F.lit(0)))
-    # Undated rows form one NULL-date day per vendor, so the date matches null-safely.
-    on = (id_off[S.VENDOR] == day_off[S.VENDOR]) & id_off[S.INVOICE_DATE].eqNullSafe(day_off[S.INVOICE_DATE])
-    joined = id_off.join(day_off, on).select(
-        id_off[S.VENDOR], id_off[S.INVOICE_DATE], id_off[S.INVOICE_ID], "n", "id_off", "day_off"
-    )
-    return joined.select(
-        S.VENDOR,
-        S.INVOICE_ID,
-        S.INVOICE_DATE,
-        (F.col("day_off") + F.col("id_off")).alias("_base"),
-        F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("_k"),
-    ).select(
-        S.VENDOR,
-        (F.col("_base") + F.col("_k")).cast("long").alias("position"),
-        S.INVOICE_ID,
-        S.INVOICE_DATE,
+    levels = [[S.INVOICE_DATE], ["_id_prefix"], [S.INVOICE_ID]]
+    numbered = ids.ordinal_ids(rows, levels, "_pos", within=[S.VENDOR])
+    return numbered.select(
+        S.VENDOR, (F.col("_pos") + 1).cast("long").alias("position"), S.INVOICE_ID, S.INVOICE_DATE
     )
 
 

@@ -30,9 +30,15 @@ def _encode(df: DataFrame, key: str, i: int) -> list[Column]:
     return [F.col(key).isNull().alias(f"_n{i}"), F.coalesce(F.col(key), default).alias(f"_v{i}")]
 
 
-def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str) -> DataFrame:
+def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str, within: list[str] | None = None) -> DataFrame:
+    """Number rows from 0 in the order of ``levels``; restart for each value of ``within``.
+
+    ``within`` keys must not be NULL. With ``within``, even the first level's window
+    is partitioned, by those keys.
+    """
     if len(levels) < 2:
         raise ValueError("ordinal_ids needs at least a grouping level and a final level")
+    within = list(within or [])
     enc_cols: list[Column] = []
     level_enc: list[list[str]] = []
     i = 0
@@ -43,7 +49,9 @@ def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str) -> DataFram
             names.extend([f"_n{i}", f"_v{i}"])
             i += 1
         level_enc.append(names)
-    all_enc = [n for names in level_enc for n in names]
+    encoded = [n for names in level_enc for n in names]
+    all_enc = within + encoded
+    level_enc[0] = within + level_enc[0]
 
     last_order = [F.col(k).asc_nulls_last() for k in levels[-1]]
     in_group = Window.partitionBy(*all_enc)
@@ -61,9 +69,10 @@ def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str) -> DataFram
 
     before = (Window.unboundedPreceding, -1)
     first = level_enc[0]
+    top = Window.partitionBy(*within) if within else Window
     offsets = counts[0].select(
         *first,
-        F.coalesce(F.sum("_n").over(Window.orderBy(*first).rowsBetween(*before)), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_n").over(top.orderBy(*first[len(within):]).rowsBetween(*before)), F.lit(0)).alias("_off"),
     )
     for lvl in range(1, len(level_enc)):
         parent = [n for names in level_enc[:lvl] for n in names]
@@ -77,7 +86,7 @@ def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str) -> DataFram
     numbered = ranked.join(offsets, all_enc).withColumn(
         id_col, (F.col("_off") + F.col("_rn") - 1).cast(T.LongType())
     )
-    return numbered.drop(*all_enc, "_rn", "_cnt", "_off")
+    return numbered.drop(*encoded, "_rn", "_cnt", "_off")
 
 
 def uuid_shaped_md5(text: Column) -> Column:

@@ -22,6 +22,7 @@ from ledgerlens.operators import accrual, cadence, calendar, daily, gaps, ids, s
 from ledgerlens.operators.alerts import without_detector
 
 VENDOR_PREFIX = 3
+INVOICE_PREFIX = 2
 
 
 class Ledger:
@@ -72,11 +73,24 @@ def detector_alerts(ledger: Ledger) -> DataFrame:
 def number_alerts(alerts: DataFrame) -> DataFrame:
     """Add glean_id 0..n-1 ordered by detector, vendor, date, invoice id and text.
 
-    The first level groups by detector and a short vendor prefix, which sorts like
-    the vendor itself, so no window ever spans all alerts of a detector.
+    The first level groups by detector and a short vendor prefix, and the last
+    groups split a vendor-day by a short invoice-id prefix; prefixes sort like the
+    values they cut, so the order is unchanged while no window ever spans all
+    alerts of a detector, a vendor or a busy day.
     """
-    tagged = alerts.withColumn("_vendor_prefix", F.substring(F.col(S.VENDOR), 1, VENDOR_PREFIX))
-    levels = [["detector", "_vendor_prefix"], [S.VENDOR], ["glean_date"], ["invoice_id", "glean_text"]]
+    tagged = alerts.withColumns(
+        {
+            "_vendor_prefix": F.substring(F.col(S.VENDOR), 1, VENDOR_PREFIX),
+            "_invoice_prefix": F.substring(F.col("invoice_id"), 1, INVOICE_PREFIX),
+        }
+    )
+    levels = [
+        ["detector", "_vendor_prefix"],
+        [S.VENDOR],
+        ["glean_date"],
+        ["_invoice_prefix"],
+        ["invoice_id", "glean_text"],
+    ]
     return ids.ordinal_ids(tagged, levels, "glean_id").select(*S.FEED_COLUMNS)
 
 
