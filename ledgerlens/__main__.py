@@ -1,6 +1,7 @@
 """Command line: build the alert feed from a folder of ledger tables and write it as CSV.
 
     python -m ledgerlens feed TABLES_FOLDER OUTPUT_FOLDER [--from-uploads]
+    python -m ledgerlens quarantine TABLES_FOLDER QUARANTINE_FOLDER
 
 The output folder is replaced whole with headed CSV part files. The session's
 ``spark.checkpoint.dir`` must name a folder every executor can reach.
@@ -13,7 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerlens.plans import jobs
-from ledgerlens.sources import csv_sink
+from ledgerlens.sources import cells, csv_sink, tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -23,9 +24,15 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("tables", help="folder with invoice.parquet, line_item.parquet, csv_upload.parquet")
     job.add_argument("output", help="folder to replace with the feed's CSV part files")
     job.add_argument("--from-uploads", action="store_true", help="read invoices and lines from csv_upload")
+    bad = sub.add_parser("quarantine", help="append failing invoice cells to a parquet table")
+    bad.add_argument("tables", help="folder with invoice.parquet")
+    bad.add_argument("output", help="quarantine table folder (appended to)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName("ledgerlens-feed").getOrCreate()
+    spark = SparkSession.builder.appName(f"ledgerlens-{args.command}").getOrCreate()
+    if args.command == "quarantine":
+        cells.quarantine_invoices(tables.raw_invoices(spark, args.tables), args.output)
+        return
     build = jobs.alert_feed_from_uploads if args.from_uploads else jobs.alert_feed
     csv_sink.write_feed_csv(build(spark, args.tables), args.output)
 
