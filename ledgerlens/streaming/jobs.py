@@ -135,7 +135,10 @@ def monthly_spend_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        state.commit(batch_id, {"spend": _replace_keys(state.read("spend"), batch, [S.VENDOR, "month_start"])})
+        batch = state.batch_input(batch_id, batch)
+        touched = state.touched(batch, [S.VENDOR])
+        spend_part = _replace_keys(state.read("spend", touched), batch, [S.VENDOR, "month_start"])
+        state.publish(batch_id, {"spend": state.stage_buckets("spend", batch_id, spend_part, [S.VENDOR], touched)})
 
     _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
     return state.read("spend")
@@ -144,18 +147,25 @@ def monthly_spend_stream(
 def vendor_gap_stream(
     spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Keep vendor-not-seen alerts current; only vendors touched by a batch are recomputed."""
+    """Keep vendor-not-seen alerts current; only the vendor buckets a batch touches are
+    recomputed and rewritten."""
     state = _state(spark, state_root, "vendor-gap-stream", {"days": DAYS, "alerts": ALERTS})
     updates = _typed_day_updates(sources.invoice_stream(spark, folder, max_files)).where(F.col(S.VENDOR).isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        days = _replace_keys(state.read("days"), batch, [S.VENDOR, S.INVOICE_DATE])
-        touched = batch.select(S.VENDOR).distinct()
-        fresh = gaps.vendor_not_seen_in_a_while(days.join(touched, S.VENDOR, "left_semi"))
-        alerts = state.read("alerts").join(touched, S.VENDOR, "left_anti").unionByName(fresh)
-        state.commit(batch_id, {"days": days, "alerts": alerts})
+        batch = state.batch_input(batch_id, batch)
+        touched = state.touched(batch, [S.VENDOR])
+        days = _replace_keys(state.read("days", touched), batch, [S.VENDOR, S.INVOICE_DATE])
+        alerts = gaps.vendor_not_seen_in_a_while(days)
+        state.publish(
+            batch_id,
+            {
+                "days": state.stage_buckets("days", batch_id, days, [S.VENDOR], touched),
+                "alerts": state.stage_buckets("alerts", batch_id, alerts, [S.VENDOR], touched),
+            },
+        )
 
     _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
     return state.read("alerts")
@@ -166,9 +176,9 @@ def accrual_alert_stream(
 ) -> DataFrame:
     """Keep accrual alerts current while invoices and lines arrive in any order.
 
-    Invoice rows and per-id latest period ends are kept; a line whose invoice has
-    not arrived waits in the ends table. Each batch recomputes the alerts of the
-    invoice ids it touched.
+    Invoice rows and per-id latest period ends are kept, bucketed by invoice id; a
+    line whose invoice has not arrived waits in the ends table. Each batch recomputes
+    and rewrites only the invoice-id buckets it touched.
     """
     state = _state(spark, state_root, "accrual-stream", {"rows": ROWS, "ends": ENDS, "alerts": ALERTS})
     inv = cells.type_invoice_cells(sources.invoice_stream(spark, folder, max_files)).select(
@@ -186,24 +196,28 @@ def accrual_alert_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        touched = batch.select(S.INVOICE_ID).distinct()
-        rows = state.read("rows").unionByName(batch.where("_on_invoice").select(*ROWS.fieldNames()))
-        old_ends = state.read("ends")
-        merged = (
-            old_ends.join(touched, S.INVOICE_ID, "left_semi")
+        batch = state.batch_input(batch_id, batch)
+        key = [S.INVOICE_ID]
+        touched = state.touched(batch, key)
+        rows = state.read("rows", touched).unionByName(batch.where("_on_invoice").select(*ROWS.fieldNames()))
+        ends = (
+            state.read("ends", touched)
             .select(S.INVOICE_ID, F.col("latest").alias("_end"), F.col("on_invoice").alias("_on_invoice"))
             .unionByName(batch.select(S.INVOICE_ID, "_end", "_on_invoice"))
             .groupBy(S.INVOICE_ID)
             .agg(F.max("_end").alias("latest"), F.max("_on_invoice").alias("on_invoice"))
         )
-        ends = old_ends.join(touched, S.INVOICE_ID, "left_anti").unionByName(merged)
-        touched_rows = rows.join(touched, S.INVOICE_ID, "left_semi").withColumn(
-            "period_end_date", F.lit(None).cast(T.DateType())
+        heads = rows.withColumn("period_end_date", F.lit(None).cast(T.DateType()))
+        known = ends.where("on_invoice").select(S.INVOICE_ID, F.col("latest").alias("period_end_date"))
+        alerts = accrual.accrual_alert(heads, known)
+        state.publish(
+            batch_id,
+            {
+                "rows": state.stage_buckets("rows", batch_id, rows, key, touched),
+                "ends": state.stage_buckets("ends", batch_id, ends, key, touched),
+                "alerts": state.stage_buckets("alerts", batch_id, alerts, key, touched),
+            },
         )
-        known = merged.where("on_invoice").select(S.INVOICE_ID, F.col("latest").alias("period_end_date"))
-        fresh = accrual.accrual_alert(touched_rows, known)
-        alerts = state.read("alerts").join(touched, S.INVOICE_ID, "left_anti").unionByName(fresh)
-        state.commit(batch_id, {"rows": rows, "ends": ends, "alerts": alerts})
 
     _run(both, merge, f"{state.root}/checkpoint", "append", trigger or {"availableNow": True})
     return state.read("alerts")
@@ -216,7 +230,7 @@ def no_invoice_received_stream(
 
     New rows can move the calendar bounds and usual days, so the alerts are
     rebuilt from the kept vendor-day table (small: one row per vendor and day)
-    after every batch.
+    after every batch; the vendor-day table itself only rewrites touched buckets.
     """
     state = _state(spark, state_root, "no-invoice-stream", {"days": DAYS, "alerts": ALERTS})
     updates = _typed_day_updates(sources.invoice_stream(spark, folder, max_files))
@@ -224,12 +238,16 @@ def no_invoice_received_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        days = _replace_keys(state.read("days"), batch, [S.VENDOR, S.INVOICE_DATE])
+        batch = state.batch_input(batch_id, batch)
+        touched = state.touched(batch, [S.VENDOR])
+        changed = _replace_keys(state.read("days", touched), batch, [S.VENDOR, S.INVOICE_DATE])
+        day_parts = state.stage_buckets("days", batch_id, changed, [S.VENDOR], touched)
+        days = state.read_parts("days", {**state.parts("days"), **day_parts})
         bounds = Bounds(days)
         alerts = cadence.no_invoice_received(days, bounds, cadence.MONTHLY).unionByName(
             cadence.no_invoice_received(days, bounds, cadence.QUARTERLY)
         )
-        state.commit(batch_id, {"days": days, "alerts": alerts})
+        state.publish(batch_id, {"days": day_parts, "alerts": state.stage_whole("alerts", batch_id, alerts)})
 
     _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
     return state.read("alerts")
@@ -250,7 +268,11 @@ def invoice_latest_versions_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        state.commit(batch_id, {"latest": _replace_keys(state.read("latest"), batch, [S.INVOICE_ID])})
+        batch = state.batch_input(batch_id, batch)
+        key = [S.INVOICE_ID]
+        touched = state.touched(batch, key)
+        latest = _replace_keys(state.read("latest", touched), batch, key)
+        state.publish(batch_id, {"latest": state.stage_buckets("latest", batch_id, latest, key, touched)})
 
     _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
     return state.read("latest")
@@ -261,8 +283,9 @@ def alert_feed_incremental(
 ) -> DataFrame:
     """Republish the whole alert feed after each batch of CSV uploads.
 
-    The typed rows of every received file are kept; the feed is rebuilt from them
-    because new files move bounds and usual days, which renumbers the ids.
+    The typed rows of each batch of files are kept as one new segment; the feed is
+    rebuilt from all segments because new files move bounds and usual days, which
+    renumbers the ids.
     """
     state = _state(spark, state_root, "feed-incremental", {"invoices": TYPED_INVOICES, "lines": TYPED_LINES, "feed": FEED})
     uploads = sources.upload_stream(spark, folder, max_files)
@@ -270,13 +293,15 @@ def alert_feed_incremental(
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        invoices = state.read("invoices").unionByName(csv_text.scan_invoices(batch).select(*TYPED_INVOICES.fieldNames()))
-        lines = state.read("lines").unionByName(csv_text.scan_line_items(batch).select(*TYPED_LINES.fieldNames()))
-        paths = {"invoices": state.write_version("invoices", batch_id, invoices),
-                 "lines": state.write_version("lines", batch_id, lines)}
-        ledger = feed.Ledger(state.read_version("invoices", paths["invoices"]), state.read_version("lines", paths["lines"]))
-        paths["feed"] = state.write_version("feed", batch_id, feed.alert_feed(ledger))
-        state.publish(batch_id, paths)
+        batch = state.batch_input(batch_id, batch)
+        inv = state.stage_segment("invoices", batch_id, csv_text.scan_invoices(batch))
+        lines = state.stage_segment("lines", batch_id, csv_text.scan_line_items(batch))
+        ledger = feed.Ledger(
+            state.read_parts("invoices", {**state.parts("invoices"), **inv}),
+            state.read_parts("lines", {**state.parts("lines"), **lines}),
+        )
+        published = state.stage_whole("feed", batch_id, feed.alert_feed(ledger))
+        state.publish(batch_id, {"invoices": inv, "lines": lines, "feed": published})
 
     _run(uploads, merge, f"{state.root}/checkpoint", "append", trigger or {"availableNow": True})
     return state.read("feed")

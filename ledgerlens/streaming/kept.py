@@ -1,10 +1,18 @@
-"""Kept tables updated once per micro-batch, committed through a small log.
+"""Kept tables advanced once per micro-batch and published by a small commit log.
 
-Each batch writes every changed table to a new version folder and then appends one
-commit record naming the versions. Readers follow the newest record, so a batch is
-visible whole or not at all. A batch id that already has a record is skipped, which
-makes a replayed batch after a restart a no-op: nothing is lost or applied twice.
-Nothing is deleted; superseded versions stay until an operator prunes them.
+A kept table is a set of *parts*, each a parquet folder written by some batch:
+
+- a whole table (``all``), replaced when its content cannot be split;
+- append-only *segments* (``s<batch>``), one per batch that added rows;
+- *buckets* (``b<k>``): rows whose key hashes to bucket k. A batch rewrites only the
+  buckets its keys fall in and leaves the others where they are, so its cost follows
+  the batch, not the whole history.
+
+A batch writes its new parts first and then appends one commit record naming every
+table's parts; readers follow the newest record, so a batch is visible whole or not
+at all. A batch id that already has a record is skipped, which makes a replay after a
+restart a no-op: nothing is lost or applied twice. Nothing is deleted; superseded
+parts stay until an operator prunes them.
 """
 
 from __future__ import annotations
@@ -12,63 +20,126 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType()), T.StructField("tables", T.StringType())]
 )
+BUCKET = "_bucket"
+DEFAULT_BUCKETS = 64
 
 
 class KeptState:
-    """A set of named tables under ``root`` that advance together, batch by batch."""
+    """Named tables under ``root`` that advance together, batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType]):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType], buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas
+        self.buckets = buckets
         self._commits = f"{self.root}/_commits"
 
+    # The commit log ------------------------------------------------------------------
+
     def open(self) -> "KeptState":
         """Make sure the log exists; a record for batch -1 names no tables."""
         record = self.spark.createDataFrame([(-1, json.dumps({}))], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._commits)
         return self
 
-    def _latest_record(self):
+    def _latest(self):
         log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
         return log.agg(F.max_by("tables", "batch_id").alias("tables"), F.max("batch_id").alias("batch_id")).first()
 
-    def last_batch(self) -> int:
-        return int(self._latest_record()["batch_id"])
-
-    def read(self, name: str) -> DataFrame:
-        """The committed version of ``name``, or an empty table before the first commit."""
-        path = json.loads(self._latest_record()["tables"]).get(name)
-        if path is None:
-            return self.spark.createDataFrame([], self.schemas[name])
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
-
-    def write_version(self, name: str, batch_id: int, df: DataFrame) -> str:
-        """Write a new, not yet published version of ``name``; returns its folder."""
-        path = f"{self.root}/{name}/v{batch_id:012d}-{uuid.uuid4().hex}"
-        df.select(*self.schemas[name].fieldNames()).write.parquet(path)
-        return path
-
-    def read_version(self, name: str, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schemas[name]).parquet(path)
-
-    def publish(self, batch_id: int, paths: dict[str, str]) -> None:
-        """Make written versions current with one commit record."""
-        current = json.loads(self._latest_record()["tables"])
-        current.update(paths)
-        record = self.spark.createDataFrame([(int(batch_id), json.dumps(current))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
+    def _tables(self) -> dict[str, dict[str, str]]:
+        return json.loads(self._latest()["tables"])
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> None:
-        """Write new versions of the given tables and publish them together."""
-        self.publish(batch_id, {name: self.write_version(name, batch_id, df) for name, df in tables.items()})
+    def last_batch(self) -> int:
+        return int(self._latest()["batch_id"])
 
     def seen(self, batch_id: int) -> bool:
         return batch_id <= self.last_batch()
+
+    def publish(self, batch_id: int, changes: dict[str, dict[str, str]]) -> None:
+        """Make staged parts current with one record (a batch with no changes still counts)."""
+        tables = self._tables()
+        for name, parts in changes.items():
+            tables[name] = {**tables.get(name, {}), **parts}
+        record = self.spark.createDataFrame([(int(batch_id), json.dumps(tables))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._commits)
+
+    # Reading -------------------------------------------------------------------------
+
+    def parts(self, name: str) -> dict[str, str]:
+        return self._tables().get(name, {})
+
+    def read(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The committed rows of ``name``; with ``buckets``, only those buckets' rows."""
+        return self.read_parts(name, self.parts(name), buckets)
+
+    def read_parts(self, name: str, parts: dict[str, str], buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the given parts of ``name``, committed or only staged."""
+        schema = self.schemas[name]
+        by_folder: dict[str, list[int]] = {}
+        whole: list[str] = []
+        for part, folder in parts.items():
+            if part.startswith("b"):
+                k = int(part[1:])
+                if buckets is None or k in buckets:
+                    by_folder.setdefault(folder, []).append(k)
+            elif buckets is None:
+                whole.append(folder)
+        frames = [self.spark.read.schema(schema).parquet(*whole)] if whole else []
+        with_bucket = T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        for folder, ks in by_folder.items():
+            part = self.spark.read.schema(with_bucket).parquet(folder).where(F.col(BUCKET).isin(ks))
+            frames.append(part.drop(BUCKET))
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
+    # Staging -------------------------------------------------------------------------
+
+    def _folder(self, name: str, batch_id: int) -> str:
+        return f"{self.root}/{name}/v{batch_id:012d}-{uuid.uuid4().hex}"
+
+    def bucket_of(self, keys: list[str]) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(self.buckets)).cast(T.IntegerType())
+
+    def touched(self, df: DataFrame, keys: list[str]) -> list[int]:
+        """Buckets holding the keys of ``df`` (at most ``buckets`` small integers)."""
+        return sorted(r[0] for r in df.select(self.bucket_of(keys).alias(BUCKET)).distinct().collect())
+
+    def batch_input(self, batch_id: int, df: DataFrame) -> DataFrame:
+        """Write a micro-batch once and read it back, so the batch plan (which may hold
+        streaming state) runs a single time however often the merge reads it."""
+        folder = self._folder("_input", batch_id)
+        df.write.parquet(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    def stage_whole(self, name: str, batch_id: int, df: DataFrame) -> dict[str, str]:
+        folder = self._folder(name, batch_id)
+        df.select(*self.schemas[name].fieldNames()).write.parquet(folder)
+        return {"all": folder}
+
+    def stage_segment(self, name: str, batch_id: int, df: DataFrame) -> dict[str, str]:
+        folder = self._folder(name, batch_id)
+        df.select(*self.schemas[name].fieldNames()).write.parquet(folder)
+        return {f"s{batch_id}": folder}
+
+    def stage_buckets(self, name: str, batch_id: int, df: DataFrame, keys: list[str], buckets: list[int]) -> dict[str, str]:
+        """Write the full new content of ``buckets``; each becomes a part of one folder."""
+        folder = self._folder(name, batch_id)
+        (
+            df.select(*self.schemas[name].fieldNames())
+            .withColumn(BUCKET, self.bucket_of(keys))
+            .repartition(BUCKET)
+            .sortWithinPartitions(BUCKET)
+            .write.parquet(folder)
+        )
+        return {f"b{k}": folder for k in buckets}

@@ -121,8 +121,25 @@ def test_replayed_batch_is_skipped(spark):
     schema = S.ALERT_SCHEMA
     state = KeptState(spark, root, {"t": schema}).open()
     one = spark.createDataFrame([(None, "x", 1, 1, "i", "v")], schema)
-    state.commit(0, {"t": one})
+    state.publish(0, {"t": state.stage_whole("t", 0, one)})
     assert state.seen(0) and not state.seen(1)
     assert state.read("t").count() == 1
     reopened = KeptState(spark, root, {"t": schema}).open()
     assert reopened.last_batch() == 0 and reopened.read("t").where(F.col("glean_text") == "x").count() == 1
+
+
+def test_bucketed_parts_rewrite_only_touched_buckets(spark):
+    root = tempfile.mkdtemp(prefix="kept-", dir="/tmp")
+    schema = S.ALERT_SCHEMA
+    state = KeptState(spark, root, {"t": schema}, buckets=8).open()
+    rows = spark.createDataFrame([(None, f"t{i}", 1, 1, f"i{i}", f"v{i}") for i in range(40)], schema)
+    every = state.touched(rows, [S.VENDOR])
+    state.publish(0, {"t": state.stage_buckets("t", 0, rows, [S.VENDOR], every)})
+    change = spark.createDataFrame([(None, "new", 1, 1, "i3", "v3")], schema)
+    hit = state.touched(change, [S.VENDOR])
+    kept = state.read("t", hit).where("canonical_vendor_id <> 'v3'").unionByName(change)
+    state.publish(1, {"t": state.stage_buckets("t", 1, kept, [S.VENDOR], hit)})
+    parts = state.parts("t")
+    assert len(hit) == 1 and len(set(parts.values())) == 2
+    got = {r["canonical_vendor_id"]: r["glean_text"] for r in state.read("t").collect()}
+    assert len(got) == 40 and got["v3"] == "new" and got["v4"] == "t4"
