@@ -183,3 +183,41 @@ def billing_streak(presence: DataFrame, cadence: Cadence) -> DataFrame:
     return streaked.withColumn(
         "armed", F.coalesce(F.lag("streak").over(w) >= cadence.streak, F.lit(False))
     ).drop("_idx")
+
+
+def vendor_cadence_class(days: DataFrame, min_share: float = 0.8, max_monthly_share_for_quarterly: float = 0.5) -> DataFrame:
+    """Classify each dated vendor's rhythm as monthly, quarterly or irregular.
+
+    The active span runs from the vendor's first to its last billed month. A vendor
+    is ``monthly`` when it billed in at least 3 months and in at least ``min_share``
+    of the months of its span; ``quarterly`` when it billed in at least 2 quarters
+    and ``min_share`` of the quarters of its span, while billing in at most
+    ``max_monthly_share_for_quarterly`` of the months; otherwise ``irregular``. The
+    alert inbox can use it to keep the overdue alerts that fit a vendor's cadence.
+    """
+    d = F.col(S.INVOICE_DATE)
+    per_vendor = daily.known_vendor_days(days).groupBy(S.VENDOR).agg(
+        F.countDistinct(dates.month_start(d)).cast(T.LongType()).alias("months_billed"),
+        F.countDistinct(dates.quarter_start(d)).cast(T.LongType()).alias("quarters_billed"),
+        F.min(d).alias("_first"),
+        F.max(d).alias("_last"),
+    )
+    span_months = (dates.months_between_starts(dates.month_start(F.col("_last")), dates.month_start(F.col("_first"))) + 1)
+    span_quarters = (
+        dates.months_between_starts(dates.quarter_start(F.col("_last")), dates.quarter_start(F.col("_first"))) / 3 + 1
+    ).cast(T.LongType())
+    month_share = F.col("months_billed") / F.col("span_months")
+    quarter_share = F.col("quarters_billed") / F.col("span_quarters")
+    cls = (
+        F.when((F.col("months_billed") >= 3) & (month_share >= min_share), "monthly")
+        .when(
+            (F.col("quarters_billed") >= 2) & (quarter_share >= min_share) & (month_share <= max_monthly_share_for_quarterly),
+            "quarterly",
+        )
+        .otherwise("irregular")
+    )
+    return (
+        per_vendor.withColumn("span_months", span_months.cast(T.LongType()))
+        .withColumn("span_quarters", span_quarters)
+        .select(S.VENDOR, cls.alias("cadence"), "months_billed", "span_months", "quarters_billed", "span_quarters")
+    )

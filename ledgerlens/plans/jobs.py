@@ -189,6 +189,10 @@ def quarterly_billing_streak(spark: SparkSession, folder: str) -> DataFrame:
     return cadence.billing_streak(quarter_presence(spark, folder), cadence.QUARTERLY)
 
 
+def vendor_cadence_class(spark: SparkSession, folder: str) -> DataFrame:
+    return cadence.vendor_cadence_class(ledger(spark, folder).days)
+
+
 def overdue_intervals_monthly(spark: SparkSession, folder: str) -> DataFrame:
     lg = ledger(spark, folder)
     return cadence.overdue_intervals(lg.days, lg.bounds, cadence.MONTHLY)

@@ -180,3 +180,18 @@ def test_no_valid_dates_gives_empty_feed(spark):
     assert out.count() == 0
     assert out.columns == ["glean_date", "glean_text", "glean_type", "glean_location", "invoice_id",
                            "canonical_vendor_id", "glean_id"]
+
+
+def test_vendor_cadence_class(spark):
+    lg = _cadence_ledger(
+        spark,
+        {
+            "mo": [f"2020-{m:02d}-10" for m in range(1, 11)] + ["2020-10-20"],
+            "qu": ["2020-01-15", "2020-04-15", "2020-07-15", "2020-10-15"],
+            "ir": ["2020-01-01", "2020-06-01", "2021-06-01"],
+        },
+    )
+    got = {r[0]: r[1:] for r in rows(cadence.vendor_cadence_class(lg.days))}
+    assert got["mo"] == ("monthly", 10, 10, 4, 4)
+    assert got["qu"] == ("quarterly", 4, 10, 4, 4)
+    assert got["ir"][0] == "irregular"
