@@ -28,14 +28,16 @@ INVOICE_PREFIX = 2
 class Ledger:
     """Typed invoices and line items with their shared derived tables."""
 
-    def __init__(self, invoices: DataFrame, lines: DataFrame):
+    def __init__(self, invoices: DataFrame, lines: DataFrame, materialise: bool = True):
         self.invoices = invoices
         self.lines = lines
+        self.materialise = materialise
 
     @cached_property
     def days(self) -> DataFrame:
-        """The vendor-day aggregate, materialised on first use."""
-        return session.checkpointed(daily.vendor_days(self.invoices), "vendor-days")
+        """The vendor-day aggregate, materialised on first use unless the plan reads it once."""
+        days = daily.vendor_days(self.invoices)
+        return session.checkpointed(days, "vendor-days") if self.materialise else days
 
     @cached_property
     def bounds(self) -> calendar.Bounds:

@@ -20,8 +20,9 @@ from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
 
 
-def ledger(spark: SparkSession, folder: str) -> feed.Ledger:
-    return feed.Ledger(tables.typed_invoices(spark, folder), tables.typed_line_items(spark, folder))
+def ledger(spark: SparkSession, folder: str, materialise: bool = True) -> feed.Ledger:
+    """The typed ledger; ``materialise=False`` for reports that read the vendor-day table once."""
+    return feed.Ledger(tables.typed_invoices(spark, folder), tables.typed_line_items(spark, folder), materialise)
 
 
 def upload_ledger(spark: SparkSession, folder: str) -> feed.Ledger:
@@ -87,7 +88,7 @@ def vendor_billing_cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.vendor_gap_summary(ledger(spark, folder).days)
+    return gaps.vendor_gap_summary(ledger(spark, folder, materialise=False).days)
 
 
 def overdue_vendors_at_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +98,7 @@ def overdue_vendors_at_end(spark: SparkSession, folder: str) -> DataFrame:
 # Gaps and timeline -------------------------------------------------------------------
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    lg = ledger(spark, folder)
+    lg = ledger(spark, folder, materialise=False)
     return gaps.invoice_gaps(lg.invoices, lg.days)
 
 
@@ -106,7 +107,7 @@ def vendor_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_billing_dates(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.distinct_billing_dates(ledger(spark, folder).days)
+    return daily.distinct_billing_dates(ledger(spark, folder, materialise=False).days)
 
 
 # Period ends -------------------------------------------------------------------------
@@ -129,7 +130,7 @@ def invoice_period_end_join(spark: SparkSession, folder: str) -> DataFrame:
 # Spend -------------------------------------------------------------------------------
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
-    return spend.monthly_spend(ledger(spark, folder).days)
+    return spend.monthly_spend(ledger(spark, folder, materialise=False).days)
 
 
 def monthly_spend_filled(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,11 +165,11 @@ def usual_billing_day_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_invoice_in_month(spark: SparkSession, folder: str) -> DataFrame:
-    return cadence.first_invoice_in_period(ledger(spark, folder).days, cadence.MONTHLY)
+    return cadence.first_invoice_in_period(ledger(spark, folder, materialise=False).days, cadence.MONTHLY)
 
 
 def first_invoice_in_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    return cadence.first_invoice_in_period(ledger(spark, folder).days, cadence.QUARTERLY)
+    return cadence.first_invoice_in_period(ledger(spark, folder, materialise=False).days, cadence.QUARTERLY)
 
 
 def month_presence(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,7 +207,7 @@ def overdue_intervals_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 # Detectors and the feed --------------------------------------------------------------
 
 def vendor_not_seen_in_a_while(spark: SparkSession, folder: str) -> DataFrame:
-    return gaps.vendor_not_seen_in_a_while(ledger(spark, folder).days)
+    return gaps.vendor_not_seen_in_a_while(ledger(spark, folder, materialise=False).days)
 
 
 def accrual_alert(spark: SparkSession, folder: str) -> DataFrame:
