@@ -58,7 +58,7 @@ def vendor_timeline(typed_invoices: DataFrame, id_prefix: int = 2) -> DataFrame:
     rows = typed_invoices.where(F.col(S.VENDOR).isNotNull()).select(
         S.VENDOR, S.INVOICE_ID, S.INVOICE_DATE, F.substring(S.INVOICE_ID, 1, id_prefix).alias("_id_prefix")
     )
-    levels = [[S.INVOICE_DATE], ["_id_prefix"], [S.INVOICE_ID]]
+    levels = [[S.INVOICE_DATE, "_id_prefix"], [S.INVOICE_ID]]
     numbered = ids.ordinal_ids(rows, levels, "_pos", within=[S.VENDOR])
     return numbered.select(
         S.VENDOR, (F.col("_pos") + 1).cast("long").alias("position"), S.INVOICE_ID, S.INVOICE_DATE

@@ -4,8 +4,8 @@
 coarse to fine. Rows are counted per group of the coarser levels; each level turns
 its group counts into starting offsets with a window partitioned by the level above,
 so the only unpartitioned window runs over the first level's groups (a few thousand
-rows), and the last level is a ``row_number`` within the finest groups. Every key
-sorts ascending with NULLs last.
+rows), and the last level is a ``row_number`` within the finest groups. The rows
+themselves are shuffled once. Every key sorts ascending with NULLs last.
 """
 
 from __future__ import annotations
@@ -53,16 +53,12 @@ def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str, within: lis
     all_enc = within + encoded
     level_enc[0] = within + level_enc[0]
 
-    last_order = [F.col(k).asc_nulls_last() for k in levels[-1]]
-    in_group = Window.partitionBy(*all_enc)
-    ranked = df.select("*", *enc_cols).select(
-        "*",
-        F.row_number().over(in_group.orderBy(*last_order)).alias("_rn"),
-        F.count(F.lit(1)).over(in_group).alias("_cnt"),
-    )
+    encoded_df = df.select("*", *enc_cols)
 
+    # Group sizes come from a plain count, which combines map-side: only counts cross
+    # the network here, never the rows themselves.
     counts = [None] * len(level_enc)
-    counts[-1] = ranked.where(F.col("_rn") == 1).select(*all_enc, F.col("_cnt").alias("_n"))
+    counts[-1] = encoded_df.groupBy(*all_enc).agg(F.count(F.lit(1)).alias("_n"))
     for lvl in range(len(level_enc) - 2, -1, -1):
         keys = [n for names in level_enc[: lvl + 1] for n in names]
         counts[lvl] = counts[lvl + 1].groupBy(*keys).agg(F.sum("_n").alias("_n"))
@@ -83,10 +79,14 @@ def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str, within: lis
             *keys, (F.col("_poff") + F.col("_loc")).alias("_off")
         )
 
-    numbered = ranked.join(offsets, all_enc).withColumn(
-        id_col, (F.col("_off") + F.col("_rn") - 1).cast(T.LongType())
+    # The rows are shuffled once, by their finest group, for the join and the
+    # row number within the group, which reuses the join's partitioning.
+    last_order = [F.col(k).asc_nulls_last() for k in levels[-1]]
+    in_group = Window.partitionBy(*all_enc).orderBy(*last_order)
+    numbered = encoded_df.join(offsets, all_enc).withColumn(
+        id_col, (F.col("_off") + F.row_number().over(in_group) - 1).cast(T.LongType())
     )
-    return numbered.drop(*encoded, "_rn", "_cnt", "_off")
+    return numbered.drop(*encoded, "_off")
 
 
 def uuid_shaped_md5(text: Column) -> Column:

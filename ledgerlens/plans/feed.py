@@ -86,11 +86,12 @@ def number_alerts(alerts: DataFrame) -> DataFrame:
             "_invoice_prefix": F.substring(F.col("invoice_id"), 1, INVOICE_PREFIX),
         }
     )
+    # Within a vendor the (date, invoice prefix) level has at most days x prefixes
+    # groups, a bound that does not grow with the data.
     levels = [
         ["detector", "_vendor_prefix"],
         [S.VENDOR],
-        ["glean_date"],
-        ["_invoice_prefix"],
+        ["glean_date", "_invoice_prefix"],
         ["invoice_id", "glean_text"],
     ]
     return ids.ordinal_ids(tagged, levels, "glean_id").select(*S.FEED_COLUMNS)
