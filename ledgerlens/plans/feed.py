@@ -110,8 +110,10 @@ def alert_feed_uuid(ledger: Ledger) -> DataFrame:
     distinct and an alert keeps its id while its content and rank stay the same.
     """
     alerts = detector_alerts(ledger)
-    same = ["detector", S.VENDOR, "glean_date", "invoice_id", "glean_text"]
-    k = F.row_number().over(Window.partitionBy(*same).orderBy(F.lit(1))) - 1
+    same = ["detector"] + S.ALERT_COLUMNS
+    # Identical rows are counted (combining map-side) and expanded again with their rank.
+    copies = alerts.groupBy(*same).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = copies.select(*same, F.explode(F.sequence(F.lit(0), F.col("_n").cast("int") - 1)).alias("_k"))
     key = F.concat_ws(
         "|",
         F.col("detector").cast(T.StringType()),
@@ -119,9 +121,9 @@ def alert_feed_uuid(ledger: Ledger) -> DataFrame:
         F.coalesce(F.date_format("glean_date", "yyyy-MM-dd"), F.lit("")),
         F.coalesce(F.col("invoice_id"), F.lit("")),
         F.coalesce(F.col("glean_text"), F.lit("")),
-        k.cast(T.StringType()),
+        F.col("_k").cast(T.StringType()),
     )
-    return alerts.select(*S.ALERT_COLUMNS, ids.uuid_shaped_md5(key).alias("glean_id"))
+    return ranked.select(*S.ALERT_COLUMNS, ids.uuid_shaped_md5(key).alias("glean_id"))
 
 
 def alert_counts_by_vendor(ledger: Ledger) -> DataFrame:
