@@ -7,16 +7,18 @@ import csv
 import io
 
 import duckdb
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
 from ledgerlens.plans import jobs, reference_sql
+from ledgerlens.operators import quality
 from ledgerlens.sources import csv_text, tables
 
 MISSING = set(csv_text.MISSING_TOKENS)
 
 
-def _python_csv(content: str) -> list[dict]:
+def _python_csv(content: str, columns: list[str] = S.INVOICE_CELLS) -> list[dict]:
     """Records bound by header name with the standard library's CSV reader."""
     reader = csv.reader(io.StringIO(content, newline=""))
     records = [r for r in reader if r]
@@ -25,7 +27,7 @@ def _python_csv(content: str) -> list[dict]:
     out = []
     for rec in records[1:]:
         row = {}
-        for name in S.INVOICE_CELLS:
+        for name in columns:
             idx = header.index(name) if name in header else None
             value = rec[idx] if idx is not None and idx < len(rec) else None
             row[name] = None if value is None or value in MISSING else value
@@ -80,3 +82,47 @@ def test_changes_between_cutoffs_equal_difference_of_two_feeds(spark, data_dir):
         [(*k, "added", n) for k, n in (new - old).items()] + [(*k, "withdrawn", n) for k, n in (old - new).items()]
     )
     assert got == expected and len(got) > 0
+
+
+def test_line_item_scan_equals_python_csv_reader(spark, data_dir):
+    for sub in ("sf0.001", "odd", "sf0.1"):
+        ups = tables.uploads(spark, f"{data_dir}/{sub}").where("kind = 'line_item'")
+        expected = sorted(
+            (u["upload_id"], i + 1, *[r[c] for c in S.LINE_ITEM_CELLS])
+            for u in ups.select("upload_id", "content").collect()
+            for i, r in enumerate(_python_csv(u["content"], S.LINE_ITEM_CELLS))
+        )
+        got = sorted(tuple(r) for r in csv_text.scan_line_item_text(ups).collect())
+        assert got == expected, sub
+
+
+def test_feed_from_uploads_equals_reference_feed_over_python_parsed_files(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    ups = tables.uploads(spark, folder).select("kind", "content").collect()
+    inv = [r for u in ups if u["kind"] == "invoice" for r in _python_csv(u["content"], S.INVOICE_CELLS)]
+    lines = [r for u in ups if u["kind"] == "line_item" for r in _python_csv(u["content"], S.LINE_ITEM_CELLS)]
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("inv_rows", pd.DataFrame(inv, columns=S.INVOICE_CELLS).assign(source_file=None, extracted_at=None))
+    con.register("line_rows", pd.DataFrame(lines, columns=S.LINE_ITEM_CELLS).assign(extracted_at=None))
+    con.execute("CREATE VIEW invoice AS SELECT * FROM inv_rows")
+    con.execute("CREATE VIEW line_item AS SELECT * FROM line_rows")
+    expected = sorted(tuple(r) for r in con.execute(reference_sql.reference_sql("alert_feed")).fetchall())
+    got = sorted(tuple(r) for r in jobs.alert_feed_from_uploads(spark, folder).collect())
+    assert got == expected and len(got) > 0
+
+
+def test_latest_versions_pick_a_latest_row(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    kept = quality.latest_versions(tables.raw_invoices(spark, folder))
+    got = {r["invoice_id"]: tuple(r) for r in kept.collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW invoice AS SELECT * FROM read_parquet('{folder}/invoice.parquet')")
+    stats = con.execute(
+        "SELECT invoice_id, max(extracted_at), count(*) FROM invoice WHERE invoice_id IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    rows = {tuple(r) for r in con.execute("SELECT * FROM invoice WHERE invoice_id IS NOT NULL").fetchall()}
+    assert set(got) == {s[0] for s in stats}
+    for invoice_id, latest, n in stats:
+        row = got[invoice_id]
+        assert row[-1] == n and row[-2] == latest and row[:-1] in rows
