@@ -54,7 +54,9 @@ def canonical_line_item_conflicts(lines: DataFrame) -> DataFrame:
         pairs.groupBy("line_item_id")
         .agg(
             F.count(F.lit(1)).cast(T.LongType()).alias("canonical_ids"),
-            F.sort_array(F.collect_list("canonical_line_item_id")).alias("canonical_line_item_ids"),
+            F.sort_array(F.collect_list("canonical_line_item_id"))
+            .cast(T.ArrayType(T.StringType(), True))
+            .alias("canonical_line_item_ids"),
         )
         .where(F.col("canonical_ids") >= 2)
     )

@@ -155,7 +155,7 @@ d3 AS (
 ),
 usual_m AS (
     SELECT canonical_vendor_id, usual_day, occurrences FROM (
-        SELECT canonical_vendor_id, day(invoice_date) AS usual_day, count(*)::BIGINT AS occurrences,
+        SELECT canonical_vendor_id, day(invoice_date)::INTEGER AS usual_day, count(*)::BIGINT AS occurrences,
                row_number() OVER (PARTITION BY canonical_vendor_id ORDER BY count(*) DESC, day(invoice_date)) AS rn
         FROM dated GROUP BY canonical_vendor_id, day(invoice_date)
     ) WHERE rn = 1
