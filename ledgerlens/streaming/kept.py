@@ -11,13 +11,15 @@ A kept table is a set of *parts*, each a parquet folder written by some batch:
 A batch writes its new parts first and then appends one commit record naming every
 table's parts; readers follow the newest record, so a batch is visible whole or not
 at all. A batch id that already has a record is skipped, which makes a replay after a
-restart a no-op: nothing is lost or applied twice. Nothing is deleted; superseded
-parts stay until an operator prunes them.
+restart a no-op: nothing is lost or applied twice. ``compact`` rewrites a table's
+current rows into one set of parts when segments or scattered buckets pile up.
+Nothing is deleted; superseded parts stay until an operator prunes them.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType()), T.StructField("tables", T.StringType())]
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("written_ns", T.LongType()),
+        T.StructField("tables", T.StringType()),
+    ]
 )
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
@@ -45,13 +51,19 @@ class KeptState:
 
     def open(self) -> "KeptState":
         """Make sure the log exists; a record for batch -1 names no tables."""
-        record = self.spark.createDataFrame([(-1, json.dumps({}))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
+        self._append(-1, {}, 0)
         return self
 
+    def _append(self, batch_id: int, tables: dict, written_ns: int | None = None) -> None:
+        """Add one commit record; among equal batch ids the later write wins."""
+        stamp = time.time_ns() if written_ns is None else written_ns
+        record = self.spark.createDataFrame([(int(batch_id), stamp, json.dumps(tables))], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._commits)
+
     def _latest(self):
         log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-        return log.agg(F.max_by("tables", "batch_id").alias("tables"), F.max("batch_id").alias("batch_id")).first()
+        order = F.struct("batch_id", "written_ns")
+        return log.agg(F.max_by("tables", order).alias("tables"), F.max("batch_id").alias("batch_id")).first()
 
     def _tables(self) -> dict[str, dict[str, str]]:
         return json.loads(self._latest()["tables"])
@@ -67,8 +79,7 @@ class KeptState:
         tables = self._tables()
         for name, parts in changes.items():
             tables[name] = {**tables.get(name, {}), **parts}
-        record = self.spark.createDataFrame([(int(batch_id), json.dumps(tables))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
+        self._append(batch_id, tables)
 
     # Reading -------------------------------------------------------------------------
 
@@ -143,3 +154,20 @@ class KeptState:
             .write.parquet(folder)
         )
         return {f"b{k}": folder for k in buckets}
+
+    def compact(self, name: str, keys: list[str] | None = None) -> None:
+        """Rewrite the current rows of ``name`` as fresh parts and publish them.
+
+        With ``keys`` the table becomes all of its buckets in one folder; without, one
+        whole part. The record reuses the last batch id, so the stream's next batch is
+        still applied exactly once.
+        """
+        batch_id = self.last_batch()
+        rows = self.read(name)
+        if keys:
+            parts = self.stage_buckets(name, batch_id, rows, keys, list(range(self.buckets)))
+        else:
+            parts = self.stage_whole(name, batch_id, rows)
+        tables = self._tables()
+        tables[name] = parts
+        self._append(batch_id, tables)

@@ -143,3 +143,16 @@ def test_bucketed_parts_rewrite_only_touched_buckets(spark):
     assert len(hit) == 1 and len(set(parts.values())) == 2
     got = {r["canonical_vendor_id"]: r["glean_text"] for r in state.read("t").collect()}
     assert len(got) == 40 and got["v3"] == "new" and got["v4"] == "t4"
+
+
+def test_compaction_keeps_rows_and_batch(spark):
+    root = tempfile.mkdtemp(prefix="kept-", dir="/tmp")
+    schema = S.ALERT_SCHEMA
+    state = KeptState(spark, root, {"t": schema}, buckets=4).open()
+    for b in range(3):
+        seg = spark.createDataFrame([(None, f"t{b}-{i}", 1, 1, f"i{i}", f"v{i}") for i in range(5)], schema)
+        state.publish(b, {"t": state.stage_segment("t", b, seg)})
+    before = _bag(state.read("t"))
+    state.compact("t", [S.VENDOR])
+    assert _bag(state.read("t")) == before and len(before) == 15
+    assert state.last_batch() == 2 and len(set(state.parts("t").values())) == 1
