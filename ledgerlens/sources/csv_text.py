@@ -48,21 +48,25 @@ def records(uploads: DataFrame) -> DataFrame:
     """One row per data record: upload_id, record (1-based), header and fields.
 
     ``header`` and ``fields`` are arrays of unquoted texts; NA tokens are still text.
+    Splitting a file into records is one pass over its text in one task; the records
+    are then hash-partitioned by (upload, record), so field parsing, typing and all
+    later work spread across the cluster even when one file holds most of the rows.
     """
     recs = F.filter(F.regexp_extract_all(F.col("content"), F.lit(RECORD), 0), lambda r: r != "")
     split = uploads.select("upload_id", "kind", recs.alias("_recs"))
-    header = _fields(F.regexp_replace(F.try_element_at(F.col("_recs"), F.lit(1)), "\\A\ufeff", ""))
+    header = F.regexp_replace(F.try_element_at(F.col("_recs"), F.lit(1)), "\\A\ufeff", "")
     body = F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
-    return split.select(
+    spread = split.select(
         "upload_id",
         "kind",
-        header.alias("header"),
+        header.alias("_header"),
         F.posexplode(body).alias("_pos", "_text"),
-    ).select(
+    ).repartition("upload_id", "_pos")
+    return spread.select(
         "upload_id",
         "kind",
         (F.col("_pos") + 1).cast("long").alias("record"),
-        "header",
+        _fields(F.col("_header")).alias("header"),
         _fields(F.col("_text")).alias("fields"),
     )
 
