@@ -40,3 +40,46 @@ def test_only_group_counts_use_an_unpartitioned_window(spark, data_dir):
     windows = re.findall(r"Window \[.*?windowspecdefinition\(([^)]*)\)", plan)
     unpartitioned = [w for w in windows if w.startswith("_n0 ASC") or w.startswith("_v0 ASC")]
     assert singles >= 1 and len(unpartitioned) <= 1
+
+
+_AGGREGATES = {"HashAggregateExec", "SortAggregateExec", "ObjectHashAggregateExec"}
+_VENDOR_LEVEL = [
+    "vendor_not_seen_in_a_while", "large_month_increase_mtd", "no_invoice_received_monthly",
+    "no_invoice_received_quarterly", "invoice_gaps", "vendor_timeline", "vendor_billing_cadence",
+    "vendor_gap_summary", "spend_tiers", "overdue_intervals_quarterly",
+]
+
+
+def _children(node):
+    kids = node.children()
+    return [kids.apply(i) for i in range(kids.size())]
+
+
+def _reads_raw_rows(node) -> bool:
+    """True when a path from ``node`` down to a file scan passes no aggregate."""
+    name = node.getClass().getSimpleName()
+    if name in _AGGREGATES:
+        return False
+    if name == "FileSourceScanExec":
+        return "invoice.parquet" in node.toString()
+    return any(_reads_raw_rows(c) for c in _children(node))
+
+
+def _windows(node):
+    if node.getClass().getSimpleName() == "WindowExec":
+        yield node
+    for c in _children(node):
+        yield from _windows(c)
+
+
+@pytest.mark.parametrize("name", _VENDOR_LEVEL)
+def test_vendor_windows_never_read_raw_invoice_rows(spark, data_dir, name):
+    qe = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution()
+    root = qe.executedPlan()
+    if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
+        root = root.inputPlan()
+    for w in _windows(root):
+        spec = w.partitionSpec()
+        keys = [spec.apply(i).toString().split("#")[0] for i in range(spec.size())]
+        if keys == ["canonical_vendor_id"]:
+            assert not _reads_raw_rows(w), f"{name}: a vendor window reads raw invoice rows"
