@@ -3,7 +3,7 @@
 ``Ledger`` holds the typed inputs and the intermediates the detectors share. The
 vendor-day aggregate feeds four detectors and the calendar bounds. It is small (at
 most one row per vendor and day, and the date span is fixed) but costs a full scan
-and shuffle of the invoices, so it is computed once and checkpointed to the shared
+and shuffle of the invoices, so it is computed once and written to the shared
 folder; every detector and bound then reads the materialised table, and a lost
 executor does not send the plan back to the raw scan.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
