@@ -156,3 +156,29 @@ def test_compaction_keeps_rows_and_batch(spark):
     state.compact("t", [S.VENDOR])
     assert _bag(state.read("t")) == before and len(before) == 15
     assert state.last_batch() == 2 and len(set(state.parts("t").values())) == 1
+
+
+def test_crash_inside_a_batch_is_replayed_once(spark, arrivals, monkeypatch):
+    inv_parts, _, _ = arrivals
+    source = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="stream-state-", dir="/tmp")
+    for k in range(2):
+        pq.write_table(inv_parts[k], f"{source}/invoice-{k:03d}.parquet")
+    real_publish = KeptState.publish
+    failed = []
+
+    def failing_publish(self, batch_id, changes):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            # Parts of batch 1 are staged, then the job dies before publishing them.
+            raise RuntimeError("simulated executor loss")
+        return real_publish(self, batch_id, changes)
+
+    monkeypatch.setattr(KeptState, "publish", failing_publish)
+    with pytest.raises(Exception):
+        stream_jobs.monthly_spend_stream(spark, source, state_root=state, max_files=1)
+    assert KeptState(spark, state, {}).last_batch() == 0
+    got = stream_jobs.monthly_spend_stream(spark, source, state_root=state, max_files=1)
+    assert KeptState(spark, state, {}).last_batch() == 1
+    inv = spark.read.schema(S.RAW_INVOICE_SCHEMA).parquet(source)
+    assert _bag(got) == _bag(spend.monthly_spend(daily.vendor_days(cells.parse_invoice_dates(inv))))
