@@ -102,3 +102,16 @@ def test_feed_csv_round_trip(spark):
     assert back == expected and len(back) == 2
     header = spark.read.text(out).first()[0]
     assert header == ",".join(S.FEED_COLUMNS)
+
+
+def test_sink_replaces_previous_feed_whole(spark):
+    inv = [{"invoice_id": f"a{i}", "canonical_vendor_id": "v", "invoice_date": "2020-01-01",
+            "period_end_date": "2020-12-31"} for i in range(5)]
+    lines = spark.createDataFrame([], S.RAW_LINE_ITEM_SCHEMA)
+    out = session.fresh_folder(spark, "test-sink-replace")
+    big = alert_feed(Ledger(cells.parse_invoice_dates(raw_invoices(spark, inv)), cells.parse_line_item_dates(lines)))
+    csv_sink.write_feed_csv(big, out)
+    small = alert_feed(Ledger(cells.parse_invoice_dates(raw_invoices(spark, inv[:2])), cells.parse_line_item_dates(lines)))
+    csv_sink.write_feed_csv(small, out)
+    back = csv_sink.read_feed_csv(spark, out).collect()
+    assert sorted(r["invoice_id"] for r in back) == ["a0", "a1"]
