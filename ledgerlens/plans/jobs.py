@@ -37,92 +37,112 @@ def upload_ledger(spark: SparkSession, folder: str) -> feed.Ledger:
 # Calendar ----------------------------------------------------------------------------
 
 def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """lo (first month with a valid invoice date) and hi (the month after the last); one row or none."""
     return calendar.calendar_bounds(tables.typed_invoices(spark, folder))
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Month starts from lo to hi, both included: the months the monthly detectors judge."""
     return calendar.month_calendar(ledger(spark, folder).bounds)
 
 
 def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter starts in [lo, hi]; a quarter that begins before lo is left out."""
     return calendar.quarter_calendar(ledger(spark, folder).bounds)
 
 
 def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from lo to hi, both included."""
     return calendar.day_calendar(ledger(spark, folder).bounds)
 
 
 def distinct_vendors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-null vendor id, dated or not: the vendors the detectors run over."""
     return ledger(spark, folder).vendors
 
 
 def vendor_month_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vendor with every calendar month, for gap-filled monthly series."""
     return ledger(spark, folder).month_grid()
 
 
 def vendor_quarter_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vendor with every calendar quarter, for gap-filled quarterly series."""
     return ledger(spark, folder).quarter_grid()
 
 
 def vendor_day_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vendor with every calendar day; large by design (vendors x days)."""
     lg = ledger(spark, folder)
     return calendar.vendor_day_grid(lg.vendors, lg.bounds)
 
 
 def vendor_month_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor-day with its month's billed flag and first invoice date, as a daily overdue test reads it."""
     return profiles.vendor_month_days(ledger(spark, folder))
 
 
 def date_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of every validly dated invoice row: period starts, day numbers, days to period end."""
     return calendar.date_features(tables.typed_invoices(spark, folder))
 
 
 # Profiles ----------------------------------------------------------------------------
 
 def vendor_month_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and month: spend, invoice count, trailing mean, billed and armed flags, first invoice."""
     return profiles.vendor_month_profile(ledger(spark, folder))
 
 
 def vendor_billing_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor: dated rows, span, billed months and quarters, usual days and longest silence."""
     return profiles.vendor_billing_cadence(ledger(spark, folder))
 
 
 def vendor_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor with gaps: silences over 90 days, the longest gap and the last return after one."""
     return gaps.vendor_gap_summary(ledger(spark, folder, materialise=False).days)
 
 
 def overdue_vendors_at_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendors overdue on the last day of the data's final month, per cadence, and since when."""
     return profiles.overdue_vendors_at_end(ledger(spark, folder))
 
 
 # Gaps and timeline -------------------------------------------------------------------
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since the vendor's previous dated invoice row, for every dated row."""
     lg = ledger(spark, folder, materialise=False)
     return gaps.invoice_gaps(lg.invoices, lg.days)
 
 
 def vendor_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's rows numbered from 1 by date then id, undated rows last."""
     return gaps.vendor_timeline(tables.typed_invoices(spark, folder))
 
 
 def distinct_billing_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per vendor and billing date."""
     return daily.distinct_billing_dates(ledger(spark, folder, materialise=False).days)
 
 
 # Period ends -------------------------------------------------------------------------
 
 def invoice_line_period_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice rows paired with their lines and the later of the two period ends."""
     lg = ledger(spark, folder)
     return accrual.invoice_line_period_ends(lg.invoices, lg.lines)
 
 
 def latest_period_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Per invoice id: the latest period end over its headers and lines."""
     lg = ledger(spark, folder)
     return accrual.latest_period_end(lg.invoices, lg.lines)
 
 
 def invoice_period_end_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every invoice row with its id's latest period end and the days between, for the accrual test."""
     lg = ledger(spark, folder)
     return accrual.invoice_period_end_join(lg.invoices, lg.lines)
 
@@ -130,76 +150,92 @@ def invoice_period_end_join(spark: SparkSession, folder: str) -> DataFrame:
 # Spend -------------------------------------------------------------------------------
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact spend and invoice count per vendor and billed month."""
     return spend.monthly_spend(ledger(spark, folder, materialise=False).days)
 
 
 def monthly_spend_filled(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly spend on the dense vendor-month grid, 0 for months without invoices."""
     lg = ledger(spark, folder)
     return spend.monthly_spend_filled(lg.months, lg.month_grid())
 
 
 def trailing_12m_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing twelve-month sum and mean of the filled monthly spend, NULL during warm-up."""
     lg = ledger(spark, folder)
     return spend.trailing_12m_average(spend.monthly_spend_filled(lg.months, lg.month_grid()), lg.bounds)
 
 
 def spend_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Judged vendor-months with their spend band and whether they pass its threshold."""
     lg = ledger(spark, folder)
     return spend.spend_tiers(lg.months, lg.bounds)
 
 
 def approx_active_vendors_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of active vendors per billed month, within 5% of exact."""
     return quality.approx_active_vendors_by_month(tables.typed_invoices(spark, folder))
 
 
 # Cadence -----------------------------------------------------------------------------
 
 def usual_billing_day_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's most frequent day of month (ties to the smallest; 0 without dates)."""
     lg = ledger(spark, folder)
     return cadence.usual_billing_day_all(lg.vendors, cadence.usual_billing_day(lg.days, cadence.MONTHLY))
 
 
 def usual_billing_day_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's most frequent day of quarter (ties to the smallest; 0 without dates)."""
     lg = ledger(spark, folder)
     return cadence.usual_billing_day_all(lg.vendors, cadence.usual_billing_day(lg.days, cadence.QUARTERLY))
 
 
 def first_invoice_in_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's first invoice date in every month it billed."""
     return cadence.first_invoice_in_period(ledger(spark, folder, materialise=False).days, cadence.MONTHLY)
 
 
 def first_invoice_in_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's first invoice date in every quarter it billed."""
     return cadence.first_invoice_in_period(ledger(spark, folder, materialise=False).days, cadence.QUARTERLY)
 
 
 def month_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense vendor-month grid with billed 1/0."""
     lg = ledger(spark, folder)
     return cadence.period_presence(lg.month_grid(), lg.days, cadence.MONTHLY).drop("first_date")
 
 
 def quarter_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """The dense vendor-quarter grid with billed 1/0."""
     lg = ledger(spark, folder)
     return cadence.period_presence(lg.quarter_grid(), lg.days, cadence.QUARTERLY).drop("first_date")
 
 
 def monthly_billing_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive billed months and the months a run of 3 arms."""
     return cadence.billing_streak(month_presence(spark, folder), cadence.MONTHLY)
 
 
 def quarterly_billing_streak(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive billed quarters and the quarters a run of 2 arms."""
     return cadence.billing_streak(quarter_presence(spark, folder), cadence.QUARTERLY)
 
 
 def vendor_cadence_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor labelled monthly, quarterly or irregular by how fully it bills its span."""
     return cadence.vendor_cadence_class(ledger(spark, folder).days)
 
 
 def overdue_intervals_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each overdue stretch of a vendor's month as one interval of alert days."""
     lg = ledger(spark, folder)
     return cadence.overdue_intervals(lg.days, lg.bounds, cadence.MONTHLY)
 
 
 def overdue_intervals_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each overdue stretch of a vendor's quarter as one interval of alert days."""
     lg = ledger(spark, folder)
     return cadence.overdue_intervals(lg.days, lg.bounds, cadence.QUARTERLY)
 
@@ -207,46 +243,56 @@ def overdue_intervals_quarterly(spark: SparkSession, folder: str) -> DataFrame:
 # Detectors and the feed --------------------------------------------------------------
 
 def vendor_not_seen_in_a_while(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert on invoices dated more than 90 days after the vendor's previous one."""
     return gaps.vendor_not_seen_in_a_while(ledger(spark, folder, materialise=False).days)
 
 
 def accrual_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert on invoice rows whose service periods end more than 90 days after the invoice date."""
     lg = ledger(spark, folder)
     return accrual.accrual_alert(lg.invoices, lg.lines)
 
 
 def large_month_increase_mtd(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert on vendor-months whose spend passes its band's multiple of the trailing mean."""
     lg = ledger(spark, folder)
     return spend.large_month_increase_mtd(lg.months, lg.bounds)
 
 
 def no_invoice_received_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per overdue day of a month armed by three billed months."""
     lg = ledger(spark, folder)
     return cadence.no_invoice_received(lg.days, lg.bounds, cadence.MONTHLY)
 
 
 def no_invoice_received_quarterly(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per overdue day of a quarter armed by two billed quarters."""
     lg = ledger(spark, folder)
     return cadence.no_invoice_received(lg.days, lg.bounds, cadence.QUARTERLY)
 
 
 def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole alert job: all five detectors, numbered glean_id 0..n-1."""
     return feed.alert_feed(ledger(spark, folder))
 
 
 def alert_feed_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert feed computed from the raw CSV uploads."""
     return feed.alert_feed(upload_ledger(spark, folder))
 
 
 def alert_feed_uuid(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert feed with content-derived UUID-shaped ids that survive reruns."""
     return feed.alert_feed_uuid(ledger(spark, folder))
 
 
 def alert_counts_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per vendor and type, with first and last alert date, for triage."""
     return feed.alert_counts_by_vendor(ledger(spark, folder))
 
 
 def alert_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts and distinct vendors per day and type: the daily inbox volume."""
     return feed.alert_daily_counts(ledger(spark, folder))
 
 
@@ -282,46 +328,57 @@ def alert_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 # CSV uploads and typing --------------------------------------------------------------
 
 def csv_scan_invoice(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice uploads parsed by header name and typed."""
     return csv_text.scan_invoices(tables.uploads(spark, folder))
 
 
 def csv_scan_line_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Line item uploads parsed by header name and typed."""
     return csv_text.scan_line_items(tables.uploads(spark, folder))
 
 
 def csv_scan_untyped(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice uploads parsed by header name, cells left as text."""
     return csv_text.scan_invoice_text(tables.uploads(spark, folder))
 
 
 def parse_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice table with dates and amounts typed leniently; every row kept."""
     return tables.typed_invoices(spark, folder)
 
 
 def parse_line_item_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The line item table with period dates and amounts typed leniently; every row kept."""
     return tables.typed_line_items(spark, folder)
 
 
 def invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per invoice cell that fails typing, or per missing id."""
     return cells.invoice_cell_failures(tables.raw_invoices(spark, folder))
 
 
 # Ledger health -----------------------------------------------------------------------
 
 def orphan_line_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Line rows whose invoice id is NULL or names no invoice."""
     return quality.orphan_line_items(tables.raw_line_items(spark, folder), tables.raw_invoices(spark, folder))
 
 
 def invoices_without_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice ids no line names, with their row counts."""
     return quality.invoices_without_lines(tables.raw_invoices(spark, folder), tables.raw_line_items(spark, folder))
 
 
 def repeated_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoice ids on several rows: rows, distinct versions, first and last extraction."""
     return quality.repeated_invoices(tables.raw_invoices(spark, folder).select(*S.RAW_INVOICE_SCHEMA.fieldNames()))
 
 
 def canonical_line_item_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw line ids mapped to more than one canonical id."""
     return quality.canonical_line_item_conflicts(tables.raw_line_items(spark, folder))
 
 
 def invoice_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice id's most recently extracted row, with its row count."""
     return quality.latest_versions(tables.raw_invoices(spark, folder))
