@@ -37,7 +37,7 @@ class Ledger:
     def days(self) -> DataFrame:
         """The vendor-day aggregate, materialised on first use unless the plan reads it once."""
         days = daily.vendor_days(self.invoices)
-        return session.checkpointed(days, "vendor-days") if self.materialise else days
+        return session.materialised(days, "vendor-days") if self.materialise else days
 
     @cached_property
     def bounds(self) -> calendar.Bounds:
@@ -100,7 +100,7 @@ def number_alerts(alerts: DataFrame) -> DataFrame:
 def alert_feed(ledger: Ledger) -> DataFrame:
     """All alerts, numbered. The union is materialised once since numbering reads it
     for its group counts and again for the rows."""
-    return number_alerts(session.checkpointed(detector_alerts(ledger), "alerts"))
+    return number_alerts(session.materialised(detector_alerts(ledger), "alerts"))
 
 
 def alert_feed_uuid(ledger: Ledger) -> DataFrame:

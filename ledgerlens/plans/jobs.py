@@ -29,8 +29,8 @@ def upload_ledger(spark: SparkSession, folder: str) -> feed.Ledger:
     """The ledger typed from raw CSV uploads; parsed once, then shared by every detector."""
     up = tables.uploads(spark, folder)
     return feed.Ledger(
-        session.checkpointed(csv_text.scan_invoices(up), "upload-invoices"),
-        session.checkpointed(csv_text.scan_line_items(up), "upload-lines"),
+        session.materialised(csv_text.scan_invoices(up), "upload-invoices"),
+        session.materialised(csv_text.scan_line_items(up), "upload-lines"),
     )
 
 

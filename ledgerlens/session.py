@@ -22,7 +22,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ledgerlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def checkpointed(df: DataFrame, purpose: str = "materialised") -> DataFrame:
+def materialised(df: DataFrame, purpose: str = "materialised") -> DataFrame:
     """Write ``df`` once as parquet in a new folder under the shared root and read it back.
 
     Used where a costly input (such as parsed CSV text or the vendor-day aggregate)
