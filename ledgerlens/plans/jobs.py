@@ -82,6 +82,11 @@ def vendor_month_days(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.vendor_month_days(ledger(spark, folder))
 
 
+def vendor_quarter_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor-day of the calendar quarters with its quarter's billed flag and first invoice date."""
+    return profiles.vendor_quarter_days(ledger(spark, folder))
+
+
 def date_features(spark: SparkSession, folder: str) -> DataFrame:
     """Calendar parts of every validly dated invoice row: period starts, day numbers, days to period end."""
     return calendar.date_features(tables.typed_invoices(spark, folder))

@@ -51,6 +51,23 @@ def vendor_month_days(ledger: Ledger) -> DataFrame:
     )
 
 
+def vendor_quarter_days(ledger: Ledger) -> DataFrame:
+    """Every day of every calendar quarter, per vendor, with the quarter's billing state.
+
+    Days before the first calendar quarter (when lo falls inside a quarter) belong to
+    no calendar quarter and are not listed; the last quarter stops at ``hi``.
+    """
+    presence = cadence.period_presence(ledger.quarter_grid(), ledger.days, cadence.QUARTERLY)
+    last = F.least(F.date_sub(F.add_months(F.col("quarter_start"), 3), 1), ledger.bounds.hi)
+    return presence.select(
+        S.VENDOR,
+        F.explode(F.sequence(F.col("quarter_start"), last)).alias("day"),
+        "quarter_start",
+        (F.col("billed") == 1).alias("billed"),
+        "first_date",
+    )
+
+
 def vendor_billing_cadence(ledger: Ledger) -> DataFrame:
     known = daily.known_vendor_days(ledger.days)
     d = F.col(S.INVOICE_DATE)
