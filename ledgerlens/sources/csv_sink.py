@@ -20,7 +20,8 @@ def write_feed_csv(feed: DataFrame, path: str) -> None:
     Spark's file commit protocol makes task output visible only when the whole job
     commits, so readers never see a partly written feed; ``_SUCCESS`` marks it done.
     """
-    feed.select(*S.FEED_COLUMNS).sortWithinPartitions("glean_id").write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    ordered = feed.select(*S.FEED_COLUMNS).sortWithinPartitions("glean_id")
+    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:

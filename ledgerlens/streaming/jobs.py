@@ -80,7 +80,9 @@ TYPED_LINES = T.StructType(
 FEED = T.StructType(list(S.ALERT_SCHEMA.fields) + [T.StructField("glean_id", T.LongType())])
 
 
-def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, mode: str, trigger: dict) -> None:
+def _run(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, mode: str, trigger: dict
+) -> None:
     query = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(process)
@@ -112,13 +114,19 @@ def _typed_day_updates(raw: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
             F.min(S.INVOICE_ID).alias("first_id"),
-            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(S.AMOUNT_TYPE))).cast(T.DecimalType(28, 2)).alias("spend"),
+            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(S.AMOUNT_TYPE)))
+            .cast(T.DecimalType(28, 2))
+            .alias("spend"),
         )
     )
 
 
 def monthly_spend_stream(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Merge each batch's changed vendor-months into the kept spend table."""
     state = _state(spark, state_root, "monthly-spend-stream", {"spend": SPEND})
@@ -145,7 +153,11 @@ def monthly_spend_stream(
 
 
 def vendor_gap_stream(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep vendor-not-seen alerts current; only the vendor buckets a batch touches are
     recomputed and rewritten."""
@@ -172,7 +184,11 @@ def vendor_gap_stream(
 
 
 def accrual_alert_stream(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep accrual alerts current while invoices and lines arrive in any order.
 
@@ -224,7 +240,11 @@ def accrual_alert_stream(
 
 
 def no_invoice_received_stream(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Keep the monthly and quarterly overdue alerts current.
 
@@ -254,7 +274,11 @@ def no_invoice_received_stream(
 
 
 def invoice_latest_versions_stream(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Upsert each invoice id's most recently extracted row and its row count."""
     state = _state(spark, state_root, "latest-versions-stream", {"latest": LATEST})
@@ -279,7 +303,11 @@ def invoice_latest_versions_stream(
 
 
 def alert_feed_incremental(
-    spark: SparkSession, folder: str, state_root: str | None = None, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    folder: str,
+    state_root: str | None = None,
+    trigger: dict | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Republish the whole alert feed after each batch of CSV uploads.
 
@@ -287,7 +315,8 @@ def alert_feed_incremental(
     rebuilt from all segments because new files move bounds and usual days, which
     renumbers the ids.
     """
-    state = _state(spark, state_root, "feed-incremental", {"invoices": TYPED_INVOICES, "lines": TYPED_LINES, "feed": FEED})
+    schemas = {"invoices": TYPED_INVOICES, "lines": TYPED_LINES, "feed": FEED}
+    state = _state(spark, state_root, "feed-incremental", schemas)
     uploads = sources.upload_stream(spark, folder, max_files)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
