@@ -27,6 +27,9 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self.size = self._tokenizer.get_vocab_size()
+        #: Smallest unsigned type that holds every id.
+        self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {"": b""}
         self._max_words = max_words
 
