@@ -7,11 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import exact_dedup, packing, quality_rules, secret_scan, simhash_dedup
+from ledgerlens.llm import (
+    cotraining,
+    domain_scoring,
+    exact_dedup,
+    packing,
+    pseudonyms,
+    quality_rules,
+    secret_scan,
+    segment_sampling,
+    simhash_dedup,
+    token_store,
+)
+from ledgerlens.session import fresh_folder
 from ledgerlens.sources.tables import read_table
 
 DOCUMENTS = "documents"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
@@ -57,3 +70,40 @@ def describe_pieces(pieces: DataFrame) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts, and which document of each stays."""
     return exact_dedup.exact_groups(read_table(spark, folder, DOCUMENTS))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, written to a compact store and read back: places and checksums."""
+    store = fresh_folder(spark, "token-store")
+    token_store.write_tokens(read_table(spark, folder, DOCUMENTS), tokenizer_file(), store)
+    ids = token_store.read_tokens(spark, store)
+    return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good, by the difference of two language models."""
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return domain_scoring.domain_scores(read_table(spark, folder, DOCUMENTS), good, tokenizer_file())
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that every document is good, by its text and by what is recorded about it."""
+    return cotraining.quality_scores(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "labels"))
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under ``key``."""
+    return pseudonyms.pseudonymise(read_table(spark, folder, DOCUMENTS), key)
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Different ways to cut every document into pieces, with their scores and a checksum of the text they decode to.
+
+    ``ids_crc32`` stands for the ids; ``text_crc32`` is that of the document's text in UTF-8.
+    """
+    docs, model = read_table(spark, folder, DOCUMENTS), tokenizer_file(PIECE_MODEL)
+    drawn = segment_sampling.sample_segmentations(docs, model)
+    digests = drawn.withColumn("n_pieces", (F.length("ids") / 2).cast("long")).withColumn("ids_crc32", F.crc32("ids"))
+    return segment_sampling.decode(digests, model).select(
+        "doc_id", "sample", "n_pieces", "ids_crc32", "log_prob", "log_inclusion", F.crc32(F.col("text").cast("binary")).alias("text_crc32")
+    )
