@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from ledgerlens.plans import jobs
-from ledgerlens.sources import cells, csv_sink, tables
+from ledgerlens.sources import cells, tables
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -26,9 +26,9 @@ def main(argv: list[str] | None = None) -> None:
     source = job.add_mutually_exclusive_group()
     source.add_argument("--from-uploads", action="store_true", help="read invoices and lines from csv_upload")
     source.add_argument("--uuid", action="store_true", help="name alerts by content-derived UUID-shaped ids")
-    bad = sub.add_parser("quarantine", help="append failing invoice cells to a parquet table")
+    bad = sub.add_parser("quarantine", help="write failing invoice cells to a parquet table")
     bad.add_argument("tables", help="folder with invoice.parquet")
-    bad.add_argument("output", help="quarantine table folder (appended to)")
+    bad.add_argument("output", help="folder to replace with the quarantine table")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerlens-{args.command}").getOrCreate()
@@ -41,7 +41,7 @@ def main(argv: list[str] | None = None) -> None:
         build = jobs.alert_feed_uuid
     else:
         build = jobs.alert_feed
-    csv_sink.write_feed_csv(build(spark, args.tables), args.output)
+    build(spark, args.tables, args.output)
 
 
 if __name__ == "__main__":

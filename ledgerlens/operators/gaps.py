@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens import session
 from ledgerlens.functions import numbers
 from ledgerlens.operators import daily, ids
 from ledgerlens.operators.alerts import alert_projection
@@ -47,21 +48,18 @@ def invoice_gaps(typed_invoices: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def vendor_timeline(typed_invoices: DataFrame, id_prefix: int = 2) -> DataFrame:
+def vendor_timeline(typed_invoices: DataFrame) -> DataFrame:
     """Each known vendor's rows numbered from 1 by date, then id, NULLs last in both.
 
-    Positions come from group counts: per vendor over its days, per day over short
-    invoice-id prefixes (which sort like the ids), and a row number only within one
-    (vendor, day, prefix) group, so neither a busy vendor nor a busy day is ever
-    ordered in a single task.
+    All rows are numbered in one order, vendor by vendor, and each vendor's first number
+    is taken off, so no busy vendor is ever ordered in a single task.
     """
-    rows = typed_invoices.where(F.col(S.VENDOR).isNotNull()).select(
-        S.VENDOR, S.INVOICE_ID, S.INVOICE_DATE, F.substring(S.INVOICE_ID, 1, id_prefix).alias("_id_prefix")
-    )
-    levels = [[S.INVOICE_DATE, "_id_prefix"], [S.INVOICE_ID]]
-    numbered = ids.ordinal_ids(rows, levels, "_pos", within=[S.VENDOR])
-    return numbered.select(
-        S.VENDOR, (F.col("_pos") + 1).cast("long").alias("position"), S.INVOICE_ID, S.INVOICE_DATE
+    rows = typed_invoices.where(F.col(S.VENDOR).isNotNull()).select(S.VENDOR, S.INVOICE_ID, S.INVOICE_DATE)
+    numbered = ids.ordinal_ids(rows, [S.VENDOR, S.INVOICE_DATE, S.INVOICE_ID], "_n")
+    # Written, so that Spark can split a busy vendor's side of the join.
+    first = session.materialised(numbered.groupBy(S.VENDOR).agg(F.min("_n").alias("_first")), "vendor-starts")
+    return numbered.join(first, S.VENDOR).select(
+        S.VENDOR, (F.col("_n") - F.col("_first") + 1).alias("position"), S.INVOICE_ID, S.INVOICE_DATE
     )
 
 

@@ -1,12 +1,4 @@
-"""Dense, deterministic row numbers without a global sort, and content-derived ids.
-
-``ordinal_ids`` numbers rows 0..n-1 in a total order given as levels of sort keys,
-coarse to fine. Rows are counted per group of the coarser levels; each level turns
-its group counts into starting offsets with a window partitioned by the level above,
-so the only unpartitioned window runs over the first level's groups (a few thousand
-rows), and the last level is a ``row_number`` within the finest groups. The rows
-themselves are shuffled once. Every key sorts ascending with NULLs last.
-"""
+"""Dense, deterministic row numbers without a single-task sort, and content-derived ids."""
 
 from __future__ import annotations
 
@@ -14,79 +6,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_DEFAULTS = {
-    T.StringType: "",
-    T.DateType: "1970-01-01",
-    T.IntegerType: 0,
-    T.LongType: 0,
-    T.BooleanType: False,
-}
-
+from ledgerlens import session
 
-def _encode(df: DataFrame, key: str, i: int) -> list[Column]:
-    """A NULL flag and a NULL-free value that together sort like the key, NULLs last."""
-    dtype = df.schema[key].dataType
-    default = F.lit(_DEFAULTS[type(dtype)]).cast(dtype)
-    return [F.col(key).isNull().alias(f"_n{i}"), F.coalesce(F.col(key), default).alias(f"_v{i}")]
+_LOCAL_BITS = 33  # Spark's row ids: partition number above, place in the partition below
 
 
-def ordinal_ids(df: DataFrame, levels: list[list[str]], id_col: str, within: list[str] | None = None) -> DataFrame:
-    """Number rows from 0 in the order of ``levels``; restart for each value of ``within``.
+def ordinal_ids(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """Number rows from 0 in the order of ``keys``, ascending with NULLs last.
 
-    ``within`` keys must not be NULL. With ``within``, even the first level's window
-    is partitioned, by those keys.
+    The rows are range-partitioned by all keys, sorted within partitions, and written
+    once with their partition and their place in it. What comes before each partition is
+    then a running sum over one count per partition. Only rows equal in every key must
+    share a partition, and these take their numbers in any order.
     """
-    if len(levels) < 2:
-        raise ValueError("ordinal_ids needs at least a grouping level and a final level")
-    within = list(within or [])
-    enc_cols: list[Column] = []
-    level_enc: list[list[str]] = []
-    i = 0
-    for level in levels[:-1]:
-        names = []
-        for key in level:
-            enc_cols.extend(_encode(df, key, i))
-            names.extend([f"_n{i}", f"_v{i}"])
-            i += 1
-        level_enc.append(names)
-    encoded = [n for names in level_enc for n in names]
-    all_enc = within + encoded
-    level_enc[0] = within + level_enc[0]
-
-    encoded_df = df.select("*", *enc_cols)
-
-    # Group sizes come from a plain count, which combines map-side: only counts cross
-    # the network here, never the rows themselves.
-    counts = [None] * len(level_enc)
-    counts[-1] = encoded_df.groupBy(*all_enc).agg(F.count(F.lit(1)).alias("_n"))
-    for lvl in range(len(level_enc) - 2, -1, -1):
-        keys = [n for names in level_enc[: lvl + 1] for n in names]
-        counts[lvl] = counts[lvl + 1].groupBy(*keys).agg(F.sum("_n").alias("_n"))
-
-    before = (Window.unboundedPreceding, -1)
-    first = level_enc[0]
-    top = Window.partitionBy(*within) if within else Window
-    offsets = counts[0].select(
-        *first,
-        F.coalesce(F.sum("_n").over(top.orderBy(*first[len(within):]).rowsBetween(*before)), F.lit(0)).alias("_off"),
-    )
-    for lvl in range(1, len(level_enc)):
-        parent = [n for names in level_enc[:lvl] for n in names]
-        keys = parent + level_enc[lvl]
-        w = Window.partitionBy(*parent).orderBy(*level_enc[lvl]).rowsBetween(*before)
-        local = counts[lvl].select(*keys, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_loc"))
-        offsets = local.join(offsets.withColumnRenamed("_off", "_poff"), parent).select(
-            *keys, (F.col("_poff") + F.col("_loc")).alias("_off")
-        )
-
-    # The rows are shuffled once, by their finest group, for the join and the
-    # row number within the group, which reuses the join's partitioning.
-    last_order = [F.col(k).asc_nulls_last() for k in levels[-1]]
-    in_group = Window.partitionBy(*all_enc).orderBy(*last_order)
-    numbered = encoded_df.join(offsets, all_enc).withColumn(
-        id_col, (F.col("_off") + F.row_number().over(in_group) - 1).cast(T.LongType())
-    )
-    return numbered.drop(*encoded, "_off")
+    order = [F.col(k).asc_nulls_last() for k in keys]
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_place", F.monotonically_increasing_id())
+    rows = session.materialised(placed, "sorted-rows").withColumn("_part", F.shiftright("_place", _LOCAL_BITS))
+    counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = counts.select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    local = F.col("_place").bitwiseAND((1 << _LOCAL_BITS) - 1)
+    # One row for each partition that was written.
+    numbered = rows.join(F.broadcast(starts), "_part")
+    return numbered.withColumn(id_col, (F.col("_start") + local).cast(T.LongType())).drop("_part", "_place", "_start")
 
 
 def uuid_shaped_md5(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,11 +11,15 @@ from ledgerlens.functions import dates
 
 
 def orphan_line_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Line rows whose invoice id is NULL or names no invoice row."""
-    ids = invoices.where(F.col(S.INVOICE_ID).isNotNull()).select(S.INVOICE_ID).distinct()
-    return lines.join(ids, S.INVOICE_ID, "left_anti").select(
-        "line_item_id", S.INVOICE_ID, "canonical_line_item_id", "extracted_at"
-    )
+    """Line rows whose invoice id is NULL or names no invoice row.
+
+    Lines without an id bypass the join, where they would all meet in one task.
+    """
+    columns = ["line_item_id", S.INVOICE_ID, "canonical_line_item_id", "extracted_at"]
+    ids = invoices.where(F.col(S.INVOICE_ID).isNotNull()).select(S.INVOICE_ID)
+    picked = lines.select(*columns)
+    named = picked.where(F.col(S.INVOICE_ID).isNotNull()).join(ids, S.INVOICE_ID, "left_anti")
+    return named.select(*columns).unionByName(picked.where(F.col(S.INVOICE_ID).isNull()))
 
 
 def invoices_without_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,9 +66,11 @@ def canonical_line_item_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(invoices: DataFrame) -> DataFrame:
+def latest_versions(invoices: DataFrame, rows: Column | None = None) -> DataFrame:
     """Per invoice id: the most recently extracted row as stored, and the row count.
 
+    ``rows`` counts the rows of an id where one row can stand for several.
+
     The greatest ``struct(extracted_at, ...)`` picks the latest row; among rows with
     equal extraction times it picks one deterministically.
     """
@@ -73,7 +79,7 @@ def latest_versions(invoices: DataFrame) -> DataFrame:
     return (
         invoices.where(F.col(S.INVOICE_ID).isNotNull())
         .groupBy(S.INVOICE_ID)
-        .agg(latest, F.count(F.lit(1)).cast(T.LongType()).alias("versions"))
+        .agg(latest, (F.count(F.lit(1)) if rows is None else rows).cast(T.LongType()).alias("versions"))
         .select(*[F.col(f"_latest.{c}").alias(c) for c in S.RAW_INVOICE_SCHEMA.fieldNames()], "versions")
     )
 

@@ -21,9 +21,6 @@ from ledgerlens import session
 from ledgerlens.operators import accrual, cadence, calendar, daily, gaps, ids, spend
 from ledgerlens.operators.alerts import without_detector
 
-VENDOR_PREFIX = 3
-INVOICE_PREFIX = 2
-
 
 class Ledger:
     """Typed invoices and line items with their shared derived tables."""
@@ -43,6 +40,11 @@ class Ledger:
     def bounds(self) -> calendar.Bounds:
         return calendar.Bounds(self.days)
 
+    @cached_property
+    def scanned_bounds(self) -> calendar.Bounds:
+        """The same bounds straight from the invoices, for plans that need no vendor-days."""
+        return calendar.Bounds(self.invoices)
+
     @property
     def vendors(self) -> DataFrame:
         return calendar.distinct_vendors(self.invoices)
@@ -52,10 +54,10 @@ class Ledger:
         return spend.vendor_months(self.days)
 
     def month_grid(self) -> DataFrame:
-        return calendar.vendor_month_grid(self.vendors, self.bounds)
+        return calendar.vendor_month_grid(self.vendors, self.scanned_bounds)
 
     def quarter_grid(self) -> DataFrame:
-        return calendar.vendor_quarter_grid(self.vendors, self.bounds)
+        return calendar.vendor_quarter_grid(self.vendors, self.scanned_bounds)
 
 
 def detector_alerts(ledger: Ledger) -> DataFrame:
@@ -73,33 +75,14 @@ def detector_alerts(ledger: Ledger) -> DataFrame:
 
 
 def number_alerts(alerts: DataFrame) -> DataFrame:
-    """Add glean_id 0..n-1 ordered by detector, vendor, date, invoice id and text.
-
-    The first level groups by detector and a short vendor prefix, and the last
-    groups split a vendor-day by a short invoice-id prefix; prefixes sort like the
-    values they cut, so the order is unchanged while no window ever spans all
-    alerts of a detector, a vendor or a busy day.
-    """
-    tagged = alerts.withColumns(
-        {
-            "_vendor_prefix": F.substring(F.col(S.VENDOR), 1, VENDOR_PREFIX),
-            "_invoice_prefix": F.substring(F.col("invoice_id"), 1, INVOICE_PREFIX),
-        }
-    )
-    # Within a vendor the (date, invoice prefix) level has at most days x prefixes
-    # groups, a bound that does not grow with the data.
-    levels = [
-        ["detector", "_vendor_prefix"],
-        [S.VENDOR],
-        ["glean_date", "_invoice_prefix"],
-        ["invoice_id", "glean_text"],
-    ]
-    return ids.ordinal_ids(tagged, levels, "glean_id").select(*S.FEED_COLUMNS)
+    """Add glean_id 0..n-1 ordered by detector, vendor, date, invoice id and text."""
+    order = ["detector", S.VENDOR, "glean_date", "invoice_id", "glean_text"]
+    return ids.ordinal_ids(alerts, order, "glean_id").select(*S.FEED_COLUMNS)
 
 
 def alert_feed(ledger: Ledger) -> DataFrame:
-    """All alerts, numbered. The union is materialised once since numbering reads it
-    for its group counts and again for the rows."""
+    """All alerts, numbered. The union is materialised once, since Spark reads it a first
+    time to find even ranges and again to sort it."""
     return number_alerts(session.materialised(detector_alerts(ledger), "alerts"))
 
 

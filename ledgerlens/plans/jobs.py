@@ -1,13 +1,15 @@
 """Jobs over a folder of ledger tables: one function per report, each (spark, folder).
 
 The folder holds ``invoice.parquet``, ``line_item.parquet`` and ``csv_upload.parquet``.
-Every function returns a lazy DataFrame; nothing runs until it is written or
-collected.
+Every function returns a DataFrame. Plans that read an intermediate result more than once
+write it when they are built; the rest runs when the result is written or collected. Jobs
+with an ``output`` write it first and return what they wrote.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,17 +45,17 @@ def calendar_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Month starts from lo to hi, both included: the months the monthly detectors judge."""
-    return calendar.month_calendar(ledger(spark, folder).bounds)
+    return calendar.month_calendar(ledger(spark, folder).scanned_bounds)
 
 
 def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Quarter starts in [lo, hi]; a quarter that begins before lo is left out."""
-    return calendar.quarter_calendar(ledger(spark, folder).bounds)
+    return calendar.quarter_calendar(ledger(spark, folder).scanned_bounds)
 
 
 def day_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Every day from lo to hi, both included."""
-    return calendar.day_calendar(ledger(spark, folder).bounds)
+    return calendar.day_calendar(ledger(spark, folder).scanned_bounds)
 
 
 def distinct_vendors(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +76,7 @@ def vendor_quarter_grid(spark: SparkSession, folder: str) -> DataFrame:
 def vendor_day_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor with every calendar day; large by design (vendors x days)."""
     lg = ledger(spark, folder)
-    return calendar.vendor_day_grid(lg.vendors, lg.bounds)
+    return calendar.vendor_day_grid(lg.vendors, lg.scanned_bounds)
 
 
 def vendor_month_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,19 +278,32 @@ def no_invoice_received_quarterly(spark: SparkSession, folder: str) -> DataFrame
     return cadence.no_invoice_received(lg.days, lg.bounds, cadence.QUARTERLY)
 
 
-def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole alert job: all five detectors, numbered glean_id 0..n-1."""
-    return feed.alert_feed(ledger(spark, folder))
+def output_folder(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job writes unless told otherwise: one place for each job and folder of tables,
+    so that a rerun replaces what the last run wrote."""
+    return f"{session.shared_root(spark)}/ledgerlens/output/{name}-{hashlib.md5(folder.encode()).hexdigest()[:12]}"
 
 
-def alert_feed_from_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert feed computed from the raw CSV uploads."""
-    return feed.alert_feed(upload_ledger(spark, folder))
+def _published(spark: SparkSession, folder: str, name: str, alerts: DataFrame, output: str | None) -> DataFrame:
+    """``alerts``, computed once and written as headed CSV part files."""
+    rows = session.materialised(alerts, name)
+    csv_sink.write_feed_csv(rows, output or output_folder(spark, folder, name))
+    return rows
 
 
-def alert_feed_uuid(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert feed with content-derived UUID-shaped ids that survive reruns."""
-    return feed.alert_feed_uuid(ledger(spark, folder))
+def alert_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The whole alert job: all five detectors, numbered glean_id 0..n-1, written as a headed CSV folder."""
+    return _published(spark, folder, "alert-feed", feed.alert_feed(ledger(spark, folder)), output)
+
+
+def alert_feed_from_uploads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The alert feed computed from the raw CSV uploads, written as a headed CSV folder."""
+    return _published(spark, folder, "alert-feed-from-uploads", feed.alert_feed(upload_ledger(spark, folder)), output)
+
+
+def alert_feed_uuid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The alert feed with content-derived UUID-shaped ids that survive reruns, written as a headed CSV folder."""
+    return _published(spark, folder, "alert-feed-uuid", feed.alert_feed_uuid(ledger(spark, folder)), output)
 
 
 def alert_counts_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,10 +338,10 @@ def alert_changes_between_cutoffs(
     return feed.alert_changes(feed.detector_alerts(as_of(old_cutoff)), feed.detector_alerts(as_of(new_cutoff)))
 
 
-def alert_csv_sink(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the feed to a new CSV folder under the shared root and read it back as text."""
-    out = session.fresh_folder(spark, "alert-feed-csv")
-    csv_sink.write_feed_csv(alert_feed(spark, folder), out)
+def alert_csv_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the feed in place of the last run's CSV folder and read it back as text."""
+    out = output or output_folder(spark, folder, "alert-feed-csv")
+    csv_sink.write_feed_csv(feed.alert_feed(ledger(spark, folder)), out)
     return csv_sink.read_feed_csv(spark, out)
 
 
@@ -347,6 +362,11 @@ def csv_scan_untyped(spark: SparkSession, folder: str) -> DataFrame:
     return csv_text.scan_invoice_text(tables.uploads(spark, folder))
 
 
+def csv_scan_line_item_untyped(spark: SparkSession, folder: str) -> DataFrame:
+    """Line item uploads parsed by header name, cells left as text."""
+    return csv_text.scan_line_item_text(tables.uploads(spark, folder))
+
+
 def parse_invoice_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice table with dates and amounts typed leniently; every row kept."""
     return tables.typed_invoices(spark, folder)
@@ -357,9 +377,14 @@ def parse_line_item_dates(spark: SparkSession, folder: str) -> DataFrame:
     return tables.typed_line_items(spark, folder)
 
 
-def invoice_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per invoice cell that fails typing, or per missing id."""
-    return cells.invoice_cell_failures(tables.raw_invoices(spark, folder))
+def invoice_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write one row per invoice cell that fails typing, or per missing id, and return them.
+
+    ``parse_invoice_dates`` gives the typed rows, failing cells NULL, that flow on.
+    """
+    out = output or output_folder(spark, folder, "invoice-quarantine")
+    cells.quarantine_invoices(tables.raw_invoices(spark, folder), out)
+    return spark.read.parquet(out)
 
 
 # Ledger health -----------------------------------------------------------------------

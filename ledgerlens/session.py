@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+#: Intermediate tables that this process has written, deleted when it ends.
+_written: list[tuple[SparkSession, str]] = []
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and ``path`` as it takes it."""
+    jvm = spark._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; jobs need it to be set."""
@@ -28,8 +39,23 @@ def materialised(df: DataFrame, purpose: str = "materialised") -> DataFrame:
     Used where a costly input (such as parsed CSV text or the vendor-day aggregate)
     feeds many branches of one plan: it is computed in a single job, later plans
     start from the written files, and losing an executor never sends them back to
-    the raw scan.
+    the raw scan. The files stay readable until the process ends, and go with it.
     """
-    path = fresh_folder(df.sparkSession, purpose)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    if not _written:
+        atexit.register(delete_intermediate)
+    _written.append((spark, path))
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def delete_intermediate() -> None:
+    """Delete the intermediate tables that this process wrote; results built on them can no longer be read."""
+    while _written:
+        spark, path = _written.pop()
+        try:
+            fs, hadoop_path = file_system(spark, path)
+            fs.delete(hadoop_path, True)
+        except Exception:  # the JVM has gone first, and nothing can be deleted any more
+            _written.clear()

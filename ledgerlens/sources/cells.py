@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens.sources.publish import replace_folder
 
 DATE_TEXT = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 AMOUNT_TEXT = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
@@ -27,7 +28,9 @@ LATEST_DATE = dt.date(2262, 4, 11)
 def lenient_date(text: Column) -> Column:
     """DATE for well-formed, real, in-range text; NULL for anything else."""
     parsed = F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
-    return F.when(parsed.between(F.lit(EARLIEST_DATE), F.lit(LATEST_DATE)), parsed)
+    # Named once, so that each cell is parsed once.
+    in_range = F.filter(F.array(parsed), lambda d: d.between(F.lit(EARLIEST_DATE), F.lit(LATEST_DATE)))
+    return F.get(in_range, F.lit(0))
 
 
 def exact_amount(text: Column) -> Column:
@@ -88,7 +91,9 @@ def invoice_cell_failures(raw_invoice: DataFrame) -> DataFrame:
 
 
 def quarantine_invoices(raw_invoice: DataFrame, quarantine_path: str) -> DataFrame:
-    """Append every failing cell to the quarantine table at ``quarantine_path`` and
-    return the typed rows, failing cells NULL, for the jobs downstream."""
-    invoice_cell_failures(raw_invoice).write.mode("append").parquet(quarantine_path)
+    """Write every failing cell of ``raw_invoice`` to the quarantine table at
+    ``quarantine_path``, in place of an earlier run's, and return the typed rows, failing
+    cells NULL, for the jobs downstream."""
+    failures = invoice_cell_failures(raw_invoice)
+    replace_folder(raw_invoice.sparkSession, quarantine_path, failures.write.parquet)
     return parse_invoice_dates(raw_invoice)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
+from ledgerlens.sources.publish import replace_folder
 
 # Quote with '"' and double inner quotes, as spreadsheet tools expect.
 # Keep blanks at the ends of fields: ids and texts are written exactly as they are.
@@ -17,11 +18,10 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
 def write_feed_csv(feed: DataFrame, path: str) -> None:
     """Replace ``path`` with the feed as headed CSV part files, columns in feed order.
 
-    Spark's file commit protocol makes task output visible only when the whole job
-    commits, so readers never see a partly written feed; ``_SUCCESS`` marks it done.
+    A run that fails leaves the previous feed as it was.
     """
     ordered = feed.select(*S.FEED_COLUMNS).sortWithinPartitions("glean_id")
-    ordered.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    replace_folder(feed.sparkSession, path, lambda staged: ordered.write.options(**_CSV_OPTIONS).csv(staged))
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
 from ledgerlens.functions import dates
-from ledgerlens.operators import accrual, cadence, gaps
+from ledgerlens.operators import accrual, cadence, daily, gaps, quality
 from ledgerlens.operators.calendar import Bounds
 from ledgerlens.plans import feed
 from ledgerlens.sources import cells, csv_text
@@ -80,16 +80,14 @@ TYPED_LINES = T.StructType(
 FEED = T.StructType(list(S.ALERT_SCHEMA.fields) + [T.StructField("glean_id", T.LongType())])
 
 
-def _run(
-    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, mode: str, trigger: dict
-) -> None:
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(process)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+def _run(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> None:
+    """Feed each micro-batch to ``process``, until the files present are read unless ``trigger`` says otherwise.
+
+    The stream itself only reads files. All that must outlast a batch is in the kept tables,
+    so a batch that comes again after a stop can be skipped without a trace.
+    """
+    trigger = trigger or {"availableNow": True}
+    query = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     if trigger.get("availableNow"):
         query.awaitTermination()
 
@@ -99,26 +97,20 @@ def _state(spark: SparkSession, state_root: str | None, purpose: str, schemas: d
     return KeptState(spark, root, schemas).open()
 
 
-def _replace_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
-    """Upsert: rows of ``new`` replace rows of ``old`` with equal keys (NULLs equal)."""
-    cond = [old[k].eqNullSafe(new[k]) for k in keys]
-    return old.join(new.select(*keys), cond, "left_anti").unionByName(new.select(*old.columns))
-
-
-def _typed_day_updates(raw: DataFrame) -> DataFrame:
-    """Streaming vendor-day aggregate; update mode emits the new totals of changed days."""
-    typed = cells.type_invoice_cells(raw)
-    return (
-        typed.where(F.col(S.INVOICE_DATE).isNotNull())
-        .groupBy(S.VENDOR, S.INVOICE_DATE)
-        .agg(
-            F.count(F.lit(1)).cast(T.LongType()).alias("rows"),
-            F.min(S.INVOICE_ID).alias("first_id"),
-            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(S.AMOUNT_TYPE)))
-            .cast(T.DecimalType(28, 2))
-            .alias("spend"),
-        )
-    )
+def _merged(old: DataFrame, new: DataFrame, keys: list[str], totals: dict[str, Column]) -> DataFrame:
+    """Rows of both frames added up by ``keys``; ``totals`` says how each other column adds."""
+    both = old.unionByName(new.select(*old.columns))
+    return both.groupBy(*keys).agg(*[total.alias(c) for c, total in totals.items()]).select(*old.columns)
+
+
+def _merged_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    totals = {"rows": F.sum("rows"), "first_id": F.min("first_id"), "spend": F.sum("spend").cast(DAYS["spend"].dataType)}
+    return _merged(old, new, [S.VENDOR, S.INVOICE_DATE], totals)
+
+
+def _new_days(batch: DataFrame) -> DataFrame:
+    """The vendor-days of one micro-batch of raw invoices."""
+    return daily.vendor_days(cells.type_invoice_cells(batch)).withColumn("spend", F.col("spend").cast(DAYS["spend"].dataType))
 
 
 def monthly_spend_stream(
@@ -128,27 +120,28 @@ def monthly_spend_stream(
     trigger: dict | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Merge each batch's changed vendor-months into the kept spend table."""
+    """Add each batch's vendor-months to the kept spend table."""
     state = _state(spark, state_root, "monthly-spend-stream", {"spend": SPEND})
-    typed = cells.type_invoice_cells(sources.invoice_stream(spark, folder, max_files))
-    updates = (
-        typed.where(F.col(S.VENDOR).isNotNull() & F.col(S.INVOICE_DATE).isNotNull())
-        .groupBy(S.VENDOR, dates.month_start(F.col(S.INVOICE_DATE)).alias("month_start"))
-        .agg(
-            F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(S.AMOUNT_TYPE))).cast(S.SPEND_TYPE).alias("spend"),
-            F.count(F.lit(1)).cast(T.LongType()).alias("invoices"),
-        )
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        batch = state.batch_input(batch_id, batch)
-        touched = state.touched(batch, [S.VENDOR])
-        spend_part = _replace_keys(state.read("spend", touched), batch, [S.VENDOR, "month_start"])
-        state.publish(batch_id, {"spend": state.stage_buckets("spend", batch_id, spend_part, [S.VENDOR], touched)})
+        typed = cells.type_invoice_cells(batch)
+        months = (
+            typed.where(F.col(S.VENDOR).isNotNull() & F.col(S.INVOICE_DATE).isNotNull())
+            .groupBy(S.VENDOR, dates.month_start(F.col(S.INVOICE_DATE)).alias("month_start"))
+            .agg(
+                F.sum(F.coalesce(F.col("total_amount"), F.lit(0).cast(S.AMOUNT_TYPE))).cast(S.SPEND_TYPE).alias("spend"),
+                F.count(F.lit(1)).alias("invoices"),
+            )
+        )
+        new = state.batch_input(batch_id, months)
+        touched = state.touched(new, [S.VENDOR])
+        totals = {"spend": F.sum("spend").cast(S.SPEND_TYPE), "invoices": F.sum("invoices")}
+        spend = _merged(state.read("spend", touched), new, [S.VENDOR, "month_start"], totals)
+        state.publish(batch_id, {"spend": state.stage_buckets("spend", batch_id, spend, [S.VENDOR], touched)})
 
-    _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
+    _run(sources.invoice_stream(spark, folder, max_files), merge, f"{state.root}/checkpoint", trigger)
     return state.read("spend")
 
 
@@ -162,14 +155,13 @@ def vendor_gap_stream(
     """Keep vendor-not-seen alerts current; only the vendor buckets a batch touches are
     recomputed and rewritten."""
     state = _state(spark, state_root, "vendor-gap-stream", {"days": DAYS, "alerts": ALERTS})
-    updates = _typed_day_updates(sources.invoice_stream(spark, folder, max_files)).where(F.col(S.VENDOR).isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        batch = state.batch_input(batch_id, batch)
-        touched = state.touched(batch, [S.VENDOR])
-        days = _replace_keys(state.read("days", touched), batch, [S.VENDOR, S.INVOICE_DATE])
+        new = state.batch_input(batch_id, _new_days(batch).where(F.col(S.VENDOR).isNotNull()))
+        touched = state.touched(new, [S.VENDOR])
+        days = _merged_days(state.read("days", touched), new)
         alerts = gaps.vendor_not_seen_in_a_while(days)
         state.publish(
             batch_id,
@@ -179,7 +171,7 @@ def vendor_gap_stream(
             },
         )
 
-    _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
+    _run(sources.invoice_stream(spark, folder, max_files), merge, f"{state.root}/checkpoint", trigger)
     return state.read("alerts")
 
 
@@ -235,7 +227,7 @@ def accrual_alert_stream(
             },
         )
 
-    _run(both, merge, f"{state.root}/checkpoint", "append", trigger or {"availableNow": True})
+    _run(both, merge, f"{state.root}/checkpoint", trigger)
     return state.read("alerts")
 
 
@@ -253,14 +245,13 @@ def no_invoice_received_stream(
     after every batch; the vendor-day table itself only rewrites touched buckets.
     """
     state = _state(spark, state_root, "no-invoice-stream", {"days": DAYS, "alerts": ALERTS})
-    updates = _typed_day_updates(sources.invoice_stream(spark, folder, max_files))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        batch = state.batch_input(batch_id, batch)
-        touched = state.touched(batch, [S.VENDOR])
-        changed = _replace_keys(state.read("days", touched), batch, [S.VENDOR, S.INVOICE_DATE])
+        new = state.batch_input(batch_id, _new_days(batch))
+        touched = state.touched(new, [S.VENDOR])
+        changed = _merged_days(state.read("days", touched), new)
         day_parts = state.stage_buckets("days", batch_id, changed, [S.VENDOR], touched)
         days = state.read_parts("days", {**state.parts("days"), **day_parts})
         bounds = Bounds(days)
@@ -269,7 +260,7 @@ def no_invoice_received_stream(
         )
         state.publish(batch_id, {"days": day_parts, "alerts": state.stage_whole("alerts", batch_id, alerts)})
 
-    _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
+    _run(sources.invoice_stream(spark, folder, max_files), merge, f"{state.root}/checkpoint", trigger)
     return state.read("alerts")
 
 
@@ -282,23 +273,19 @@ def invoice_latest_versions_stream(
 ) -> DataFrame:
     """Upsert each invoice id's most recently extracted row and its row count."""
     state = _state(spark, state_root, "latest-versions-stream", {"latest": LATEST})
-    raw = sources.invoice_stream(spark, folder, max_files).where(F.col(S.INVOICE_ID).isNotNull())
-    cells_ = [c for c in S.RAW_INVOICE_SCHEMA.fieldNames() if c != "extracted_at"]
-    updates = raw.groupBy(S.INVOICE_ID).agg(
-        F.max(F.struct(F.col("extracted_at"), *[F.col(c) for c in cells_])).alias("_latest"),
-        F.count(F.lit(1)).cast(T.LongType()).alias("versions"),
-    ).select(*[F.col(f"_latest.{c}").alias(c) for c in S.RAW_INVOICE_SCHEMA.fieldNames()], "versions")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if state.seen(batch_id):
             return
-        batch = state.batch_input(batch_id, batch)
+        new = state.batch_input(batch_id, quality.latest_versions(batch))
         key = [S.INVOICE_ID]
-        touched = state.touched(batch, key)
-        latest = _replace_keys(state.read("latest", touched), batch, key)
+        touched = state.touched(new, key)
+        old = state.read("latest", touched)
+        rows = old.unionByName(new.select(*old.columns)).withColumnRenamed("versions", "_rows")
+        latest = quality.latest_versions(rows, F.sum("_rows"))
         state.publish(batch_id, {"latest": state.stage_buckets("latest", batch_id, latest, key, touched)})
 
-    _run(updates, merge, f"{state.root}/checkpoint", "update", trigger or {"availableNow": True})
+    _run(sources.invoice_stream(spark, folder, max_files), merge, f"{state.root}/checkpoint", trigger)
     return state.read("latest")
 
 
@@ -331,6 +318,8 @@ def alert_feed_incremental(
         )
         published = state.stage_whole("feed", batch_id, feed.alert_feed(ledger))
         state.publish(batch_id, {"invoices": inv, "lines": lines, "feed": published})
+        state.compact_segments("invoices")
+        state.compact_segments("lines")
 
-    _run(uploads, merge, f"{state.root}/checkpoint", "append", trigger or {"availableNow": True})
+    _run(uploads, merge, f"{state.root}/checkpoint", trigger)
     return state.read("feed")

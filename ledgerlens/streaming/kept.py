@@ -8,11 +8,13 @@ A kept table is a set of *parts*, each a parquet folder written by some batch:
   buckets its keys fall in and leaves the others where they are, so its cost follows
   the batch, not the whole history.
 
-A batch writes its new parts first and then appends one commit record naming every
+A batch writes its new parts first and then adds one commit record naming every
 table's parts; readers follow the newest record, so a batch is visible whole or not
 at all. A batch id that already has a record is skipped, which makes a replay after a
-restart a no-op: nothing is lost or applied twice. ``compact`` rewrites a table's
-current rows into one set of parts when segments or scattered buckets pile up.
+restart a no-op: nothing is lost or applied twice. Records are small files in folders of
+a thousand, found by name, so reading the newest costs the same after any number of
+batches. ``compact`` rewrites a table's current rows into one set of parts, and
+``compact_segments`` does so once enough segments have gathered.
 Nothing is deleted; superseded parts stay until an operator prunes them.
 """
 
@@ -26,15 +28,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("written_ns", T.LongType()),
-        T.StructField("tables", T.StringType()),
-    ]
-)
+from ledgerlens.session import file_system
+
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+MAX_SEGMENTS = 16
+_RECORDS_PER_FOLDER = 1000
 
 
 class KeptState:
@@ -51,22 +50,48 @@ class KeptState:
 
     def open(self) -> "KeptState":
         """Make sure the log exists; a record for batch -1 names no tables."""
-        self._append(-1, {}, 0)
+        if self._newest() is None:
+            self._append(-1, {})
         return self
 
-    def _append(self, batch_id: int, tables: dict, written_ns: int | None = None) -> None:
-        """Add one commit record; among equal batch ids the later write wins."""
-        stamp = time.time_ns() if written_ns is None else written_ns
-        record = self.spark.createDataFrame([(int(batch_id), stamp, json.dumps(tables))], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._commits)
-
-    def _latest(self):
-        log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._commits)
-        order = F.struct("batch_id", "written_ns")
-        return log.agg(F.max_by("tables", order).alias("tables"), F.max("batch_id").alias("batch_id")).first()
+    def _append(self, batch_id: int, tables: dict) -> None:
+        """Add one commit record, whole or not at all; among equal batch ids the later one wins."""
+        number = int(batch_id) + 1
+        folder = f"{self._commits}/{number // _RECORDS_PER_FOLDER:012d}"
+        name = f"{number:015d}-{time.time_ns():020d}.json"
+        fs, staged = file_system(self.spark, f"{self._commits}/_staged-{uuid.uuid4().hex}")
+        _, final = file_system(self.spark, f"{folder}/{name}")
+        stream = fs.create(staged, False)
+        try:
+            stream.write(bytearray(json.dumps({"batch_id": int(batch_id), "tables": tables}).encode()))
+        finally:
+            stream.close()
+        fs.mkdirs(final.getParent())
+        if not fs.rename(staged, final):
+            raise OSError(f"the record of batch {batch_id} could not be put in place")
+
+    def _newest(self) -> str | None:
+        """Path of the newest record: the last name in the last folder."""
+        at = self._commits
+        for _ in range(2):
+            fs, path = file_system(self.spark, at)
+            names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+            names = [n for n in names if not n.startswith("_")]
+            if not names:
+                return None
+            at = f"{at}/{max(names)}"
+        return at
+
+    def _latest(self) -> dict:
+        fs, path = file_system(self.spark, self._newest())
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
     def _tables(self) -> dict[str, dict[str, str]]:
-        return json.loads(self._latest()["tables"])
+        return self._latest()["tables"]
 
     def last_batch(self) -> int:
         return int(self._latest()["batch_id"])
@@ -127,8 +152,8 @@ class KeptState:
         return sorted(r[0] for r in df.select(self.bucket_of(keys).alias(BUCKET)).distinct().collect())
 
     def batch_input(self, batch_id: int, df: DataFrame) -> DataFrame:
-        """Write a micro-batch once and read it back, so the batch plan (which may hold
-        streaming state) runs a single time however often the merge reads it."""
+        """Write a micro-batch once and read it back, so that its files are parsed a single
+        time however often the merge reads them."""
         folder = self._folder("_input", batch_id)
         df.write.parquet(folder)
         return self.spark.read.schema(df.schema).parquet(folder)
@@ -144,12 +169,15 @@ class KeptState:
         return {f"s{batch_id}": folder}
 
     def stage_buckets(self, name: str, batch_id: int, df: DataFrame, keys: list[str], buckets: list[int]) -> dict[str, str]:
-        """Write the full new content of ``buckets``; each becomes a part of one folder."""
+        """Write the full new content of ``buckets``; each becomes a part of one folder.
+
+        Rows of a bucket are kept together, but a large bucket is written by many tasks.
+        """
         folder = self._folder(name, batch_id)
         (
             df.select(*self.schemas[name].fieldNames())
             .withColumn(BUCKET, self.bucket_of(keys))
-            .repartition(BUCKET)
+            .hint("rebalance", BUCKET)
             .sortWithinPartitions(BUCKET)
             .write.parquet(folder)
         )
@@ -171,3 +199,8 @@ class KeptState:
         tables = self._tables()
         tables[name] = parts
         self._append(batch_id, tables)
+
+    def compact_segments(self, name: str) -> None:
+        """Rewrite ``name`` as one part once it has more than ``MAX_SEGMENTS``."""
+        if len(self.parts(name)) > MAX_SEGMENTS:
+            self.compact(name)

@@ -1,9 +1,8 @@
 """Streaming readers over folders where ledger files arrive.
 
-A folder receives parquet files named ``invoice*.parquet``, ``line_item*.parquet`` or
-``csv_upload*.parquet``; each micro-batch picks up files not seen before, oldest
-first. A folder holding one file per table, like the batch tables, streams as one
-batch.
+A table is ``<name>.parquet``, one file or a folder of part files, or any number of files or
+folders named ``<name>-<anything>.parquet``, or both. Each micro-batch picks up the files not
+seen before, oldest first, so a whole table streams like one that is still growing.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens import schema as S
 
 
-def _stream(spark: SparkSession, folder: str, prefix: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{prefix}*.parquet")
+def _stream(spark: SparkSession, folder: str, name: str, schema, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def invoice_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
