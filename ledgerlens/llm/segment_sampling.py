@@ -74,26 +74,30 @@ class Pieces:
         self.piece = np.full(len(steps) + 1, -1, np.int32)
         self.piece[list(ends)] = list(ends.values())
 
-    def matches(self, chars: np.ndarray) -> np.ndarray:
-        """For each place in ``chars`` and each length from 1, the piece found there, or -1."""
-        found = np.full((len(chars), self.longest), -1, np.int32)
+    def matches(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces found in ``chars``: the place where each starts, its length and its id."""
+        starts, lengths, ids = [], [], []
         places, at = np.arange(len(chars)), np.zeros(len(chars), np.int64)
-        for length in range(self.longest):
-            inside = places + length < len(chars)
+        for length in range(1, self.longest + 1):
+            inside = places + length <= len(chars)
             places, at = places[inside], at[inside]
-            key = at << 21 | chars[places + length]
+            key = at << 21 | chars[places + length - 1]
             step = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             on = self.keys[step] == key
             places, at = places[on], self.next[step[on]]
-            found[places, length] = self.piece[at]
-        return found
+            found = self.piece[at]
+            is_piece = found >= 0
+            starts.append(places[is_piece])
+            lengths.append(np.full(len(starts[-1]), length))
+            ids.append(found[is_piece])
+        return np.concatenate(starts), np.concatenate(lengths), np.concatenate(ids)
 
 
 class Lattices:
     """Lattices of many chunks of text side by side.
 
-    Each chunk has a node for each character and one for its end. A branch is a node and the
-    length of a piece, written as node * width + length - 1.
+    Each chunk has a node for each character and one for its end. A branch is a piece that
+    starts at a node; the branches of a node lie together, the longest first.
     """
 
     def __init__(self, pieces: Pieces, chunks: Sequence[str]):
@@ -101,46 +105,65 @@ class Lattices:
         chars = np.frombuffer("".join(c + _END for c in chunks).encode("utf-32-le"), "<u4").astype(np.int64)
         sizes = np.array([len(c) + 1 for c in chunks], np.int64)
         ends = np.cumsum(sizes)
-        self.first = ends - sizes
-        self.piece = pieces.matches(chars)
-        self.width = width = self.piece.shape[1]
+        self.node = ends - sizes
         left = np.repeat(ends - 1, sizes) - np.arange(len(chars))
         self.is_end = left == 0
-        spelt = np.flatnonzero((self.piece[:, 0] < 0) & ~self.is_end)
-        self.piece[spelt, 0] = -2 - chars[spelt]
-        price = np.zeros(len(chars))
-        price[spelt] = pieces.rarest * (1 + sum((chars[spelt] >= n).astype(int) for n in (0x80, 0x800, 0x10000)))
-        known = np.append(pieces.log, [0.0, -np.inf])  # -1: no piece; below: spelt, with its own price
-        self.log = np.full(self.piece.shape, -np.inf)
-        self.upto = np.ones(self.piece.shape, np.float32)
-        self.alone = np.zeros(len(chars), bool)
-        # Log-probability of all that can follow each node, from the ends backwards.
+        start, length, piece = pieces.matches(chars)
+        alone = ~self.is_end
+        alone[start[length == 1]] = False
+        spelt = np.flatnonzero(alone)
+        price = pieces.rarest * (1 + sum((chars[spelt] >= n).astype(int) for n in (0x80, 0x800, 0x10000)))
+        start, length = np.concatenate([start, spelt]), np.concatenate([length, np.ones(len(spelt), np.int64)])
+        score = np.concatenate([pieces.log[piece], price])
+        #: Id of each branch's piece; a spelt character c is -2 - c.
+        piece = np.concatenate([piece, -2 - chars[spelt]])
+        # By distance from the chunk's end, so that each distance is worked out at one go.
+        order = np.argsort((left[start] << 40) + (start << 8) - length)
+        self.piece, self.start, score = piece[order], start[order], score[order]
+        self.to = self.start + length[order]
+        self.first = np.zeros(len(chars), np.int64)
+        heads = np.flatnonzero(np.diff(self.start, prepend=-1))
+        self.first[self.start[heads]] = heads
+        counts = np.diff(heads, append=len(order))
+        groups = np.searchsorted(left[self.start[heads]], np.arange(1, left.max(initial=0) + 2))
+        # Log-probability of all that can follow each node.
         behind = np.zeros(len(chars))
-        order = np.argsort(left, kind="stable")
-        groups = np.searchsorted(left[order], np.arange(1, left.max(initial=0) + 2))
-        for distance, (begin, end) in enumerate(zip(groups, groups[1:]), 1):
-            nodes, reach = order[begin:end], np.arange(min(width, distance))
-            paths = known[np.maximum(self.piece[nodes, : len(reach)], -2)] + behind[nodes[:, None] + 1 + reach]
-            paths[:, 0] += price[nodes]
-            top = paths.max(axis=1)
-            shares = np.exp(paths - top[:, None])
-            total = shares.sum(axis=1)
-            behind[nodes] = top + np.log(total)
-            self.log[nodes, : len(reach)] = paths - behind[nodes, None]
-            self.upto[nodes, : len(reach)] = np.cumsum(shares, axis=1) / total[:, None]
-            self.alone[nodes] = np.isfinite(paths).sum(axis=1) == 1
+        self.log, self.upto = np.empty(len(order)), np.empty(len(order))
+        for begin, end in zip(groups, groups[1:]):
+            if begin == end:
+                continue
+            a, b = heads[begin], heads[end] if end < len(heads) else len(order)
+            firsts, many = heads[begin:end] - a, counts[begin:end]
+            paths = score[a:b] + behind[self.to[a:b]]
+            top = np.maximum.reduceat(paths, firsts)
+            shares = np.exp(paths - np.repeat(top, many))
+            total = np.add.reduceat(shares, firsts)
+            whole = top + np.log(total)
+            behind[self.start[a:b][firsts]] = whole
+            self.log[a:b] = paths - np.repeat(whole, many)
+            shares /= np.repeat(total, many)
+            for i in range(1, int(many.max())):  # running sums within each node
+                more = firsts[many > i] + i
+                shares[more] += shares[more - 1]
+            shares[firsts + many - 1] = 1.0
+            self.upto[a:b] = shares
+        #: How many branches lie together with each.
+        self.count = np.repeat(counts, counts)
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray, places: np.ndarray, purpose: int) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its chunk: the branches taken, and which of ``nodes`` each belongs to."""
         taken, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         who, step = np.arange(len(nodes)), 0
         while len(who):
-            upto = self.upto[nodes]
-            u = _uniform(keys[who], places[who] + step, purpose).astype(np.float32) * upto[:, -1]
-            length = np.minimum((upto < u[:, None]).sum(axis=1), self.width - 1)
-            taken.append(nodes * self.width + length)
+            branch = self.first[nodes]
+            u = _uniform(keys[who], places[who] + step, purpose)
+            beyond = np.flatnonzero(u > self.upto[branch])
+            while len(beyond):
+                branch[beyond] += 1
+                beyond = beyond[u[beyond] > self.upto[branch[beyond]]]
+            taken.append(branch)
             owner.append(who)
-            nodes = nodes + length + 1
+            nodes = self.to[branch]
             on = ~self.is_end[nodes]
             who, nodes = who[on], nodes[on]
             step += 1
@@ -184,7 +207,7 @@ class Sampler:
         number = {c: i for i, c in enumerate(dict.fromkeys(c for row in chunks for c in row))}
         self.lattices = Lattices(pieces, list(number))
         self.byte_ids, self.keys = pieces.byte_ids, keys
-        self.starts = [self.lattices.first[np.array([number[c] for c in row], np.int64)] for row in chunks]
+        self.starts = [self.lattices.node[np.array([number[c] for c in row], np.int64)] for row in chunks]
         # Where each chunk lies in its text, to seed its draws.
         self.places = [np.cumsum([0, *map(len, row)])[:-1] for row in chunks]
 
@@ -203,7 +226,7 @@ class Sampler:
             if not todo:
                 break
             self._draw(todo, paths, value, turn)
-            todo = [job for t in todo if (job := self._leave(t[0], paths[t[0]], value, turn))]
+            todo = self._leave([t[0] for t in todo], paths, value, turn)
         return [[(path.branches, path.log, _inclusion(path.log, value[d])) for path in found] for d, found in enumerate(paths)]
 
     def _draw(self, todo: list[tuple], paths: list[list[_Path]], value: np.ndarray, turn: int) -> None:
@@ -219,7 +242,7 @@ class Sampler:
         kept = np.array([len(t[1]) for t in todo])
         lengths = kept + np.diff(cuts, prepend=0)
         ends = np.cumsum(lengths)
-        log = lattices.log.reshape(-1)[branches]
+        log = lattices.log[branches]
         spans = list(zip((ends - lengths).tolist(), ends.tolist()))
         # Text by text, so that no text's rounding depends on its neighbours.
         upto = np.concatenate([np.cumsum(log[a:b]) for a, b in spans])
@@ -229,44 +252,53 @@ class Sampler:
         with np.errstate(divide="ignore"):
             others = np.log(-np.expm1(np.minimum(log, 0.0)))
         # Branches that a path keeps belong to the path it left.
-        others[lattices.alone[branches // lattices.width] | (place < np.repeat(kept, lengths))] = -np.inf
-        rest = _below(upto + others, np.repeat(value[who], lengths), _uniform(np.repeat(self.keys[who], lengths), place, 3 + 4 * turn))
+        others[(lattices.count[branches] == 1) | (place < np.repeat(kept, lengths))] = -np.inf
+        rest = np.full(len(branches), -np.inf)
+        open_ = np.flatnonzero(others > -np.inf)
+        doc = np.repeat(who, lengths)[open_]
+        rest[open_] = _below(upto[open_] + others[open_], value[doc], _uniform(self.keys[doc], place[open_], 3 + 4 * turn))
         for d, (a, b), whole in zip(who.tolist(), spans, total):
             paths[d].append(_Path(branches[a:b], upto[a:b], whole, rest[a:b]))
 
-    def _leave(self, d: int, found: list[_Path], value: np.ndarray, turn: int) -> tuple | None:
-        """Branch off where the highest value is left; None if every segmentation has been drawn."""
-        old = max(found, key=lambda path: path.top)
-        value[d] = old.top
-        if old.top == -math.inf:
-            return None
-        at, lattices = old.at, self.lattices
-        node, length = divmod(int(old.branches[at]), lattices.width)
-        gone = old.gone.setdefault(at, {length})
-        logs = lattices.log[node].tolist()
-        left = [i for i, log in enumerate(logs) if i not in gone and log > -math.inf]
-        masses = [math.exp(logs[i]) for i in left]
-        draws = _uniform(self.keys[d], np.array([at, at]) + np.array([0, 1 << 40]), 4 + 4 * turn)
-        aim, new = draws[0] * sum(masses), left[-1]
-        for i, mass in zip(left, masses):
-            aim -= mass
-            if aim <= 0:
-                new = i
-                break
-        gone.add(new)
-        others = sum(mass for i, mass in zip(left, masses) if i != new)
-        # What is still behind this node has a lower value than what leaves it now.
-        old.rest[at] = _below(np.array(old.upto[at] + math.log(others)), old.top, draws[1]) if others > 0 else -np.inf
-        old.find_top()
-        kept = np.append(old.branches[:at], node * lattices.width + new)
-        passed = int(lattices.is_end[kept // lattices.width + kept % lattices.width + 1].sum())
-        nodes, places = self.starts[d][passed:], self.places[d][passed:]
-        if not lattices.is_end[node + new + 1]:
-            nodes = np.concatenate([[node + new + 1], nodes[1:]])
-        return d, kept, nodes, places
+    def _leave(self, docs: list[int], paths: list[list[_Path]], value: np.ndarray, turn: int) -> list[tuple]:
+        """Branch off each text where its highest value is left; texts without any other segmentation are done."""
+        lattices, jobs, behind = self.lattices, [], []
+        draws = [_uniform(self.keys[docs], np.full(len(docs), i), 4 + 4 * turn) for i in (0, 1)]
+        for d, aim, again in zip(docs, *(u.tolist() for u in draws)):
+            old = max(paths[d], key=lambda path: path.top)
+            value[d] = old.top
+            if old.top == -math.inf:
+                continue
+            at = old.at
+            branch = int(old.branches[at])
+            gone = old.gone.setdefault(at, {branch})
+            first, count = lattices.first[lattices.start[branch]], lattices.count[branch]
+            left = [(i, math.exp(log)) for i, log in enumerate(lattices.log[first : first + count].tolist(), int(first)) if i not in gone]
+            total = sum(mass for _, mass in left)
+            aim *= total
+            for new, mass in left:
+                aim -= mass
+                if aim <= 0:
+                    break
+            gone.add(new)
+            # What is still behind this node has a lower value than what leaves it now.
+            others = sum(m for i, m in left if i != new)
+            behind.append((old, at, float(old.upto[at]) + math.log(others) if others > 0 else -math.inf, old.top, again))
+            kept = np.append(old.branches[:at], new)
+            passed = int(np.count_nonzero(lattices.is_end[lattices.to[kept]]))
+            nodes, places = self.starts[d][passed:], self.places[d][passed:]
+            if not lattices.is_end[lattices.to[new]]:
+                nodes = np.concatenate([[lattices.to[new]], nodes[1:]])
+            jobs.append((d, kept, nodes, places))
+        if behind:
+            place, most, u = np.array([b[2:] for b in behind]).T
+            for (path, at, *_), rest in zip(behind, _below(place, most, u).tolist()):
+                path.rest[at] = rest
+                path.find_top()
+        return jobs
 
     def ids(self, branches: np.ndarray) -> np.ndarray:
-        found = self.lattices.piece.reshape(-1)[branches]
+        found = self.lattices.piece[branches]
         if (found >= 0).all():
             return found
         return np.array([i for f in found.tolist() for i in ([f] if f >= 0 else [self.byte_ids[b] for b in chr(-2 - f).encode()])])

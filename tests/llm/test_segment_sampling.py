@@ -48,7 +48,7 @@ def test_samples_are_distinct_and_drawn_by_probability():
     sampler = Sampler(pieces, [text] * n, keys)
     first, included, weighed = Counter(), Counter(), Counter()
     for found in sampler.sample(3):
-        cuts = [tuple(sampler.lattices.piece.reshape(-1)[path].tolist()) for path, _, _ in found]
+        cuts = [tuple(sampler.lattices.piece[path].tolist()) for path, _, _ in found]
         assert len(set(cuts)) == 3
         first[cuts[0]] += 1
         for cut, (_, log, inclusion) in zip(cuts, found):
@@ -64,7 +64,7 @@ def test_samples_are_distinct_and_drawn_by_probability():
     p = {c: w / total for c, w in every.items()}
     top = max(p, key=p.get)
     in_two = p[top] + sum(p[c] * p[top] / (1 - p[c]) for c in p if c != top)
-    two = sum(top in [tuple(sampler.lattices.piece.reshape(-1)[path].tolist()) for path, _, _ in found] for found in sampler.sample(2))
+    two = sum(top in [tuple(sampler.lattices.piece[path].tolist()) for path, _, _ in found] for found in sampler.sample(2))
     assert abs(two / n - in_two) < 0.03
 
 
@@ -72,7 +72,7 @@ def test_all_segmentations_come_once_where_there_are_few():
     pieces = small_model()
     sampler = Sampler(pieces, ["ab", ""], np.array([5, 6], np.uint64))
     whole, empty = sampler.sample(50)
-    assert {tuple(sampler.lattices.piece.reshape(-1)[path].tolist()) for path, _, _ in whole} == set(every_segmentation(pieces, "▁ab"))
+    assert {tuple(sampler.lattices.piece[path].tolist()) for path, _, _ in whole} == set(every_segmentation(pieces, "▁ab"))
     assert len(whole) == len(every_segmentation(pieces, "▁ab")) and all(inclusion == 0.0 for _, _, inclusion in whole)
     assert len(empty) == 1 and not len(empty[0][0])
 
