@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens import schema as S
@@ -115,3 +116,38 @@ def test_sink_replaces_previous_feed_whole(spark):
     csv_sink.write_feed_csv(small, out)
     back = csv_sink.read_feed_csv(spark, out).collect()
     assert sorted(r["invoice_id"] for r in back) == ["a0", "a1"]
+
+
+def test_a_failed_rerun_leaves_the_previous_feed(spark):
+    rows = [(None, "text", 1, 1, f"i{i}", "v", i) for i in range(3)]
+    feed = spark.createDataFrame(rows, "glean_date date, glean_text string, glean_type int, glean_location int, "
+                                 "invoice_id string, canonical_vendor_id string, glean_id long")
+    out = session.fresh_folder(spark, "test-sink-failure")
+    csv_sink.write_feed_csv(feed, out)
+    # The last row fails while earlier tasks have already written theirs.
+    broken = feed.repartition(3).withColumn("glean_text", F.when(F.col("glean_id") == 2, F.raise_error(F.lit("made to fail"))).otherwise("new"))
+    with pytest.raises(Exception, match="made to fail"):
+        csv_sink.write_feed_csv(broken, out)
+    assert sorted((r["glean_id"], r["glean_text"]) for r in csv_sink.read_feed_csv(spark, out).collect()) == [
+        ("0", "text"), ("1", "text"), ("2", "text")
+    ]
+
+
+def test_quarantine_rerun_does_not_double(spark):
+    raw = raw_invoices(spark, [{"invoice_id": "a", "canonical_vendor_id": "v", "invoice_date": "TBD"}])
+    out = session.fresh_folder(spark, "test-quarantine-rerun")
+    for _ in range(2):
+        cells.quarantine_invoices(raw, out)
+    assert spark.read.parquet(out).count() == 1
+
+
+def test_intermediate_tables_go_when_they_are_deleted(spark):
+    kept, made = list(session._written), spark.range(3)
+    session._written.clear()
+    table = session.materialised(made, "test-intermediate")
+    path = session._written[0][1]
+    assert table.count() == 3
+    session.delete_intermediate()
+    fs, hadoop_path = session.file_system(spark, path)
+    assert not fs.exists(hadoop_path) and not session._written
+    session._written.extend(kept)

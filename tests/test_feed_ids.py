@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ledgerlens.operators import gaps
 from ledgerlens.plans import feed
 from ledgerlens.plans.jobs import ledger
 from ledgerlens.sources import tables
@@ -41,3 +42,15 @@ def test_no_overdue_alert_on_or_after_first_invoice(spark, data_dir):
     days = lg.days.where("canonical_vendor_id IS NOT NULL").select("canonical_vendor_id", "invoice_date")
     clash = alerts.join(days, (alerts.canonical_vendor_id == days.canonical_vendor_id) & (alerts.glean_date == days.invoice_date))
     assert clash.count() == 0
+
+
+def test_ids_that_all_start_alike(spark):
+    """Numbers follow the whole id, also where a busy vendor's ids differ only at their ends."""
+    ids = [f"INV-2020-{i:06d}" for i in range(400)]
+    rows = [
+        {"invoice_id": i, "canonical_vendor_id": "v", "invoice_date": "2020-01-01", "period_end_date": "2020-12-31"} for i in reversed(ids)
+    ]
+    ledger = ledger_of(spark, rows)
+    assert [r["invoice_id"] for r in feed.alert_feed(ledger).orderBy("glean_id").collect()] == ids
+    timeline = gaps.vendor_timeline(ledger.invoices).orderBy("position").collect()
+    assert [(r["position"], r["invoice_id"]) for r in timeline] == list(enumerate(ids, 1))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerlens.operators import daily
+from ledgerlens import session
+from ledgerlens.operators import daily, ids
 from ledgerlens.plans import jobs
 from ledgerlens.sources import tables
 
@@ -33,13 +35,32 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     assert day_scans == ["invoice_id:string,canonical_vendor_id:string,invoice_date:string,total_amount:string"]
 
 
-def test_only_group_counts_use_an_unpartitioned_window(spark, data_dir):
-    plan = jobs.alert_feed(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    singles = plan.count("Exchange SinglePartition")
-    # One for the first numbering level's group counts; the calendar bounds are aggregates.
-    windows = re.findall(r"Window \[.*?windowspecdefinition\(([^)]*)\)", plan)
-    unpartitioned = [w for w in windows if w.startswith("_n0 ASC") or w.startswith("_v0 ASC")]
-    assert singles >= 1 and len(unpartitioned) <= 1
+def _plan(df):
+    root = df._jdf.queryExecution().executedPlan()
+    return root.inputPlan() if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec" else root
+
+
+def _nodes(node, name):
+    if node.getClass().getSimpleName() == name:
+        yield node
+    for child in _children(node):
+        yield from _nodes(child, name)
+
+
+def test_numbering_windows_only_over_partition_counts(spark):
+    """The one window without a partition reads one row for each partition, never the numbered rows."""
+    rows = spark.range(100).withColumn("text", F.concat(F.lit("INV-"), "id"))
+    windows = list(_nodes(_plan(ids.ordinal_ids(rows, ["text"], "n")), "WindowExec"))
+    assert len(windows) == 1 and windows[0].partitionSpec().isEmpty()
+    grouped = next(_nodes(windows[0], "HashAggregateExec"))
+    assert re.match(r"HashAggregate\(keys=\[_part#", grouped.simpleString(100))
+
+
+@pytest.mark.parametrize("name", ["month_calendar", "vendor_day_grid"])
+def test_calendars_need_no_vendor_days(spark, data_dir, name):
+    """Bounds come straight from the invoices: nothing is grouped by vendor and day or written first."""
+    plan = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "vendor-days" not in plan and "invoice.parquet" in plan
 
 
 _AGGREGATES = {"HashAggregateExec", "SortAggregateExec", "ObjectHashAggregateExec"}
@@ -73,12 +94,10 @@ def _windows(node):
 
 
 @pytest.mark.parametrize("name", _VENDOR_LEVEL)
-def test_vendor_windows_never_read_raw_invoice_rows(spark, data_dir, name):
-    qe = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")._jdf.queryExecution()
-    root = qe.executedPlan()
-    if root.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        root = root.inputPlan()
-    for w in _windows(root):
+def test_vendor_windows_never_read_raw_invoice_rows(spark, data_dir, monkeypatch, name):
+    # Planned in one piece, so that no written table hides what feeds a window.
+    monkeypatch.setattr(session, "materialised", lambda df, purpose="": df)
+    for w in _windows(_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))):
         spec = w.partitionSpec()
         keys = [spec.apply(i).toString().split("#")[0] for i in range(spec.size())]
         if keys == ["canonical_vendor_id"]:

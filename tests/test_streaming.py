@@ -182,3 +182,58 @@ def test_crash_inside_a_batch_is_replayed_once(spark, arrivals, monkeypatch):
     assert KeptState(spark, state, {}).last_batch() == 1
     inv = spark.read.schema(S.RAW_INVOICE_SCHEMA).parquet(source)
     assert _bag(got) == _bag(spend.monthly_spend(daily.vendor_days(cells.parse_invoice_dates(inv))))
+
+
+def _as_part_files(spark, folder):
+    """The tables of ``folder``, each a folder of three part files, beside one with a similar name."""
+    out = tempfile.mkdtemp(prefix="stream-src-", dir="/tmp")
+    for name in ("invoice", "line_item", "csv_upload"):
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{out}/{name}.parquet")
+    spark.read.parquet(f"{folder}/invoice.parquet").write.parquet(f"{out}/invoice_archive.parquet")
+    return out
+
+
+@pytest.mark.parametrize("name", ["monthly_spend_stream", "vendor_gap_stream", "accrual_alert_stream",
+                                  "no_invoice_received_stream", "invoice_latest_versions_stream", "alert_feed_incremental"])
+def test_tables_of_part_files_stream_whole(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    job = getattr(stream_jobs, name)
+    whole = _bag(job(spark, folder))
+    assert whole and _bag(job(spark, _as_part_files(spark, folder))) == whole
+
+
+@pytest.mark.parametrize("name", ["monthly_spend_stream", "vendor_gap_stream", "no_invoice_received_stream", "invoice_latest_versions_stream"])
+def test_first_restart_after_a_stop_behind_publish(spark, arrivals, monkeypatch, name):
+    """The batch is published, but the stream stops before it has noted so, and gets the batch again."""
+    job, (inv_parts, _, _) = getattr(stream_jobs, name), arrivals
+    source, state = (tempfile.mkdtemp(prefix=f"stream-{x}-", dir="/tmp") for x in ("src", "state"))
+    pq.write_table(inv_parts[0], f"{source}/invoice-000.parquet")
+    publish = KeptState.publish
+
+    def stop_after(self, batch_id, changes):
+        publish(self, batch_id, changes)
+        raise RuntimeError("made to stop here")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="made to stop here"):
+        patched.setattr(KeptState, "publish", stop_after)
+        job(spark, source, state_root=state)
+    job(spark, source, state_root=state)
+    pq.write_table(inv_parts[1], f"{source}/invoice-001.parquet")
+    assert _bag(job(spark, source, state_root=state)) == _bag(job(spark, source))
+
+
+def test_newest_record_is_found_across_folders(spark):
+    state = KeptState(spark, tempfile.mkdtemp(prefix="kept-", dir="/tmp"), {"t": S.ALERT_SCHEMA}).open()
+    for batch in (0, 998, 999, 1000, 12_345):
+        state.publish(batch, {"t": {f"s{batch}": "folder"}})
+        assert state.last_batch() == batch
+    assert len(state.parts("t")) == 5
+
+
+def test_segments_are_compacted(spark):
+    state = KeptState(spark, tempfile.mkdtemp(prefix="kept-", dir="/tmp"), {"t": S.ALERT_SCHEMA}).open()
+    row = spark.createDataFrame([(None, "x", 1, 1, "i", "v")], S.ALERT_SCHEMA)
+    for batch in range(18):
+        state.publish(batch, {"t": state.stage_segment("t", batch, row)})
+        state.compact_segments("t")
+    assert len(state.parts("t")) == 2 and state.read("t").count() == 18
