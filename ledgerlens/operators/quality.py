@@ -10,16 +10,19 @@ from ledgerlens import schema as S
 from ledgerlens.functions import dates
 
 
-def orphan_line_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Line rows whose invoice id is NULL or names no invoice row.
+def lines_without_invoice(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Line rows whose invoice id is NULL or names no invoice row, all columns.
 
     Lines without an id bypass the join, where they would all meet in one task.
     """
-    columns = ["line_item_id", S.INVOICE_ID, "canonical_line_item_id", "extracted_at"]
     ids = invoices.where(F.col(S.INVOICE_ID).isNotNull()).select(S.INVOICE_ID)
-    picked = lines.select(*columns)
-    named = picked.where(F.col(S.INVOICE_ID).isNotNull()).join(ids, S.INVOICE_ID, "left_anti")
-    return named.select(*columns).unionByName(picked.where(F.col(S.INVOICE_ID).isNull()))
+    named = lines.where(F.col(S.INVOICE_ID).isNotNull()).join(ids, S.INVOICE_ID, "left_anti")
+    return named.select(*lines.columns).unionByName(lines.where(F.col(S.INVOICE_ID).isNull()))
+
+
+def orphan_line_items(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Id, invoice id, canonical id and extraction time of each line row without an invoice."""
+    return lines_without_invoice(lines.select("line_item_id", S.INVOICE_ID, "canonical_line_item_id", "extracted_at"), invoices)
 
 
 def invoices_without_lines(invoices: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
-from ledgerlens.operators import accrual, cadence, calendar, daily, gaps, quality, spend
+from ledgerlens.operators import accrual, cadence, calendar, current, daily, gaps, quality, spend
 from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
+from ledgerlens.sources.publish import replace_folder
 
 
 def ledger(spark: SparkSession, folder: str, materialise: bool = True) -> feed.Ledger:
@@ -345,6 +346,82 @@ def alert_csv_sink(spark: SparkSession, folder: str, output: str | None = None)
     return csv_sink.read_feed_csv(spark, out)
 
 
+# The inbox already has what was extracted before this.
+DEFAULT_SINCE = dt.datetime(2024, 12, 1)
+
+
+def alert_feed_delta_csv(
+    spark: SparkSession, folder: str, since: dt.datetime = DEFAULT_SINCE, output: str | None = None
+) -> DataFrame:
+    """Write only the alerts that rows extracted from ``since`` on add or withdraw, as a headed CSV folder."""
+    inv, lines = tables.typed_invoices(spark, folder), tables.typed_line_items(spark, folder)
+    known = F.col("extracted_at") < F.lit(since).cast(T.TimestampNTZType())
+    old = feed.alert_feed_uuid(feed.Ledger(inv.where(known), lines.where(known)))
+    new = feed.alert_feed_uuid(feed.Ledger(inv, lines))
+    # An id follows from its alert's content, so equal ids are equal rows.
+    both = new.withColumn("_side", F.lit(1)).unionByName(old.withColumn("_side", F.lit(-1)))
+    net = both.groupBy(*S.FEED_COLUMNS).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)
+    change = F.when(F.col("_net") > 0, "added").otherwise("withdrawn").alias("change")
+    delta = session.materialised(net.select(*S.FEED_COLUMNS, change), "alert-feed-delta")
+    csv_sink.write_csv(delta, output or output_folder(spark, folder, "alert-feed-delta"))
+    return delta
+
+
+# The current ledger ------------------------------------------------------------------
+
+def _received(spark: SparkSession, folder: str, uploads: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Typed invoice and line rows with the time they were received, from exports and uploads."""
+    stamp = F.col("extracted_at").alias(current.RECEIVED)
+    inv = tables.typed_invoices(spark, folder).select(*S.INVOICE_CELLS, stamp)
+    lines = tables.typed_line_items(spark, folder).select(*S.LINE_ITEM_CELLS, stamp)
+    if not uploads:
+        return inv, lines
+    up = tables.uploads(spark, folder)
+    times = up.select("upload_id", F.col("uploaded_at").alias(current.RECEIVED))
+    more = [scan(up).join(times, "upload_id") for scan in (csv_text.scan_invoices, csv_text.scan_line_items)]
+    return inv.unionByName(more[0].select(*inv.columns)), lines.unionByName(more[1].select(*lines.columns))
+
+
+def _current(received: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    inv, lines = received
+    return (
+        session.materialised(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS), "current-invoices"),
+        session.materialised(current.latest_rows(lines, current.LINE_ID, S.LINE_ITEM_CELLS), "current-lines"),
+    )
+
+
+def current_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write exports and uploads as one clean ledger, each invoice once with its lines totalled.
+
+    Four tables are written under ``output``: ``ledger``, which is returned, and what it leaves
+    out: ``invoices_without_id``, ``lines_without_id`` and ``lines_without_invoice``.
+    """
+    out = output or output_folder(spark, folder, "current-ledger")
+    received = tuple(session.materialised(rows, "received") for rows in _received(spark, folder))
+    inv, lines = _current(received)
+    results = {
+        "ledger": current.current_ledger(inv, lines),
+        "invoices_without_id": received[0].where(F.col(S.INVOICE_ID).isNull()),
+        "lines_without_id": received[1].where(F.col(current.LINE_ID).isNull()),
+        "lines_without_invoice": quality.lines_without_invoice(lines, inv),
+    }
+    for name, rows in results.items():
+        replace_folder(spark, f"{out}/{name}", rows.write.parquet)
+    return spark.read.parquet(f"{out}/ledger")
+
+
+def possible_duplicate_invoices(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Current invoices that repeat the vendor and amount of one at most ``days`` days earlier."""
+    inv, _ = _received(spark, folder)
+    return current.possible_duplicates(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS), days)
+
+
+def spend_increase_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three line items whose spend rose most, for each large-month-increase alert."""
+    inv, lines = _current(_received(spark, folder, uploads=False))
+    return current.spend_increase_drivers(large_month_increase_mtd(spark, folder), inv, lines)
+
+
 # CSV uploads and typing --------------------------------------------------------------
 
 def csv_scan_invoice(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,13 +15,17 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def write_feed_csv(feed: DataFrame, path: str) -> None:
-    """Replace ``path`` with the feed as headed CSV part files, columns in feed order.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace ``path`` with ``rows`` as headed CSV part files; without rows, one file has the header.
 
-    A run that fails leaves the previous feed as it was.
+    A run that fails leaves what was there before.
     """
-    ordered = feed.select(*S.FEED_COLUMNS).sortWithinPartitions("glean_id")
-    replace_folder(feed.sparkSession, path, lambda staged: ordered.write.options(**_CSV_OPTIONS).csv(staged))
+    replace_folder(rows.sparkSession, path, lambda staged: rows.write.options(**_CSV_OPTIONS).csv(staged))
+
+
+def write_feed_csv(feed: DataFrame, path: str) -> None:
+    """Replace ``path`` with the feed, columns in feed order."""
+    write_csv(feed.select(*S.FEED_COLUMNS).sortWithinPartitions("glean_id"), path)
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
