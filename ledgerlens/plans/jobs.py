@@ -286,10 +286,9 @@ def output_folder(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def _published(spark: SparkSession, folder: str, name: str, alerts: DataFrame, output: str | None) -> DataFrame:
-    """``alerts``, computed once and written as headed CSV part files."""
-    rows = session.materialised(alerts, name)
-    csv_sink.write_feed_csv(rows, output or output_folder(spark, folder, name))
-    return rows
+    """``alerts``, also written as headed CSV part files."""
+    csv_sink.write_feed_csv(alerts, output or output_folder(spark, folder, name))
+    return alerts
 
 
 def alert_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -304,7 +303,8 @@ def alert_feed_from_uploads(spark: SparkSession, folder: str, output: str | None
 
 def alert_feed_uuid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The alert feed with content-derived UUID-shaped ids that survive reruns, written as a headed CSV folder."""
-    return _published(spark, folder, "alert-feed-uuid", feed.alert_feed_uuid(ledger(spark, folder)), output)
+    alerts = session.materialised(feed.alert_feed_uuid(ledger(spark, folder)), "alert-feed-uuid")
+    return _published(spark, folder, "alert-feed-uuid", alerts, output)
 
 
 def alert_counts_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
