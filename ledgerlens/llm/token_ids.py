@@ -3,23 +3,33 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words whose ids a Python worker remembers before it starts afresh; bounds memory, not results.
-MAX_WORDS = 1 << 19
+#: Words after which a Python worker forgets those it has not met again; bounds memory, not results.
+MAX_WORDS = 1 << 17
+_TOGETHER = 1024
 END_ID = 1
 
 
+def _plain(word: str) -> tuple[str, str]:
+    """The word in lower case, and apart from it a full stop or comma that follows a letter."""
+    mark = word[-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else ""
+    stem = word[:-1] if mark else word
+    # Special tokens are told by their case; other alphabets are left to the library.
+    return (stem.lower() if stem.isascii() and "<|" not in stem else stem), mark
+
+
 class WordTokenizer:
     """Encodes texts word by word with the ``tokenizers`` library.
 
-    For tokenizers that drop white space and never join characters across it: the ids of a
-    text are then those of its words in turn. ``encode`` checks nothing of this; tests
-    compare it with encoding whole texts.
+    For tokenizers that ignore case, drop white space and never join characters across it,
+    nor letters with punctuation: the ids of a text are then those of its words in turn.
+    ``encode`` checks nothing of this; tests compare it with encoding whole texts.
     """
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
@@ -30,19 +40,33 @@ class WordTokenizer:
         self.size = self._tokenizer.get_vocab_size()
         #: Smallest unsigned type that holds every id.
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._max_words = max_words
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self._known]
-        if len(self._known) + len(new) > self._max_words:
-            self._known = {"": b""}
-            new = [w for w in words if w]
-        for start in range(0, len(new), 4096):
-            part = new[start : start + 4096]
-            for word, coded in zip(part, self._tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self._known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [self._known[w] for w in words]
+        """Ids of each word, from memory where it was met among the last ``max_words`` or so."""
+        if len(self._known) > self._max_words:
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
+        unmet = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in unmet if w in older)
+        new = [(w, *_plain(w)) for w in unmet if w not in older]
+        stems = {part for _, stem, mark in new for part in (stem, mark)}
+        unmet = sorted(stems - known.keys())
+        for start in range(0, len(unmet), _TOGETHER):
+            known.update(self._encoded(unmet[start : start + _TOGETHER]))
+        known.update([(w, known[stem] + known[mark]) for w, stem, mark in new])
+        return [known[w] for w in words]
+
+    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Encode words as one text, which is much faster; where ids start in it tells whose they are."""
+        coded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        starts = np.fromiter((a for a, _ in coded.offsets), np.int64, len(coded))
+        cuts = (4 * np.searchsorted(starts, ends)).tolist()
+        data = np.array(coded.ids, "<u4").tobytes()
+        return ((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
 
     def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text starts in it (one more than texts).
@@ -53,20 +77,17 @@ class WordTokenizer:
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         words = split.flatten().dictionary_encode()
         ends = split.offsets.to_numpy().astype(np.int64)
+        ends -= ends[0]
         codes = words.indices.to_numpy()
-        if end_id is not None:  # as one more word at the end of each text
-            codes = np.insert(codes, ends[1:] - ends[0], len(words.dictionary))
-            ends = ends + np.arange(len(ends))
         pieces = self._ids(words.dictionary.to_pylist())
-        if end_id is not None:
+        if end_id is not None:  # as one more word at the end of each text
+            codes = np.insert(codes, ends[1:], len(pieces))
+            ends += np.arange(len(ends))
             pieces.append(np.array([end_id], "<u4").tobytes())
-        ids = np.frombuffer(b"".join(pieces), "<u4")
-        sizes = np.array([len(p) // 4 for p in pieces], np.int64)
-        first = np.cumsum(sizes) - sizes
-        lengths = sizes[codes]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat(first[codes] - before[:-1], lengths) + np.arange(before[-1])
-        return ids[places], before[ends - ends[0]]
+        starts = np.cumsum([0, *map(len, pieces)]) // 4
+        known = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(pieces), "<u4")))
+        taken = known.take(pa.array(codes))
+        return taken.values.to_numpy(), taken.offsets.to_numpy()[ends]
 
 
 @lru_cache(maxsize=2)
