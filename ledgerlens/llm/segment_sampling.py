@@ -23,14 +23,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import map_texts
+
 SAMPLES = 4
 SPACE = "▁"
-#: No piece crosses the start of a word or a line break, so texts are cut there first.
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+#: No piece crosses the start of a word or a line break, nor joins a letter with a full stop or
+#: comma behind it, so texts are cut there first.
+_CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n](?:[^{SPACE}\n.,]+|(?<![A-Za-zÀ-ÖØ-öø-ÿ])[.,])*|{SPACE}+|\n")
 #: Stands between chunks; a code point that is no character.
 _END = "\U0010ffff"
 #: Bytes of text to cut at a time; bounds memory only.
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 20
 
 
 class Pieces:
@@ -117,8 +120,9 @@ class Lattices:
         score = np.concatenate([pieces.log[piece], price])
         #: Id of each branch's piece; a spelt character c is -2 - c.
         piece = np.concatenate([piece, -2 - chars[spelt]])
-        # By distance from the chunk's end, so that each distance is worked out at one go.
-        order = np.argsort((left[start] << 40) + (start << 8) - length)
+        # By node, the longest first; then by distance from the chunk's end, to work out each distance at one go.
+        order = _by_node(start, length, len(chars))
+        order = order[np.argsort(_small(left[start[order]]), kind="stable")]
         self.piece, self.start, score = piece[order], start[order], score[order]
         self.to = self.start + length[order]
         self.first = np.zeros(len(chars), np.int64)
@@ -152,32 +156,56 @@ class Lattices:
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray, places: np.ndarray, purpose: int) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its chunk: the branches taken, and which of ``nodes`` each belongs to."""
-        taken, owner = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        who, step = np.arange(len(nodes)), 0
+        steps, who = [], np.arange(len(nodes))
+        counts = np.zeros(len(nodes), np.int64)
         while len(who):
             branch = self.first[nodes]
-            u = _uniform(keys[who], places[who] + step, purpose)
+            u = _uniform(keys[who], places[who] + len(steps), purpose)
             beyond = np.flatnonzero(u > self.upto[branch])
             while len(beyond):
                 branch[beyond] += 1
                 beyond = beyond[u[beyond] > self.upto[branch[beyond]]]
-            taken.append(branch)
-            owner.append(who)
+            steps.append((who, branch))
+            counts[who] += 1
             nodes = self.to[branch]
             on = ~self.is_end[nodes]
             who, nodes = who[on], nodes[on]
-            step += 1
-        order = np.argsort(np.concatenate(owner), kind="stable")  # the steps of each chunk were made in order
-        return np.concatenate(taken)[order], np.concatenate(owner)[order]
+        begin = np.cumsum(counts) - counts
+        taken = np.empty(counts.sum(), np.int64)
+        for i, (who, branch) in enumerate(steps):
+            taken[begin[who] + i] = branch
+        return taken, np.repeat(np.arange(len(counts)), counts)
+
+
+def _by_node(start: np.ndarray, length: np.ndarray, nodes: int) -> np.ndarray:
+    """Order of branches by node and falling length; no node has two of one length."""
+    taken = np.bincount(start, minlength=nodes)
+    free = np.cumsum(taken) - taken
+    order = np.empty(len(start), np.int64)
+    for n in range(int(length.max(initial=0)), 0, -1):
+        own = np.flatnonzero(length == n)
+        order[free[start[own]]] = own
+        free[start[own]] += 1
+    return order
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """The same numbers in 16 bits where they fit, which sort much faster."""
+    return numbers.astype(np.uint16) if numbers.max(initial=0) < 1 << 16 else numbers
 
 
 def _uniform(key: np.ndarray, place: np.ndarray, purpose: int) -> np.ndarray:
     """Numbers in (0, 1) that follow from their arguments alone."""
     with np.errstate(over="ignore"):
-        x = key + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(purpose * 0xD1B54A32D192ED03 % 2**64)
+        x = place.astype(np.uint64)
+        x *= np.uint64(0x9E3779B97F4A7C15)
+        x += key + np.uint64(purpose * 0xD1B54A32D192ED03 % 2**64)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(np.float64) / 2**52 + 2.0**-54
+            x ^= x >> np.uint64(shift)
+            x *= np.uint64(factor)
+        x ^= x >> np.uint64(31)
+        x >>= np.uint64(12)
+    return (x.astype(np.float64) + 0.25) * 2.0**-52
 
 
 def _below(place: np.ndarray, most: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -203,13 +231,16 @@ class Sampler:
     """Draws segmentations of many texts side by side."""
 
     def __init__(self, pieces: Pieces, texts: Sequence[str], keys: np.ndarray):
-        chunks = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        number = {c: i for i, c in enumerate(dict.fromkeys(c for row in chunks for c in row))}
+        cut = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        ends = np.cumsum([len(row) for row in cut])
+        number: dict[str, int] = {}
+        codes = np.fromiter((number.setdefault(c, len(number)) for row in cut for c in row), np.int64, ends[-1] if len(ends) else 0)
+        sizes = np.fromiter((len(c) for c in number), np.int64, len(number))[codes]
         self.lattices = Lattices(pieces, list(number))
         self.byte_ids, self.keys = pieces.byte_ids, keys
-        self.starts = [self.lattices.node[np.array([number[c] for c in row], np.int64)] for row in chunks]
+        self.starts = np.split(self.lattices.node[codes], ends[:-1])
         # Where each chunk lies in its text, to seed its draws.
-        self.places = [np.cumsum([0, *map(len, row)])[:-1] for row in chunks]
+        self.places = [np.cumsum(row) - row for row in np.split(sizes, ends[:-1])]
 
     def sample(self, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text up to ``k`` different segmentations, the highest noisy value first.
@@ -356,7 +387,7 @@ def sample_segmentations(
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
-    return picked.mapInArrow(run, f"doc_id {kind}, sample int, ids binary, log_prob double, log_inclusion double")
+    return map_texts(picked, run, f"doc_id {kind}, sample int, ids binary, log_prob double, log_inclusion double")
 
 
 def decode(segmented: DataFrame, model_file: str) -> DataFrame:
@@ -369,15 +400,25 @@ def decode(segmented: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
+        from ledgerlens.llm.batches import bounded
+
         pieces = _pieces(model_file)
-        width = np.dtype("<u2" if len(pieces.texts) <= 1 << 16 else "<u4")
-        for batch in batches:
-            texts = [
-                b"".join(map(pieces.texts.__getitem__, np.frombuffer(ids.as_buffer(), width).tolist()))[1:].decode("utf-8", "replace")
-                for ids in batch.column(place)
-            ]
-            columns = [*batch.columns[:place], pa.array(texts, pa.string()), *batch.columns[place + 1 :]]
+        width, n = np.dtype("<u2" if len(pieces.texts) <= 1 << 16 else "<u4"), len(pieces.texts)
+        # Every text opens with a space that is not its own, so each piece is there without it too.
+        texts = pa.array([*pieces.texts, *(t[1:] for t in pieces.texts)], pa.large_binary())
+        for batch in bounded(batches, place):
+            packed = batch.column(place).cast(pa.large_binary())
+            _, offsets, data = packed.buffers()
+            ends = np.frombuffer(offsets, np.int64)[packed.offset : packed.offset + len(packed) + 1] // width.itemsize
+            ids = np.frombuffer(data or b"", width)[ends[0] : ends[-1]].astype(np.int64)
+            ends = ends - ends[0]
+            ids[ends[:-1][np.diff(ends) > 0]] += n
+            # Texts lie one behind the other in what is taken, and so are cut out by their ends alone.
+            taken = texts.take(pa.array(ids))
+            marks = np.frombuffer(taken.buffers()[1], np.int64)[ends] if len(ids) else ends
+            whole = pa.LargeStringArray.from_buffers(len(packed), pa.py_buffer(marks), taken.buffers()[2])
+            columns = [*batch.columns[:place], whole.cast(pa.string()), *batch.columns[place + 1 :]]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:place], "text", *batch.schema.names[place + 1 :]])
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "text string" for f in segmented.schema]
-    return segmented.mapInArrow(run, ", ".join(kinds))
+    return map_texts(segmented, run, ", ".join(kinds))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of
 
-from ledgerlens.llm.segment_sampling import Pieces, Sampler, decode, sample_segmentations
+from ledgerlens.llm.segment_sampling import _CHUNK, Pieces, Sampler, decode, sample_segmentations
 
 
 @pytest.fixture(scope="module")
@@ -92,5 +92,10 @@ def test_texts_come_back_from_every_sample(spark, model_file):
 
 
 def test_no_piece_crosses_a_cut(model_file):
+    """Texts are cut into chunks first; every piece must fit into one, whatever stands before it."""
     for piece in Pieces(model_file).known:
-        assert "▁" not in piece.lstrip("▁") and "\n" not in piece
+        for before in ("", "a", "é", "1", "."):
+            text = before + piece
+            ends = {m.end() for m in _CHUNK.finditer(text)}
+            assert "".join(_CHUNK.findall(text)) == text
+            assert not ends & set(range(len(before) + 1, len(text))), text
