@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.token_store import tokenised
+from ledgerlens.llm.batches import map_texts
 from ledgerlens.session import fresh_folder
 
 #: Places for counts of id pairs, a power of two.
@@ -83,9 +84,9 @@ def _counted(tokens: DataFrame, id_type: np.dtype, size: int, vocabulary: int, p
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), values], ["shard", "counts"])
 
     # Each task sends the counts of its own documents, shard by shard, and one task adds up a shard.
-    parts = tokens.select("ids", "chosen").mapInArrow(count, "shard int, places binary, counts binary")
+    parts = map_texts(tokens.select("ids", "chosen"), count, "shard int, places binary, counts binary")
     whole = np.zeros((2, size + _SHARD), np.int64)
-    for row in parts.repartition("shard").mapInArrow(add, "shard int, counts binary").toLocalIterator():
+    for row in map_texts(parts.repartition("shard"), add, "shard int, counts binary").toLocalIterator():
         whole[:, row["shard"] : row["shard"] + _SHARD] = np.frombuffer(row["counts"], "<i8").reshape(2, -1)
     return whole[:, :size]
 
@@ -114,7 +115,8 @@ def domain_scores(
     id_type, vocabulary = tokenizer.id_type, tokenizer.size
     chosen = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).where("doc_id is not null").distinct().withColumn("chosen", F.lit(True))
     folder = fresh_folder(spark, "scored-tokens")
-    joined = tokenised(docs, tokenizer_file, id_column, text_column).join(chosen, "doc_id", "left")
+    # A target of any size is joined alike, so that needs measured on a small one hold for a large one.
+    joined = tokenised(docs, tokenizer_file, id_column, text_column).join(chosen.hint("merge"), "doc_id", "left")
     joined.withColumn("chosen", F.coalesce("chosen", F.lit(False))).write.option("compression", "zstd").parquet(folder)
     tokens = spark.read.parquet(folder)
     counts = _counted(tokens, id_type, vocabulary + pair_slots, vocabulary, pair_slots).astype(np.float32)
@@ -149,6 +151,6 @@ def domain_scores(
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names)
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids", "chosen").mapInArrow(
-        run, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, score double"
+    return map_texts(
+        tokens.select("doc_id", "ids", "chosen"), run, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, score double"
     )
