@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.quality_rules import Text
+from ledgerlens.llm.batches import map_texts
 from ledgerlens.session import materialised
 
 #: Most documents of each kind, labelled and unlabelled, that the classifiers are fitted on.
@@ -81,7 +82,7 @@ def views(docs: DataFrame, id_column: str, text_column: str, name_columns: Seque
         F.col(length_column).cast("long").alias("length"),
         *[F.col(c).cast("string").alias(f"name{i}") for i, c in enumerate(name_columns)],
     )
-    return picked.mapInArrow(run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, text_view array<float>, page_view array<float>")
+    return map_texts(picked, run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, text_view array<float>, page_view array<float>")
 
 
 def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -196,4 +197,4 @@ def quality_scores(
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_score", "page_score", "score", "good"])
 
     kind = seen.schema["doc_id"].dataType.simpleString()
-    return seen.mapInArrow(run, f"doc_id {kind}, text_score double, page_score double, score double, good boolean")
+    return map_texts(seen, run, f"doc_id {kind}, text_score double, page_score double, score double, good boolean")

@@ -17,6 +17,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import map_texts
+
 TIERS = (2048, 1024, 512, 256)
 #: Tokens of a step group: the sequences that one optimiser step reads together.
 GROUP_TOKENS = 16 * 2048
@@ -175,6 +177,6 @@ def pack_documents(
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
-    return picked.mapInArrow(
-        run, f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, group_id bigint"
+    return map_texts(
+        picked, run, f"doc_id {kind}, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, group_id bigint"
     )

@@ -20,6 +20,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.batches import map_texts
+
 #: Texts on which each task runs all rules to find their order.
 SAMPLE_TEXTS = 256
 
@@ -202,7 +204,7 @@ def quality_verdicts(
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
-    return picked.mapInArrow(run, f"doc_id {kind}, {MEASURES}, base_failed boolean, kept boolean")
+    return map_texts(picked, run, f"doc_id {kind}, {MEASURES}, base_failed boolean, kept boolean")
 
 
 def keep_good_texts(docs: DataFrame, text_column: str = "text", rules: Sequence[Rule] = RULES, sample_texts: int = SAMPLE_TEXTS) -> DataFrame:
@@ -221,4 +223,4 @@ def keep_good_texts(docs: DataFrame, text_column: str = "text", rules: Sequence[
                 kept.append(not text.base_failed() and not cascade.rejects(data, text))
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_texts(docs, run, docs.schema)

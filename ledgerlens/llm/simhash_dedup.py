@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.batches import map_texts
 from ledgerlens.session import materialised
 
 SHINGLE_WORDS = 3
@@ -59,7 +60,7 @@ def fingerprints(docs: DataFrame, id_column: str = "doc_id", text_column: str =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return picked.mapInArrow(run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, bits bigint")
+    return map_texts(picked, run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, bits bigint")
 
 
 def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:

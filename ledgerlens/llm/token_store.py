@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import huffman
+from ledgerlens.llm.batches import map_texts
 from ledgerlens.session import fresh_folder
 
 BLOCK_IDS = 1 << 17
@@ -43,7 +44,7 @@ def tokenised(docs: DataFrame, tokenizer_file: str, id_column: str, text_column:
             yield pa.RecordBatch.from_arrays([batch.column(0), rows], ["doc_id", "ids"])
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
-    return picked.mapInArrow(run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids binary")
+    return map_texts(picked, run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
 def _id_counts(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
@@ -63,7 +64,7 @@ def _id_counts(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(counts[ids], pa.int64())], ["id", "n"])
 
     # One row for each id of the vocabulary at most comes to the driver.
-    rows = tokens.select("ids").mapInArrow(run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = map_texts(tokens.select("ids"), run, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
     for row in rows:
         counts[row["id"]] = row["n"]
@@ -120,8 +121,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_column: s
             yield block(doc_type)
 
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    blocks = ordered.mapInArrow(
-        run, f"part int, start bigint, doc_ids array<{kind}>, sizes array<bigint>, bits binary, checkpoints binary"
+    blocks = map_texts(
+        ordered, run, f"part int, start bigint, doc_ids array<{kind}>, sizes array<bigint>, bits binary, checkpoints binary"
     )
     blocks.write.parquet(f"{folder}/blocks")
     sizes = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
@@ -159,4 +160,4 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     # One row for each task that wrote blocks, so it stays small next to any block.
     placed = blocks.join(F.broadcast(spark.read.parquet(f"{folder}/parts")), "part")
     picked = placed.select((F.col("start") + F.col("before")).alias("start"), "doc_ids", "sizes", "bits", "checkpoints")
-    return picked.mapInArrow(run, f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}, start bigint, ids binary")
+    return map_texts(picked, run, f"doc_id {blocks.schema['doc_ids'].dataType.elementType.simpleString()}, start bigint, ids binary")
