@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words after which a Python worker forgets those it has not met again; bounds memory, not results.
-MAX_WORDS = 1 << 17
+MAX_WORDS = 1 << 19
 _TOGETHER = 1024
 END_ID = 1
 
