@@ -6,9 +6,11 @@ cut alike. Background counts are scaled to the target's size, which makes the sa
 mean the same in both. Each id then costs so many nats in one model and so many in the other,
 and the mean difference scores the document: below zero it reads like the target.
 
-Counts of id pairs are kept in a table of fixed size, addressed by hash, so what tasks need to
-score does not grow with the corpus; what is counted is all of it. A document is scored by the
-counts of all others: its own are taken out first.
+Counts of id pairs are exact at every size of corpus. Documents are put together in blocks;
+each block sends its different pairs, counted, to the shards they belong to. A shard adds up
+what all blocks sent and answers each with the sums for its own pairs, so a pair that every
+text has costs one entry a block. A document is scored by the counts of all others: its own
+are taken out first.
 """
 
 from __future__ import annotations
@@ -23,72 +25,144 @@ from ledgerlens.llm.batches import map_texts
 from ledgerlens.llm.token_store import tokenised
 from ledgerlens.session import fresh_folder
 
-#: Places for counts of id pairs, a power of two.
-PAIR_SLOTS = 1 << 20
 #: Weight of the shorter context, in ids seen.
 PRIOR = 2.0
-_SHARD = 1 << 10
+#: Ids in a block, unless one document has more.
+BLOCK_IDS = 1 << 19
+#: Shards of the pairs at least, and ids of the corpus for each shard beyond that.
+MIN_SHARDS, SHARD_IDS = 1 << 10, 1 << 22
 
 
-def slots_of(ids: np.ndarray, vocabulary: int, pair_slots: int) -> np.ndarray:
-    """Places of each id and then of each pair of neighbours in one table of counts."""
-    ids = ids.astype(np.uint64)
-    pairs = (ids[:-1] << np.uint64(32) | ids[1:]) * np.uint64(0x9E3779B97F4A7C15)
-    shift = np.uint64(65 - pair_slots.bit_length())
-    return np.concatenate([ids.astype(np.int64), vocabulary + (pairs >> shift).astype(np.int64)])
+def pair_keys(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``ids`` of all but the first id of each text, and a key of each with the id before it.
+
+    ``starts`` has the place of each text's first id. Multiplying by an odd number is one to
+    one, so different pairs have different keys, spread evenly over the type's range.
+    """
+    inner = np.ones(len(ids), bool)
+    inner[starts] = False
+    second = np.flatnonzero(inner)
+    wide, factor = (np.uint32, 0x9E3779B1) if ids.dtype.itemsize == 2 else (np.uint64, 0x9E3779B97F4A7C15)
+    shift = wide(8 * ids.dtype.itemsize)
+    return second, (ids[second - 1].astype(wide) << shift | ids[second]) * wide(factor)
 
 
-def losses(seen: np.ndarray, total: float, vocabulary: int) -> np.ndarray:
-    """Nats that each id of a text but the first costs, given the one before it.
+def losses(first: np.ndarray, second: np.ndarray, pair: np.ndarray, total: np.ndarray, vocabulary: int) -> np.ndarray:
+    """Nats that ids cost, each given the one before it.
 
-    ``seen`` has the counts of each id and then of each pair of neighbours in a corpus of
-    ``total`` ids. Pairs lean on their second id's share, ids on an even spread.
+    ``pair`` has the counts of both together in a corpus of ``total`` ids, ``first`` and
+    ``second`` those of each alone. Pairs lean on their second id's share, ids on an even spread.
     """
-    single, pair = np.split(seen, [len(seen) // 2 + 1])
-    alone = (single[1:] + PRIOR / vocabulary) / (total + PRIOR)
-    return -np.log((pair + PRIOR * alone) / (np.maximum(single[:-1], pair) + PRIOR))
+    alone = (second + PRIOR / vocabulary) / (total + PRIOR)
+    return -np.log((pair + PRIOR * alone) / (np.maximum(first, pair) + PRIOR))
+
+
+def _in_blocks(tokens: DataFrame) -> DataFrame:
+    """One row for each block of documents: their ids one after another, and where each ends."""
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
 
+        from ledgerlens.llm.batches import bounded
+
+        names = ["doc_ids", "chosen", "sizes", "ids"]
+
+        def block(held: list) -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            doc_ids, ids, chosen = (pa.concat_arrays(table.column(c).chunks) for c in range(3))
+            data = ids.to_pylist()
+            ends = pa.array([0, len(data)], pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, a) for a in (doc_ids, chosen, pa.array(map(len, data), pa.int64()))]
+            return pa.RecordBatch.from_arrays([*lists, pa.array([b"".join(data)], pa.binary())], names)
+
+        held, size = [], 0
+        for batch in bounded(batches, 1, BLOCK_IDS):
+            more = batch.column(1).nbytes
+            if held and size + more > 2 * BLOCK_IDS:
+                yield block(held)
+                held, size = [], 0
+            if batch.num_rows:
+                held.append(batch)
+                size += more
+        if held:
+            yield block(held)
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    blocks = map_texts(tokens.select("doc_id", "ids", "chosen"), run, f"doc_ids array<{kind}>, chosen array<boolean>, sizes array<bigint>, ids binary")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
+
+
+def _opened(ids: bytes, sizes: list, chosen: list, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of a block, the number of ids of each document, and which documents are the target's."""
+    return np.frombuffer(ids, id_type), np.array(sizes, np.int64) // id_type.itemsize, np.array(chosen, bool)
 
-def _counted(tokens: DataFrame, id_type: np.dtype, size: int, vocabulary: int, pair_slots: int) -> np.ndarray:
-    """Counts of all documents (row 0) and of the target's (row 1)."""
 
-    def count(batches: Iterator) -> Iterator:
+def _single_counts(blocks: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
+    """How often each id occurs in all documents (row 0) and in the target's (row 1)."""
+
+    def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        counts = np.zeros((2, size), np.int64)
+        counts = np.zeros((2, vocabulary), np.int64)
         for batch in batches:
-            for ids, chosen in zip(batch.column(0), batch.column(1).to_pylist()):
-                more = slots_of(np.frombuffer(ids.as_buffer(), id_type), vocabulary, pair_slots)
-                np.add.at(counts[0], more, 1)
-                if chosen:
-                    np.add.at(counts[1], more, 1)
-        shards = []
-        for shard in range(0, size, _SHARD):
-            part = counts[:, shard : shard + _SHARD]
-            used = np.flatnonzero(part[0])
-            if len(used):
-                shards.append((shard, used.astype("<u2").tobytes(), part[:, used].astype("<i8").tobytes()))
-        columns = list(zip(*shards)) or [(), (), ()]
-        kinds = [pa.int32(), pa.binary(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["shard", "places", "counts"])
-
-    def add(batches: Iterator) -> Iterator:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, sizes, chosen = _opened(*row, id_type)
+                counts[0] += np.bincount(ids, minlength=vocabulary)
+                counts[1] += np.bincount(ids[np.repeat(chosen, sizes)], minlength=vocabulary)
+        used = np.flatnonzero(counts[0])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in (used, *counts[:, used])], ["id", "n", "n_target"])
+
+    whole = np.zeros((2, vocabulary), np.int64)
+    found = map_texts(blocks.select("ids", "sizes", "chosen"), run, "id bigint, n bigint, n_target bigint")
+    for row in found.groupBy("id").agg(F.sum("n"), F.sum("n_target")).collect():  # the tokenizer's ids at most
+        whole[:, row[0]] = row[1:]
+    return whole
+
+
+def _pair_counts(blocks: DataFrame, id_type: np.dtype, total: int) -> DataFrame:
+    """Counts in the whole corpus of the pairs that each block has: ``block``, ``shard``, ``n`` and ``n_target``.
+
+    A block's shards in order have the counts of its different keys in order.
+    """
+    bits = max(MIN_SHARDS - 1, total // SHARD_IDS).bit_length()
+    key_type = np.dtype("<u4" if id_type.itemsize == 2 else "<u8")
+    count_type = np.dtype("<u4" if total < 1 << 32 else "<u8")
+
+    def send(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        sums: dict[int, np.ndarray] = {}
+        def cut(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+            offsets = (ends * values.itemsize).astype(np.int32)
+            return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
         for batch in batches:
-            for shard, places, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                held = sums.setdefault(shard, np.zeros((2, _SHARD), np.int64))
-                held[:, np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<i8").reshape(2, -1)
-        values = pa.array([s.tobytes() for s in sums.values()], pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), values], ["shard", "counts"])
+            for block, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, sizes, chosen = _opened(*row, id_type)
+                second, keys = pair_keys(ids, np.cumsum(sizes) - sizes)
+                keys, inverse, n = np.unique(keys, return_inverse=True, return_counts=True)
+                n_target = np.bincount(inverse[np.repeat(chosen, sizes)[second]], minlength=len(keys))
+                shards, starts = np.unique(keys >> keys.dtype.type(8 * key_type.itemsize - bits), return_index=True)
+                ends = np.append(starts, len(keys))
+                columns = [cut(keys.astype(key_type), ends), cut(n.astype(count_type), ends), cut(n_target.astype(count_type), ends)]
+                names = ["block", "shard", "keys", "n", "n_target"]
+                yield pa.RecordBatch.from_arrays([pa.array([block] * len(shards), pa.int64()), pa.array(shards, pa.int64()), *columns], names)
+
+    def add(sent):
+        import pyarrow as pa
 
-    # Each task sends the counts of its own documents, shard by shard, and one task adds up a shard.
-    parts = map_texts(tokens.select("ids", "chosen"), count, "shard int, places binary, counts binary")
-    whole = np.zeros((2, size + _SHARD), np.int64)
-    for row in map_texts(parts.repartition("shard"), add, "shard int, counts binary").toLocalIterator():
-        whole[:, row["shard"] : row["shard"] + _SHARD] = np.frombuffer(row["counts"], "<i8").reshape(2, -1)
-    return whole[:, :size]
+        keys, n, n_target = (sent.column(c).to_pylist() for c in ("keys", "n", "n_target"))
+        ends = np.cumsum([0, *map(len, keys)]) // key_type.itemsize
+        different, inverse = np.unique(np.frombuffer(b"".join(keys), key_type), return_inverse=True)
+        sums = []
+        for counts in (n, n_target):
+            whole = np.zeros(len(different), np.int64)
+            np.add.at(whole, inverse, np.frombuffer(b"".join(counts), count_type).astype(np.int64))
+            answers = whole.astype(count_type)[inverse]
+            sums.append(pa.array([answers[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()))
+        return pa.table([sent.column("block"), sent.column("shard"), *sums], ["block", "shard", "n", "n_target"])
+
+    sent = map_texts(blocks.select("block", "ids", "sizes", "chosen"), send, "block bigint, shard bigint, keys binary, n binary, n_target binary")
+    return sent.groupBy("shard").applyInArrow(add, "block bigint, shard bigint, n binary, n_target binary")
 
 
 def domain_scores(
@@ -97,7 +171,6 @@ def domain_scores(
     tokenizer_file: str,
     id_column: str = "doc_id",
     text_column: str = "text",
-    pair_slots: int = PAIR_SLOTS,
 ) -> DataFrame:
     """Score every row of ``docs`` by how much it reads like those whose ids ``target_ids`` holds.
 
@@ -117,40 +190,48 @@ def domain_scores(
     folder = fresh_folder(spark, "scored-tokens")
     # A target of any size is joined alike, so that needs measured on a small one hold for a large one.
     joined = tokenised(docs, tokenizer_file, id_column, text_column).join(chosen.hint("merge"), "doc_id", "left")
-    joined.withColumn("chosen", F.coalesce("chosen", F.lit(False))).write.option("compression", "zstd").parquet(folder)
-    tokens = spark.read.parquet(folder)
-    counts = _counted(tokens, id_type, vocabulary + pair_slots, vocabulary, pair_slots).astype(np.float32)
-    totals = counts[:, :vocabulary].sum(axis=1, dtype=np.float64)
-    scale = float(totals[1] / totals[0]) if totals[0] and totals[1] else 1.0
-    # Two tables of fixed size.
-    shared = spark.sparkContext.broadcast(counts)
-
-    def run(batches: Iterator) -> Iterator:
+    _in_blocks(joined.withColumn("chosen", F.coalesce("chosen", F.lit(False)))).write.option("compression", "zstd").parquet(folder)
+    blocks = spark.read.parquet(folder)
+    singles = _single_counts(blocks, id_type, vocabulary)
+    totals = singles.sum(axis=1).tolist()
+    scale = totals[1] / totals[0] if totals[0] and totals[1] else 1.0
+    count_type = np.dtype("<u4" if totals[0] < 1 << 32 else "<u8")
+    # Two counts for each id of the tokenizer.
+    shared = spark.sparkContext.broadcast(singles)
+
+    def run(block, answers):
         import pyarrow as pa
 
-        tables = shared.value
-        for batch in batches:
-            rows = []
-            for data, in_target in zip(batch.column(1), batch.column(2).to_pylist()):
-                ids = np.frombuffer(data.as_buffer(), id_type)
-                if len(ids) < 2:
-                    rows.append((len(ids), 0.0, 0.0, 0.0))
-                    continue
-                places = slots_of(ids, vocabulary, pair_slots)
-                _, inverse, often = np.unique(places, return_inverse=True, return_counts=True)
-                own, size = often[inverse], len(ids)
-                others = np.maximum(tables[0][places] - own, 0) * scale
-                background = float(losses(others, (totals[0] - size) * scale, vocabulary).mean())
-                others = np.maximum(tables[1][places] - own * in_target, 0)
-                target = float(losses(others, totals[1] - size * in_target, vocabulary).mean())
-                rows.append((size, target, background, target - background))
-            columns = list(zip(*rows)) or [()] * 4
-            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64()]
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            names = ["doc_id", "n_tokens", "target_loss", "background_loss", "score"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names)
-
-    kind = tokens.schema["doc_id"].dataType.simpleString()
-    return map_texts(
-        tokens.select("doc_id", "ids", "chosen"), run, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, score double"
+        doc_ids = block.column("doc_ids").combine_chunks()
+        doc_ids = (doc_ids.chunk(0) if isinstance(doc_ids, pa.ChunkedArray) else doc_ids).flatten()
+        ids, sizes, chosen = _opened(*(block.column(c)[0].as_py() for c in ("ids", "sizes", "chosen")), id_type)
+        second, keys = pair_keys(ids, np.cumsum(sizes) - sizes)
+        _, pairs = np.unique(keys, return_inverse=True)
+        doc = np.repeat(np.arange(len(sizes)), sizes)
+
+        def own(values: np.ndarray, owners: np.ndarray) -> np.ndarray:
+            """How often each value occurs in its own document."""
+            _, inverse, often = np.unique(owners << 32 | values, return_inverse=True, return_counts=True)
+            return often[inverse]
+
+        answers = answers.sort_by("shard")
+        own_single, own_pair, of = own(ids.astype(np.int64), doc), own(pairs, doc[second]), doc[second]
+        means = []
+        for k, (name, part, weight) in enumerate((("n", np.ones(len(sizes), bool), scale), ("n_target", chosen, 1.0))):
+            seen = np.frombuffer(b"".join(answers.column(name).to_pylist()), count_type).astype(np.int64)
+            single = (shared.value[k][ids] - own_single * part[doc]) * weight
+            pair = (seen[pairs] - own_pair * part[of]) * weight
+            total = (totals[k] - sizes * part) * weight
+            cost = losses(single[second - 1], single[second], pair, total[of], vocabulary)
+            means.append(np.bincount(of, cost, len(sizes)) / np.maximum(sizes - 1, 1))
+        background, target = means
+        columns = [pa.array(a) for a in (sizes, target, background, target - background)]
+        return pa.table([doc_ids, *columns], ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+
+    kind = blocks.schema["doc_ids"].dataType.elementType.simpleString()
+    answers = _pair_counts(blocks, id_type, totals[0])
+    return (
+        blocks.groupBy("block")
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(run, f"doc_id {kind}, n_tokens bigint, target_loss double, background_loss double, score double")
     )
