@@ -3,9 +3,10 @@
 Two Markov models of characters, one of ordinary identifiers and one of random strings, give
 each token the logarithm of how much likelier it is as a random string. Tokens above a
 threshold are secrets of kind ``random``. The labelled samples for both models come from the
-texts themselves: every long token outside a known secret is an ordinary identifier, and its
-digest, written in the usual encodings, is a random string of the same length. All of it runs
-in Spark's own functions.
+texts themselves: long tokens made of words that many texts share, or without any letters, are
+ordinary identifiers, and their digests, written in the usual encodings, are random strings of
+the same length. Other long tokens may be secrets, so nothing is learnt from them. All of it
+runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -17,12 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.spans import SPAN, bound, find_spans, replace_spans
+from ledgerlens.session import materialised
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]+"
 #: Runs of at least 32; a shorter run holds no match, so it need not be found first.
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
+#: Words in prose and in identifiers such as userName; shorter ones turn up in random strings.
+WORD = r"[A-Z][a-z]{3,}|[a-z]{4,}|[A-Z]{4,}"
+#: A word is common if at least this share of all texts and different long tokens have it, and so many at least.
+COMMON_SHARE, COMMON_LEAST = 1e-4, 3
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
@@ -44,14 +50,37 @@ def _states(token: Column) -> Column:
     return F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
 
+def _words(text: Column) -> Column:
+    """The different words of ``text``, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
+def ordinary_tokens(texts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Those of the different ``tokens`` that are no random strings.
+
+    They have no letters, or at least half of their letters are in common words. A token
+    counts once for its words, so copies of one secret do not make its parts common.
+    """
+    prose = texts.select(_words(F.regexp_replace("text", TOKEN, " ")).alias("words"))
+    found = prose.union(tokens.select(_words(F.col("token")))).select(F.explode("words").alias("word"))
+    least = max(COMMON_LEAST, COMMON_SHARE * (texts.count() + tokens.count()))
+    common = found.groupBy("word").count().where(F.col("count") >= least).select("word")
+    parts = tokens.select("token", F.explode(_words(F.col("token"))).alias("word"))
+    # A share of all texts has each common word, so their number does not grow with the texts.
+    known = parts.join(F.broadcast(common), "word").groupBy("token").agg(F.sum(F.length("word")).alias("known"))
+    letters = F.length(F.regexp_replace("token", "[^A-Za-z]", ""))
+    return known.where(F.col("known") * 2 >= letters).select("token").union(tokens.where(letters == 0))
+
+
 def labelled_samples(texts: DataFrame) -> DataFrame:
-    """``token`` and ``is_random``: the long tokens of ``text`` outside ``known`` spans, and random strings.
+    """``token`` and ``is_random``: ordinary long tokens of ``text`` outside ``known`` spans, and random strings.
 
     Each different token counts once, so a token that very many texts share weighs no more
     than another.
     """
     rest = F.when(F.size("known") > 0, replace_spans(F.col("text"), F.col("known"), " ")).otherwise(F.col("text"))
-    tokens = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
+    found = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
+    tokens = ordinary_tokens(texts, materialised(found, "long-tokens"))
     digest = F.sha2("token", 512)
     codes = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 64)))
     strings = F.transform(codes, lambda c: F.substring(c, F.lit(1), F.length("token")))
