@@ -83,13 +83,32 @@ def _luhn_sum(digits: Column, doubled: int) -> Column:
     return F.aggregate(weighed, F.lit(0), lambda a, b: a + b)
 
 
+def _digits(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9]", "")
+
+
+def _laid_out(digits: Column, layout: Column) -> Column:
+    """``layout`` with its digits replaced in turn by ``digits``, as many."""
+    start = F.struct(F.lit("").alias("out"), digits.alias("left"))
+
+    def step(done: Column, c: Column) -> Column:
+        taken = F.when(c.between("0", "9"), 1).otherwise(0)
+        out = F.concat(done["out"], F.when(taken == 1, F.substring(done["left"], 1, 1)).otherwise(c))
+        return F.struct(out.alias("out"), F.substring(done["left"], taken + 1, F.length(done["left"])).alias("left"))
+
+    return F.aggregate(F.split(layout, ""), start, step, lambda done: done["out"])
+
+
 def _card(hit: Column, key: str, back: bool) -> Column:
-    """The issuer's first digit stays, the check digit follows from the others."""
-    digits = F.regexp_replace(hit, "[^0-9]", "")
-    middle = F.substring(hit, F.lit(2), F.length(hit) - 2)
-    new = F.concat(F.substring(hit, 1, 1), permute_text(middle, key, "card", back))
-    checked = bound(new, lambda n: F.concat(n, F.pmod(-_luhn_sum(F.regexp_replace(n, "[^0-9]", ""), 0), F.lit(10)).cast("string")))
-    return F.when(_luhn_sum(digits, 1) % 10 == 0, checked)
+    """The issuer's first digit stays, the check digit follows from the others; the layout plays no part."""
+
+    def run(digits: Column) -> Column:
+        middle = F.substring(digits, F.lit(2), F.length(digits) - 2)
+        new = F.concat(F.substring(digits, 1, 1), permute_text(middle, key, "card", back))
+        checked = bound(new, lambda n: F.concat(n, F.pmod(-_luhn_sum(n, 0), F.lit(10)).cast("string")))
+        return F.when(_luhn_sum(digits, 1) % 10 == 0, _laid_out(checked, hit))
+
+    return bound(_digits(hit), run)
 
 
 def _ipv4(hit: Column, key: str, back: bool) -> Column:
@@ -109,9 +128,10 @@ def _date(hit: Column, key: str, back: bool) -> Column:
 
 
 def _phone(hit: Column, key: str, back: bool) -> Column:
-    """The country code stays."""
+    """The country code stays; neither it nor the layout plays a part."""
     code = F.when(hit.startswith("+1"), F.lit("+1")).otherwise(F.lit(""))
-    return F.concat(code, permute_text(F.substring(hit, F.length(code) + 1, F.length(hit)), key, "phone", back))
+    number = F.substring(hit, F.length(code) + 1, F.length(hit))
+    return F.concat(code, _laid_out(permute_text(_digits(number), key, "phone", back), number))
 
 
 def _email(hit: Column, key: str, back: bool) -> Column:

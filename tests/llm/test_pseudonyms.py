@@ -48,6 +48,18 @@ def test_valid_values_change_within_their_format(spark):
     assert back == dict(TEXTS + ODD_TEXTS)
 
 
+def test_layouts_of_one_value_share_a_pseudonym(spark):
+    cards = [CARD, "4111-1111-1111-1111", "4111111111111111"]
+    phones = ["212-555-0123", "+1 212-555-0123", "(212) 555-0123", "+1.212.555.0123"]
+    done = pseudonymise(documents(spark, list(enumerate(cards + phones))), KEY)
+    got = {r.doc_id: r.text for r in done.collect()}
+    digits = [re.sub("[^0-9]", "", got[i]) for i in range(len(got))]
+    assert len(set(digits[:3])) == 1 and digits[0] != "4111111111111111"
+    assert len({d[-10:] for d in digits[3:]}) == 1 and digits[3] != "2125550123"
+    assert [re.sub("[0-9]", "0", got[i]) for i in range(len(got))] == [re.sub("[0-9]", "0", v) for v in cards + phones]
+    assert {r.doc_id: r.text for r in pseudonymise(done, KEY, back=True).collect()} == dict(enumerate(cards + phones))
+
+
 def test_permutations_are_one_to_one(spark):
     pairs = [(i, j) for i in range(7) for j in range(11)]
     df = spark.createDataFrame([(list(p),) for p in pairs], "v array<bigint>")
