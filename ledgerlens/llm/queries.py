@@ -11,6 +11,7 @@ from ledgerlens.llm import (
     cotraining,
     domain_scoring,
     exact_dedup,
+    filter_audit,
     packing,
     pseudonyms,
     quality_rules,
@@ -18,6 +19,7 @@ from ledgerlens.llm import (
     segment_sampling,
     simhash_dedup,
     token_store,
+    vector_search,
 )
 from ledgerlens.session import fresh_folder
 from ledgerlens.sources.tables import read_table
@@ -107,3 +109,14 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return segment_sampling.decode(digests, model).select(
         "doc_id", "sample", "n_pieces", "ids_crc32", "log_prob", "log_inclusion", F.crc32(F.col("text").cast("binary")).alias("text_crc32")
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from every source, at each step of every order they can run in."""
+    return filter_audit.audit_filters(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str, every: int = 100) -> DataFrame:
+    """The ten nearest embeddings of each one whose id ``every`` divides."""
+    index = vector_search.Index(read_table(spark, folder, "embeddings"))
+    return vector_search.search(index, index.vectors.where(F.col("vec_id") % every == 0))
