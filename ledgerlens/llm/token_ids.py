@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words after which a Python worker forgets those it has not met again; bounds memory, not results.
-MAX_WORDS = 1 << 19
+#: Words that a Python worker remembers at most, at about 40 bytes each; bounds memory, not results.
+MAX_WORDS = 1 << 20
 _TOGETHER = 1024
 END_ID = 1
+_LETTERS = np.zeros(256, bool)
+_LETTERS[[*string.ascii_letters.encode()]] = True
+_MARKS = b".,"
 
 
-def _plain(word: str) -> tuple[str, str]:
-    """The word in lower case, and apart from it a full stop or comma that follows a letter."""
-    mark = word[-1] if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha() else ""
-    stem = word[:-1] if mark else word
-    # Special tokens are told by their case; other alphabets are left to the library.
-    return (stem.lower() if stem.isascii() and "<|" not in stem else stem), mark
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.LargeListArray:
+    return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])), pa.array(values))
+
+
+def _split_marks(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Each word without a full stop or comma that follows a letter, and that mark's place in ``_MARKS``, or -1."""
+    raw = words.cast(pa.large_binary())
+    ends = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
+    data = np.frombuffer(raw.buffers()[2] or b"\0", np.uint8)
+    last = data[ends[1:] - 1] if len(raw) else np.zeros(0, np.uint8)
+    before = _LETTERS[data[np.maximum(ends[1:] - 2, 0)]] & (np.diff(ends) > 1)
+    mark = np.where(before & (last == _MARKS[0]), 0, np.where(before & (last == _MARKS[1]), 1, -1))
+    return pc.if_else(pa.array(mark >= 0), pc.binary_slice(raw, 0, -1), raw), mark
 
 
 class WordTokenizer:
@@ -40,33 +50,47 @@ class WordTokenizer:
         self.size = self._tokenizer.get_vocab_size()
         #: Smallest unsigned type that holds every id.
         self.id_type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
         self._max_words = max_words
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each word, from memory where it was met among the last ``max_words`` or so."""
-        if len(self._known) > self._max_words:
-            self._known, self._older = {}, self._known
-        known, older = self._known, self._older
-        unmet = [w for w in words if w not in known]
-        known.update((w, older[w]) for w in unmet if w in older)
-        new = [(w, *_plain(w)) for w in unmet if w not in older]
-        stems = {part for _, stem, mark in new for part in (stem, mark)}
-        unmet = sorted(stems - known.keys())
-        for start in range(0, len(unmet), _TOGETHER):
-            known.update(self._encoded(unmet[start : start + _TOGETHER]))
-        known.update([(w, known[stem] + known[mark]) for w, stem, mark in new])
-        return [known[w] for w in words]
-
-    def _encoded(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Encode words as one text, which is much faster; where ids start in it tells whose they are."""
+        # Words and their ids in two Arrow arrays, which take a small part of a dictionary's memory.
+        self._words = pa.array([], pa.large_binary())
+        self._ids = _lists(np.zeros(0, np.int64), np.zeros(0, np.uint32))
+
+    def _known(self, words: pa.Array) -> pa.LargeListArray:
+        """Ids of each of the different ``words``, encoding those not remembered."""
+        place = pc.index_in(words, value_set=self._words)
+        unmet = place.is_null()
+        if place.null_count:
+            new, old = words.filter(unmet), len(self._words)
+            parts = new.cast(pa.large_string()).to_pylist()
+            coded = [self._encoded(parts[i : i + _TOGETHER]) for i in range(0, len(parts), _TOGETHER)]
+            more = _lists(*(np.concatenate(c) for c in zip(*coded)))
+            self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, more])
+            place = pc.replace_with_mask(place, unmet, pa.array(np.arange(old, len(self._words), dtype=np.int32)))
+        found = self._ids.take(place)
+        if len(self._words) > self._max_words:
+            # Start again from the words at hand, or from none.
+            few = slice(0, self._max_words // 2)
+            self._words, self._ids = pa.concat_arrays([words[few]]), pa.concat_arrays([found[few]])
+        return found
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids: encoded as one text, where ids start in it tells whose they are."""
         coded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         ends = np.cumsum([len(w) + 1 for w in words])
         starts = np.fromiter((a for a, _ in coded.offsets), np.int64, len(coded))
-        cuts = (4 * np.searchsorted(starts, ends)).tolist()
-        data = np.array(coded.ids, "<u4").tobytes()
-        return ((word, data[a:b]) for word, a, b in zip(words, [0, *cuts], cuts))
+        return np.diff(np.searchsorted(starts, ends), prepend=0), np.array(coded.ids, np.uint32)
+
+    def _word_ids(self, words: pa.Array, end_id: int | None) -> pa.LargeListArray:
+        """Ids of each word, and behind them those of the end of a text."""
+        # Special tokens are told by their case.
+        stems, mark = _split_marks(pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words)))
+        # The marks' own ids come first.
+        both = pa.concat_arrays([pa.array([_MARKS[:1], _MARKS[1:]], pa.large_binary()), stems]).dictionary_encode()
+        known, code = self._known(both.dictionary), both.indices.to_numpy()
+        known = known.take(pa.array(np.column_stack([code[2:], np.where(mark < 0, -1, code[mark])]).ravel(), mask=np.column_stack([mark < -1, mark < 0]).ravel()))
+        sizes = pc.fill_null(pc.list_value_length(known), 0).to_numpy().reshape(-1, 2).sum(axis=1)
+        end = [] if end_id is None else [end_id]
+        return _lists(np.append(sizes, len(end)), np.append(known.flatten().to_numpy(), np.array(end, np.uint32)))
 
     def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and where each text starts in it (one more than texts).
@@ -79,14 +103,10 @@ class WordTokenizer:
         ends = split.offsets.to_numpy().astype(np.int64)
         ends -= ends[0]
         codes = words.indices.to_numpy()
-        pieces = self._ids(words.dictionary.to_pylist())
         if end_id is not None:  # as one more word at the end of each text
-            codes = np.insert(codes, ends[1:], len(pieces))
+            codes = np.insert(codes, ends[1:], len(words.dictionary))
             ends += np.arange(len(ends))
-            pieces.append(np.array([end_id], "<u4").tobytes())
-        starts = np.cumsum([0, *map(len, pieces)]) // 4
-        known = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(np.frombuffer(b"".join(pieces), "<u4")))
-        taken = known.take(pa.array(codes))
+        taken = self._word_ids(words.dictionary, end_id).take(pa.array(codes))
         return taken.values.to_numpy(), taken.offsets.to_numpy()[ends]
 
 
