@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_texts
+from ledgerlens.session import materialised
 
 #: Too short, repetitive, shouting, marked up, and a copy of an earlier document.
 FILTERS = "ABCDE"
@@ -71,7 +72,8 @@ def outcome_counts(judged: DataFrame, labels: DataFrame, id_column: str = "doc_i
     rows = judged.join(marks, "doc_id", "left").withColumns({"good": F.coalesce("good", none), "toxic": F.coalesce("toxic", none)})
     # Null ids come last: a row with an id is the earlier one.
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "part", "good", "toxic")).alias("first")
-    alike = rows.groupBy("digest", "part", "failed", "good", "toxic").agg(F.count("*").alias("n"), first)
+    # Written, so that the texts are read once for both uses below.
+    alike = materialised(rows.groupBy("digest", "part", "failed", "good", "toxic").agg(F.count("*").alias("n"), first), "equal-texts")
     row = lambda n, good, toxic, part, copy: F.struct(
         part.alias("part"), (F.col("failed") + copy).alias("failed"), n.alias("n"), good.alias("good"), toxic.alias("toxic")
     )
