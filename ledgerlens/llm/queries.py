@@ -51,7 +51,8 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = secret_scan.scan(read_table(spark, folder, DOCUMENTS))
     known = F.filter("spans", lambda s: s["rank"] < 3)
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["rank"] == k)).cast("long").alias(f"n_{n}") for k, n in enumerate(secret_scan.KINDS)]
+    count = lambda rank: F.size(F.filter("spans", lambda s: s["rank"] == rank)).cast("long")
+    counts = [count(rank).alias(f"n_{kind}") for rank, kind in enumerate(secret_scan.KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(secret_scan.describe(known), 256).alias("base_sha256"), secret_scan.describe(F.col("spans")).alias("spans")
     )

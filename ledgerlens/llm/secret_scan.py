@@ -2,11 +2,11 @@
 
 Two Markov models of characters, one of ordinary identifiers and one of random strings, give
 each token the logarithm of how much likelier it is as a random string. Tokens above a
-threshold are secrets of kind ``random``. The labelled samples for both models come from the
-texts themselves: long tokens made of words that many texts share, or without any letters, are
-ordinary identifiers, and their digests, written in the usual encodings, are random strings of
-the same length. Other long tokens may be secrets, so nothing is learnt from them. All of it
-runs in Spark's own functions.
+threshold are secrets of kind ``random``. The labelled samples for both models are made from words
+that several texts share: joined the way people join them in names, paths and constants they
+are ordinary identifiers, and their digests, written in the usual encodings, are random strings.
+A secret is in no such word, so however many a corpus holds, nothing is learnt from them. All of
+it runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -26,9 +26,15 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{32,}"
 TOKEN = r"[A-Za-z0-9+/_=-]{16,}"
 #: Words in prose and in identifiers such as userName; shorter ones turn up in random strings.
-WORD = r"[A-Z][a-z]{3,}|[a-z]{4,}|[A-Z]{4,}"
-#: A word is common if at least this share of all texts and different long tokens have it, and so many at least.
-COMMON_SHARE, COMMON_LEAST = 1e-4, 3
+WORD = r"[A-Z][a-z]{4,14}|[a-z]{5,15}|[A-Z]{5,15}"
+#: The models learn from about so many different texts at most, and from words that so many of them share.
+MAX_TEXTS, MIN_TEXTS = 10_000, 3
+MIN_RANDOM = 2000
+#: What a pair of characters counts for; the rest is how common the second one is by itself, so
+#: that a word of a language the corpus lacks is not taken for a random string.
+PAIR_SHARE = 0.9
+#: Pairs that each character is taken to have had before any are counted.
+PRIOR_PAIRS = 3
 KINDS = ("assign", "access", "hex", "random")
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
@@ -50,53 +56,44 @@ def _states(token: Column) -> Column:
     return F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
 
 
-def _words(text: Column) -> Column:
-    """The different words of ``text``, in lower case."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+def shared_words(texts: DataFrame, max_texts: int = MAX_TEXTS) -> DataFrame:
+    """``word``, in lower case: those that at least ``MIN_TEXTS`` different ones of the ``texts`` have.
 
+    Of more than ``max_texts`` texts, about so many are taken by their hashes, so a larger corpus
+    teaches no other words than a smaller one of the same kind.
+    """
+    share = min(1.0, max_texts / max(texts.count(), 1))
+    key = F.xxhash64("text")
+    taken = texts.where(F.pmod(key, F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.lower))
+    found = taken.select(key.alias("key"), F.explode(words).alias("word")).distinct()
+    return found.groupBy("word").count().where(F.col("count") >= MIN_TEXTS).select("word")
 
-def ordinary_tokens(texts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Those of the different ``tokens`` that are no random strings.
 
-    They have no letters, or at least half of their letters are in common words. A token
-    counts once for its words, so copies of one secret do not make its parts common.
-    """
-    prose = texts.select(_words(F.regexp_replace("text", TOKEN, " ")).alias("words"))
-    found = prose.union(tokens.select(_words(F.col("token")))).select(F.explode("words").alias("word"))
-    least = max(COMMON_LEAST, COMMON_SHARE * (texts.count() + tokens.count()))
-    common = found.groupBy("word").count().where(F.col("count") >= least).select("word")
-    parts = tokens.select("token", F.explode(_words(F.col("token"))).alias("word"))
-    # A share of all texts has each common word, so their number does not grow with the texts.
-    known = parts.join(F.broadcast(common), "word").groupBy("token").agg(F.sum(F.length("word")).alias("known"))
-    letters = F.length(F.regexp_replace("token", "[^A-Za-z]", ""))
-    return known.where(F.col("known") * 2 >= letters).select("token").union(tokens.where(letters == 0))
-
-
-def labelled_samples(texts: DataFrame) -> DataFrame:
-    """``token`` and ``is_random``: ordinary long tokens of ``text`` outside ``known`` spans, and random strings.
-
-    Each different token counts once, so a token that very many texts share weighs no more
-    than another.
+def labelled_samples(words: DataFrame) -> DataFrame:
+    """``token`` and ``is_random``: identifiers made of each ``word``, and random strings.
+
+    Few words give several random strings each, so that those are well known in any case.
     """
-    rest = F.when(F.size("known") > 0, replace_spans(F.col("text"), F.col("known"), " ")).otherwise(F.col("text"))
-    found = texts.select(F.explode(F.regexp_extract_all(rest, F.lit(TOKEN), F.lit(0))).alias("token")).distinct()
-    tokens = ordinary_tokens(texts, materialised(found, "long-tokens"))
-    digest = F.sha2("token", 512)
-    codes = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(F.base64(F.unhex(digest)), 1, 64)))
-    strings = F.transform(codes, lambda c: F.substring(c, F.lit(1), F.length("token")))
-    both = F.concat(
-        F.array(F.struct(F.col("token"), F.lit(False).alias("is_random"))),
-        F.transform(strings, lambda s: F.struct(s.alias("token"), F.lit(True).alias("is_random"))),
-    )
-    return tokens.select(F.inline(both))
+    turns = F.sequence(F.lit(1), F.lit(1 + MIN_RANDOM // max(words.count(), 1)))
+    word, number = F.col("word"), F.abs(F.xxhash64("word")).cast("string")
+    name, short = F.initcap("word"), F.substring(number, 1, 3)
+    joined = [F.concat(word, F.lit(mark), word) for mark in "_-/"]
+    joined += [F.concat(F.upper("word"), F.lit("_"), F.upper("word")), F.concat(word, name, name), F.concat(name, short, F.lit("_"), word, short)]
+    # Numbers and ruled lines are long tokens too.
+    line = F.repeat(F.substring(F.lit("=-_+/"), F.pmod(F.hash("word"), F.lit(5)) + 1, F.lit(1)), F.lit(20))
+    ordinary = words.select(F.explode(F.array(*joined, number, line)).alias("token"), F.lit(False).alias("is_random"))
+    digest = F.unhex(F.sha2(F.concat("word", F.col("turn").cast("string")), 512))
+    coded = F.array(F.lower(F.hex(digest)), F.base64(digest), F.upper(F.base64(digest)))
+    strings = words.select("word", F.explode(turns).alias("turn")).select(F.explode(coded).alias("token"))
+    return ordinary.unionByName(strings.select(F.substring("token", 1, 40).alias("token"), F.lit(True).alias("is_random")))
 
 
 def train(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of each character after another, from ``token`` and ``is_random``.
 
     The table has one entry for each pair of states, whatever the samples; it is all that
-    comes to the driver. Rare pairs lean on how common their second character is, and without
-    any samples all ratios are zero.
+    comes to the driver. Without any samples all ratios are zero.
     """
     states = _states(F.col("token"))
     pairs = bound(states, lambda s: F.zip_with(F.slice(s, 1, F.size(s) - 1), F.slice(s, 2, F.size(s)), lambda a, b: a * _STATES + b))
@@ -111,7 +108,8 @@ def train(samples: DataFrame) -> list[float]:
         ends = [sum(table[i::_STATES]) + 0.5 for i in range(_STATES)]
         share = [n / sum(ends) for n in ends]
         totals = [sum(table[i : i + _STATES]) for i in range(0, len(table), _STATES)]
-        logs[label] = [math.log((n + _STATES * share[i % _STATES]) / (totals[i // _STATES] + _STATES)) for i, n in enumerate(table)]
+        pairs = ((n + PRIOR_PAIRS * share[i % _STATES]) / (totals[i // _STATES] + PRIOR_PAIRS) for i, n in enumerate(table))
+        logs[label] = [math.log(PAIR_SHARE * p + (1 - PAIR_SHARE) * share[i % _STATES]) for i, p in enumerate(pairs)]
     return [r - o for r, o in zip(logs[True], logs[False])]
 
 
@@ -129,7 +127,7 @@ def log_ratio(token: Column, model: list[float]) -> Column:
 
 def model_of(docs: DataFrame) -> list[float]:
     """The model that the column ``text`` of ``docs`` gives by itself."""
-    return train(labelled_samples(docs.select("text", known_secrets(F.col("text")).alias("known"))))
+    return train(labelled_samples(materialised(shared_words(docs.select("text")), "shared-words")))
 
 
 def scan(
