@@ -14,6 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.representatives import one_of_each
 from ledgerlens.session import materialised
 
 BLOCK_BYTES = 4096
@@ -99,11 +100,10 @@ def exact_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def drop_exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns as they are.
+    """``docs`` with one row of each group of equal texts, the one with the largest id, all columns as they are.
 
-    An id goes only if none of its rows stays, so a repeated id never takes a text of its
-    own with it. Rows without an id always stay.
+    Of rows that repeat id and text one stays, and a row without an id stays only where all
+    rows of its group have none.
     """
-    verdicts = exact_groups(docs, id_column, text_column)
-    gone = verdicts.groupBy(F.col("doc_id").alias(id_column)).agg(F.max("kept").alias("kept")).where(~F.col("kept")).select(id_column)
-    return docs.join(materialised(gone, "copies"), id_column, "left_anti").select(docs.columns)
+    groups = lambda rows: exact_groups(rows, "row", "text").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("class"))
+    return one_of_each(docs, groups, id_column, text_column, largest=True)

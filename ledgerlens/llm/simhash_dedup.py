@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_texts
 from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.representatives import one_of_each
 from ledgerlens.session import materialised
 
 SHINGLE_WORDS = 3
@@ -112,7 +113,10 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each class, the one with the smallest id; rows without an id stay."""
-    classes = near_duplicates(docs, id_column, text_column)
-    gone = classes.where("doc_id <> component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    return docs.join(materialised(gone, "near-copies"), id_column, "left_anti").select(docs.columns)
+    """``docs`` with one row of each class, the one with the smallest id, all columns as they are.
+
+    Of rows that repeat id and text one stays, and a row without an id stays only where all
+    rows of its class have none.
+    """
+    classes = lambda rows: near_duplicates(rows, "row", "text").select(F.col("doc_id").alias("row"), F.col("component_id").alias("class"))
+    return one_of_each(docs, classes, id_column, text_column, largest=False)

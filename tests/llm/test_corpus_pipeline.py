@@ -59,3 +59,15 @@ def test_an_empty_table_goes_through(spark):
     folder = fresh_folder(spark, "test-corpus-empty")
     spark.createDataFrame([], "doc_id long, text string, n_chars long").write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).count() == 0
+
+
+def test_repeated_rows_missing_ids_and_lengths(spark):
+    """A file loaded twice, and texts without an id, reach the sequences once."""
+    first, second = " ".join(prose(5)), " ".join(prose(6))
+    rows = [(1, first), (1, first), (None, first), (None, second), (None, second), (2, None)]
+    folder = fresh_folder(spark, "test-corpus-repeats")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, folder).collect()
+    lengths = {r.doc_id: r.doc_tokens for r in pieces}
+    assert lengths.keys() == {1, None}
+    assert sum(len(r.ids) // 4 for r in pieces) == sum(lengths.values())

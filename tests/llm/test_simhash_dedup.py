@@ -96,3 +96,10 @@ def test_drop_keeps_the_smallest_id_of_each_class(spark):
     rows = near_texts()
     label = slow_classes({i: slow_fingerprint(t) for i, t in rows})
     assert {r.doc_id for r in drop_near_duplicates(documents(spark, rows)).collect()} == set(label.values())
+
+
+def test_drop_with_repeated_and_missing_ids(spark):
+    rows = [(3, "a b c"), (3, "a b c"), (None, "A b c"), (5, "d e f g h"), (3, "i j k l"), (None, "m n o p"), (None, "m n o p")]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert sorted((r.text.lower() for r in kept.collect())) == ["a b c", "d e f g h", "i j k l", "m n o p"]
+    assert {r.doc_id for r in kept.collect()} == {3, 5, None}
