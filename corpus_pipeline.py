@@ -31,8 +31,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, their secrets masked and their lengths brought up to date."""
-    return secret_scan.mask_secrets(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """All documents, their secrets masked and their lengths, if they have any, brought up to date."""
+    masked = secret_scan.mask_secrets(docs)
+    kinds = dict(docs.dtypes)
+    return masked.withColumn("n_chars", F.length("text").cast(kinds["n_chars"])) if "n_chars" in kinds else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
