@@ -12,6 +12,7 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from heapq import heapreplace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from ledgerlens.llm.batches import map_texts
 TIERS = (2048, 1024, 512, 256)
 #: Tokens of a step group: the sequences that one optimiser step reads together.
 GROUP_TOKENS = 16 * 2048
+#: Step groups that sequences are dealt to at a time.
+GROUPS_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -114,6 +117,20 @@ def pack(pieces: Sequence[Piece], tiers: Sequence[int], last: bool) -> tuple[lis
     return out, left
 
 
+def step_groups(sizes: Sequence[int], group_tokens: int) -> list[int]:
+    """Deal sequences of the given lengths to groups of about ``group_tokens``; returns the group of each.
+
+    The longest go first, each to the group with the fewest tokens, so groups are near equal and
+    have a like mix of lengths.
+    """
+    groups = [(0, g) for g in range(max(1, round(sum(sizes) / group_tokens)))]
+    out = [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        tokens, out[i] = groups[0]
+        heapreplace(groups, (tokens + sizes[i], out[i]))
+    return out
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -127,8 +144,9 @@ def pack_documents(
     ``tokenizer_file`` is a file of the ``tokenizers`` library that every executor can open.
     Returns one row per piece: ``doc_id``, ``start`` (ids of the document before it), ``ids``
     (unsigned 32-bit little-endian), ``doc_tokens`` (ids of its document, end id included),
-    ``sequence_id``, ``offset`` (ids before it in the sequence) and ``group_id`` (sequences
-    of about ``group_tokens`` tokens in all, for one training step).
+    ``sequence_id``, ``offset`` (ids before it in the sequence) and ``group_id``: sequences
+    for one training step, about ``group_tokens`` tokens in all, with the same mix of lengths as
+    other groups (see ``step_groups``).
 
     Each task packs what it reads, so nothing is shuffled; only the last sequence of a task
     can be shorter than the shortest tier. A null or empty text is one end id. Repeated rows
@@ -144,25 +162,27 @@ def pack_documents(
 
         tokenizer = word_tokenizer(tokenizer_file)
         base = TaskContext.get().partitionId() << 33
-        sequences = tokens = 0
+        sequences = groups = 0
 
         def table(rows: list[list[Piece]], kind: pa.DataType) -> pa.RecordBatch:
-            nonlocal sequences, tokens
+            nonlocal sequences, groups
             columns: list[list] = [[] for _ in range(7)]
-            for row in rows:
+            dealt = step_groups([sum(len(p.ids) for p in row) for row in rows], group_tokens)
+            for i in sorted(range(len(rows)), key=dealt.__getitem__):
                 offset = 0
-                for piece in row:
-                    values = (piece.doc_id, piece.start, piece.ids.tobytes(), piece.doc_tokens, base + sequences, offset, base + tokens // group_tokens)
+                for piece in rows[i]:
+                    values = (piece.doc_id, piece.start, piece.ids.tobytes(), piece.doc_tokens, base + sequences, offset, base + groups + dealt[i])
                     for column, value in zip(columns, values):
                         column.append(value)
                     offset += len(piece.ids)
                 sequences += 1
-                tokens += offset
+            groups += max(dealt, default=-1) + 1
             kinds = [kind, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "group_id"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         left: list[Piece] = []
+        ready: list[list[Piece]] = []
         kind = None
         for batch in bounded(batches):
             ids, ends = tokenizer.encode(batch.column(1))
@@ -171,9 +191,14 @@ def pack_documents(
             rows, left = pack([*left, *pieces], tiers, last=False)
             # Copied, so that a few ids do not keep the whole batch in memory.
             left = [Piece(p.doc_id, p.start, p.ids.copy(), p.doc_tokens) for p in left]
-            yield table(rows, kind)
+            ready += rows
+            if sum(len(p.ids) for row in ready for p in row) >= GROUPS_AT_ONCE * group_tokens:
+                yield table(ready, kind)
+                ready = []
         if left:
-            yield table(pack(left, tiers, last=True)[0], kind)
+            ready += pack(left, tiers, last=True)[0]
+        if ready:
+            yield table(ready, kind)
 
     picked = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     kind = picked.schema["doc_id"].dataType.simpleString()
