@@ -42,3 +42,10 @@ def short_decimal(value: Column) -> Column:
     """
     text = value.cast(T.DecimalType(38, 2)).cast(T.StringType())
     return F.regexp_replace(text, r"(\.[0-9])0$", "$1")
+
+
+def half_away_quotient(num: Column, den: Column) -> Column:
+    """Round num / den to the nearest integer, ties away from zero, exactly; ``den`` is above zero."""
+    n, d = num.cast(_INT), den.cast(_INT)
+    quotient = F.call_function("div", F.abs(n) * 2 + d, d * 2)
+    return F.when(n < 0, -quotient).otherwise(quotient)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
-from ledgerlens.operators import accrual, cadence, calendar, current, daily, gaps, quality, spend
+from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, quality, service_cost, spend
 from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
 from ledgerlens.sources.publish import replace_folder
@@ -422,6 +422,28 @@ def spend_increase_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return current.spend_increase_drivers(large_month_increase_mtd(spark, folder), inv, lines)
 
 
+def service_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Current line amounts spread over the months of their service, beside what each month billed."""
+    inv, lines = _current(_received(spark, folder))
+    return service_cost.service_cost_by_month(lines, inv)
+
+
+# Looking back and ahead --------------------------------------------------------------
+
+def overdue_alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Overdue alerts as each day's run would have sent them: confirmed, refuted or missed by what came later."""
+    inv = tables.typed_invoices(spark, folder)
+    book = feed.Ledger(inv, tables.typed_line_items(spark, folder))
+    known = session.materialised(backtest.known_days(inv), "known-days")
+    return backtest.overdue_alert_backtest(known, book.days, book.bounds)
+
+
+def monthly_spend_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected spend of each vendor next month, and what would have been expected in the twelve months before."""
+    book = ledger(spark, folder)
+    return forecast.monthly_spend_forecast(forecast.spend_series(book.months, book.bounds), book.bounds)
+
+
 # CSV uploads and typing --------------------------------------------------------------
 
 def csv_scan_invoice(spark: SparkSession, folder: str) -> DataFrame:
