@@ -18,15 +18,17 @@ from ledgerlens.llm.spans import bound
 
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?<![0-9])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?![0-9])",
-    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9])",
+    "phone": r"(?<![0-9])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "phone_abroad": r"\+[2-9](?:[ .()-]{0,2}[0-9]){7,14}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:(?: [0-9]{4}){3}|(?:-[0-9]{4}){3}| [0-9]{6} [0-9]{5}|-[0-9]{6}-[0-9]{5}))(?![0-9])",
     "ipv4": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])",
+    "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+    r"|(?<![0-9./])(?:[0-9]{2}\.[0-9]{2}\.|[0-9]{2}/[0-9]{2}/)(?:19|20)[0-9]{2}(?![0-9/]|\.[0-9])",
 }
 ANY = "|".join(PATTERNS.values())
 ROUNDS = 8
-#: Days from 1900-01-01 to 2099-12-31, as a product of two factors near each other.
-_FIRST_DAY, _DAYS = "1900-01-01", (229, 319)
+#: All 73,049 days from 1900-01-01 to 2099-12-31, as a product of two factors.
+_FIRST_DAY, _DAYS = "1900-01-01", (17, 4297)
 
 
 def permute(values: Column, radices: Column, key: str, kind: str, back: bool = False) -> Column:
@@ -118,20 +120,57 @@ def _ipv4(hit: Column, key: str, back: bool) -> Column:
     return F.when(valid, F.array_join(permute(octets, F.transform(octets, lambda _: F.lit(256)), key, "ipv4", back), "."))
 
 
-def _date(hit: Column, key: str, back: bool) -> Column:
-    day = F.datediff(F.try_to_date(hit, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
+def _moved_day(day: Column, key: str, back: bool) -> Column:
+    """Permute days counted from the first one."""
     low = _DAYS[1]
-    pair = F.array(F.floor(day / low), day % low)
-    moved = permute(pair, F.array(*map(F.lit, _DAYS)), key, "date", back)
-    new = bound(moved, lambda m: F.date_add(F.lit(_FIRST_DAY).cast("date"), (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int")))
-    return F.when(day.isNotNull(), F.date_format(new, "yyyy-MM-dd"))
+    moved = permute(F.array(F.floor(day / low), day % low), F.array(*map(F.lit, _DAYS)), key, "date", back)
+    return bound(moved, lambda m: (F.get(m, F.lit(0)) * low + F.get(m, F.lit(1))).cast("int"))
+
+
+def _date(hit: Column, key: str, back: bool) -> Column:
+    """A date has one pseudonym in all layouts but one: month first, where that is the only reading.
+
+    Such a date must stay one, so it moves on until it does; others read day first.
+    """
+    start = F.lit(_FIRST_DAY).cast("date")
+    day = lambda layout: F.datediff(F.try_to_date(hit, layout), start)
+    told = lambda n, layout: F.date_format(F.date_add(start, n), layout)
+
+    def on(state: Column, _: Column) -> Column:
+        further = bound(_moved_day(state["day"], key, back), lambda n: F.struct(n.alias("day"), (F.dayofmonth(F.date_add(start, n)) > 12).alias("done")))
+        return F.when(state["done"], state).otherwise(further)
+
+    # Three in five days are after the 12th, so the walk is over long before its last step.
+    walked = F.aggregate(F.sequence(F.lit(1), F.lit(99)), F.struct(day("MM/dd/yyyy").alias("day"), F.lit(False).alias("done")), on, lambda s: s["day"])
+    plain = [F.when(day(layout).isNotNull(), told(_moved_day(day(layout), key, back), layout)) for layout in ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")]
+    return F.coalesce(*plain, F.when(day("MM/dd/yyyy").isNotNull(), told(walked, "MM/dd/yyyy")))
 
 
 def _phone(hit: Column, key: str, back: bool) -> Column:
-    """The country code stays; neither it nor the layout plays a part."""
+    """North American numbers. The country code stays; neither it nor the layout plays a part.
+
+    Area codes and exchanges start with 2 to 9, and no area code has a 9 in the middle. Digits
+    that keep these rules go on keeping them, and others go on breaking them, so valid numbers
+    turn into valid ones and none stays in clear text.
+    """
     code = F.when(hit.startswith("+1"), F.lit("+1")).otherwise(F.lit(""))
     number = F.substring(hit, F.length(code) + 1, F.length(hit))
-    return F.concat(code, _laid_out(permute_text(_digits(number), key, "phone", back), number))
+    starts = lambda i: (i == 0) | (i == 3)
+    least = lambda d, i: F.when(starts(i) & (d >= 2), 2).when((i == 1) & (d == 9), 9).otherwise(0)
+    many = lambda d, i: F.when(starts(i), F.when(d >= 2, 8).otherwise(2)).when(i == 1, F.when(d == 9, 1).otherwise(9)).otherwise(10)
+
+    def run(digits: Column) -> Column:
+        moved = permute(F.transform(digits, lambda d, i: d - least(d, i)), F.transform(digits, many), key, "phone", back)
+        return F.array_join(F.zip_with(moved, F.transform(digits, least), lambda m, low: m + low), "")
+
+    return F.concat(code, _laid_out(bound(F.split(_digits(number), "").cast("array<int>"), run), number))
+
+
+def _phone_abroad(hit: Column, key: str, back: bool) -> Column:
+    """The first three digits stay, and with them the country; the layout plays no part."""
+    return bound(
+        _digits(hit), lambda digits: _laid_out(F.concat(F.substring(digits, 1, 3), permute_text(F.substring(digits, 4, 15), key, "phone abroad", back)), hit)
+    )
 
 
 def _email(hit: Column, key: str, back: bool) -> Column:
@@ -140,7 +179,7 @@ def _email(hit: Column, key: str, back: bool) -> Column:
     return F.concat(permute_text(name, key, "email", back), F.substring(hit, F.length(name) + 1, F.length(hit)))
 
 
-_MAKERS = {"email": _email, "phone": _phone, "card": _card, "ipv4": _ipv4, "date": _date}
+_MAKERS = {"email": _email, "phone": _phone, "phone_abroad": _phone_abroad, "card": _card, "ipv4": _ipv4, "date": _date}
 
 
 def pseudonym(hit: Column, key: str, back: bool = False) -> Column:
@@ -161,7 +200,9 @@ def pseudonymise(docs: DataFrame, key: str, id_column: str = "doc_id", text_colu
 
     Returns ``doc_id``, ``text`` and ``kinds``, the kind of each replaced value in order.
     ``back`` turns pseudonyms made with the same key into the values they stand for. Numbers
-    that fail their check (Luhn digit, octet range, calendar) stay as they are. A null text
+    that fail their check (Luhn digit, octet range, calendar) stay as they are, and so do telephone
+    numbers without a country code in other layouts than North America's, and dates with a
+    month's name, one digit for a day or month, or two for the year. A null text
     stays null; repeated rows get equal results; null ids are returned as they are. Spark
     shows the key in query plans, so keep those as safe as the key.
     """

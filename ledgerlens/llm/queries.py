@@ -94,9 +94,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return cotraining.quality_scores(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "labels"))
 
 
-def pseudonymised_texts(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """Every document with its personal data replaced by pseudonyms under ``key``."""
-    return pseudonyms.pseudonymise(read_table(spark, folder, DOCUMENTS), key)
+def pseudonymised_texts(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under ``key``, by default that in PSEUDONYM_KEY."""
+    return pseudonyms.pseudonymise(read_table(spark, folder, DOCUMENTS), key or os.environ["PSEUDONYM_KEY"])
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
