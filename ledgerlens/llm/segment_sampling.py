@@ -20,6 +20,8 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -233,10 +235,10 @@ class Sampler:
     def __init__(self, pieces: Pieces, texts: Sequence[str], keys: np.ndarray):
         cut = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         ends = np.cumsum([len(row) for row in cut])
-        number: dict[str, int] = {}
-        codes = np.fromiter((number.setdefault(c, len(number)) for row in cut for c in row), np.int64, ends[-1] if len(ends) else 0)
-        sizes = np.fromiter((len(c) for c in number), np.int64, len(number))[codes]
-        self.lattices = Lattices(pieces, list(number))
+        chunks = pa.array([c for row in cut for c in row], pa.large_string()).dictionary_encode()
+        codes = chunks.indices.to_numpy()
+        sizes = pc.utf8_length(chunks.dictionary).to_numpy()[codes]
+        self.lattices = Lattices(pieces, chunks.dictionary.to_pylist())
         self.byte_ids, self.keys = pieces.byte_ids, keys
         self.starts = np.split(self.lattices.node[codes], ends[:-1])
         # Where each chunk lies in its text, to seed its draws.
@@ -330,9 +332,18 @@ class Sampler:
 
     def ids(self, branches: np.ndarray) -> np.ndarray:
         found = self.lattices.piece[branches]
-        if (found >= 0).all():
+        spelt = np.flatnonzero(found < 0)
+        if not len(spelt):
             return found
-        return np.array([i for f in found.tolist() for i in ([f] if f >= 0 else [self.byte_ids[b] for b in chr(-2 - f).encode()])])
+        # Characters without a piece of their own take one id for each byte.
+        chars, which = np.unique(found[spelt], return_inverse=True)
+        coded = [np.array([self.byte_ids[b] for b in chr(-2 - c).encode()]) for c in chars.tolist()]
+        sizes = np.ones(len(found), np.int64)
+        sizes[spelt] = np.array([len(c) for c in coded])[which]
+        out, starts = np.repeat(found, sizes), (np.cumsum(sizes) - sizes)[spelt]
+        for i, ids in enumerate(coded):
+            out[starts[which == i][:, None] + np.arange(len(ids))] = ids
+        return out
 
 
 def _inclusion(log: float, least: float) -> float:
@@ -364,8 +375,6 @@ def sample_segmentations(
     """
 
     def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         from ledgerlens.llm.batches import bounded
 
         pieces = _pieces(model_file)
@@ -398,8 +407,6 @@ def decode(segmented: DataFrame, model_file: str) -> DataFrame:
     place = segmented.columns.index("ids")
 
     def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         from ledgerlens.llm.batches import bounded
 
         pieces = _pieces(model_file)
