@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
-from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, quality, service_cost, spend
+from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, quality, recovery, service_cost, spend
 from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
 from ledgerlens.sources.publish import replace_folder
@@ -428,6 +428,18 @@ def service_cost_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return service_cost.service_cost_by_month(lines, inv)
 
 
+def service_days_billed_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Current lines with service days that an earlier invoice already billed for the same item."""
+    inv, lines = _current(_received(spark, folder))
+    return recovery.service_days_billed_twice(lines, inv)
+
+
+def credit_note_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The current invoice that each credit note cancels or reduces."""
+    inv, _ = _received(spark, folder)
+    return recovery.credit_note_matches(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS))
+
+
 # Looking back and ahead --------------------------------------------------------------
 
 def overdue_alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
