@@ -33,6 +33,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ledgerlens/{purpose}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder path whose files are deleted when the process ends."""
+    path = fresh_folder(spark, purpose)
+    if not _written:
+        atexit.register(delete_intermediate)
+    _written.append((spark, path))
+    return path
+
+
 def materialised(df: DataFrame, purpose: str = "materialised") -> DataFrame:
     """Write ``df`` once as parquet in a new folder under the shared root and read it back.
 
@@ -42,10 +51,7 @@ def materialised(df: DataFrame, purpose: str = "materialised") -> DataFrame:
     the raw scan. The files stay readable until the process ends, and go with it.
     """
     spark = df.sparkSession
-    path = fresh_folder(spark, purpose)
-    if not _written:
-        atexit.register(delete_intermediate)
-    _written.append((spark, path))
+    path = passing_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
