@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import map_texts
 from ledgerlens.llm.token_store import tokenised
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import passing_folder
 
 #: Weight of the shorter context, in ids seen.
 PRIOR = 2.0
@@ -187,7 +187,7 @@ def domain_scores(
     tokenizer = WordTokenizer(tokenizer_file)
     id_type, vocabulary = tokenizer.id_type, tokenizer.size
     chosen = target_ids.select(F.col(target_ids.columns[0]).alias("doc_id")).where("doc_id is not null").distinct().withColumn("chosen", F.lit(True))
-    folder = fresh_folder(spark, "scored-tokens")
+    folder = passing_folder(spark, "scored-tokens")
     # A target of any size is joined alike, so that needs measured on a small one hold for a large one.
     joined = tokenised(docs, tokenizer_file, id_column, text_column).join(chosen.hint("merge"), "doc_id", "left")
     _in_blocks(joined.withColumn("chosen", F.coalesce("chosen", F.lit(False)))).write.option("compression", "zstd").parquet(folder)

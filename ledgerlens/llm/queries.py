@@ -21,7 +21,7 @@ from ledgerlens.llm import (
     token_store,
     vector_search,
 )
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import passing_folder
 from ledgerlens.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -77,7 +77,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, written to a compact store and read back: places and checksums."""
-    store = fresh_folder(spark, "token-store")
+    store = passing_folder(spark, "token-store")
     token_store.write_tokens(read_table(spark, folder, DOCUMENTS), tokenizer_file(), store)
     ids = token_store.read_tokens(spark, store)
     return ids.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

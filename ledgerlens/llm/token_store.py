@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import huffman
 from ledgerlens.llm.batches import map_texts
-from ledgerlens.session import fresh_folder
+from ledgerlens.session import passing_folder
 
 BLOCK_IDS = 1 << 17
 
@@ -82,7 +82,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str, id_column: s
     spark = docs.sparkSession
     id_type = WordTokenizer(tokenizer_file).id_type
     # Ids need about ten bits of their sixteen, which this codec gets near.
-    raw = fresh_folder(spark, "tokens")
+    raw = passing_folder(spark, "tokens")
     tokenised(docs, tokenizer_file, id_column, text_column).write.option("compression", "zstd").parquet(raw)
     tokens = spark.read.parquet(raw)
     lengths = huffman.code_lengths(_id_counts(tokens, id_type))
