@@ -30,18 +30,13 @@ def known_days(typed_invoices: DataFrame) -> DataFrame:
 
 
 def calendar_by_day(known: DataFrame) -> DataFrame:
-    """``_day``, ``_until`` and the calendar's ``_lo`` and ``_hi`` as known from the one up to the other.
-
-    At most one row for each day of extraction.
-    """
+    """The calendar's ``_lo`` as the run of each ``_day`` knew it; only days up to the calendar's last one of then."""
     daily = known.where(F.col(SEEN).isNotNull()).groupBy(SEEN).agg(F.min(S.INVOICE_DATE).alias("_min"), F.max(S.INVOICE_DATE).alias("_max"))
+    # At most one row for each day of extraction.
     order = Window.orderBy(SEEN)
-    return daily.select(
-        F.col(SEEN).alias("_day"),
-        F.coalesce(F.date_sub(F.lead(SEEN).over(order), 1), F.lit("9999-12-31").cast("date")).alias("_until"),
-        dates.month_start(F.min("_min").over(order)).alias("_lo"),
-        dates.next_month(F.max("_max").over(order)).alias("_hi"),
-    )
+    last = F.least(F.date_sub(F.lead(SEEN).over(order), 1), dates.next_month(F.max("_max").over(order)))
+    spans = daily.select(SEEN, dates.month_start(F.min("_min").over(order)).alias("_lo"), last.alias("_last"))
+    return spans.where(F.col(SEEN) <= F.col("_last")).select("_lo", F.explode(F.sequence(SEEN, "_last")).alias("_day"))
 
 
 def usual_day_changes(known: DataFrame, cadence: C.Cadence) -> DataFrame:
@@ -93,15 +88,13 @@ def overdue_alert_backtest(known: DataFrame, vendor_days: DataFrame, bounds: Bou
     ``known`` is as ``known_days`` gives it; ``vendor_days`` and ``bounds`` are those of the whole ledger.
     Rows without a time of extraction were seen by no run and count in the final alerts alone.
     """
-    # One row for each day of extraction, so it is far smaller than Spark's own limit for this.
     calendar = calendar_by_day(known)
     parts = []
     for cadence in (C.MONTHLY, C.QUARTERLY):
-        inside = (F.col("s._day").between(F.col("c._day"), F.col("_until"))) & (F.col("s._day") <= F.col("_hi"))
         whole = F.add_months("_p", -cadence.months * cadence.streak) >= F.col("_lo")
-        sent = sent_alerts(known, cadence).alias("s").join(F.broadcast(calendar).alias("c"), inside & whole)
+        sent = sent_alerts(known, cadence).join(calendar, "_day").where(whole)
         final = C.overdue_intervals(vendor_days, bounds, cadence).select(S.VENDOR, F.explode(F.sequence("first_alert", "last_alert")).alias("glean_date"))
-        parts.append(sent.select(S.VENDOR, F.lit(cadence.name).alias("cadence"), F.col("s._day").alias("glean_date"), F.lit(1).alias("_side")))
+        parts.append(sent.select(S.VENDOR, F.lit(cadence.name).alias("cadence"), F.col("_day").alias("glean_date"), F.lit(1).alias("_side")))
         parts.append(final.select(S.VENDOR, F.lit(cadence.name).alias("cadence"), "glean_date", F.lit(2).alias("_side")))
     rows = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     outcome = F.get(F.array(F.lit("refuted"), F.lit("missed"), F.lit("confirmed")), (F.sum("_side") - 1).cast("int"))
