@@ -1,16 +1,18 @@
 """Quality classifier by co-training: two views of a document teach each other.
 
-One view is the text itself (shares of symbols, repeats, letters and the like), the other what
-is recorded about the page (language, source, length). Each view has a logistic classifier. In
-every round each classifier labels the unlabelled documents it is most sure of, and the other
-one learns from these too. In the end both are calibrated on labels they never learnt from,
-and their evidence is added up to score every document.
+One view is the text: its words, and its form (shares of symbols, repeats, letters and the like).
+The other is what is recorded about the page, such as its language and source. Each view has a
+naive Bayes classifier, which needs no more than the number of good and of bad documents that have
+each feature. In every round each view labels all unlabelled documents that it is sure of, and
+the other one counts these too. Views are calibrated on labels they never learn from, and in
+the end their evidence is added up to score every document.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,133 +22,189 @@ from ledgerlens.llm.batches import map_texts
 from ledgerlens.llm.quality_rules import Text
 from ledgerlens.session import materialised
 
-#: Most documents of each kind, labelled and unlabelled, that the classifiers are fitted on.
+#: Most labelled documents that the classifiers are fitted on.
 MAX_FIT = 20_000
 ROUNDS = 4
 #: How sure a view must be to label a document for the other one.
 SURE = 0.98
-#: Places for languages and sources in the page view, by hash.
-_NAMES = 64
+#: Features are told apart by hash, in a table of this many places for each kind.
+PLACES = 1 << 16
+#: Kinds of features in each view.
+VIEWS = (("words", "form"), ("page",))
+KINDS = [kind for view in VIEWS for kind in view]
 
 
-def text_view(data: bytes) -> list[float]:
-    """The text in numbers of about the same size; all zero without a word."""
-    text = Text(data)
-    n, size = text.n_words, max(len(text.solid), 1)
+def word_features(text: Text) -> list[int]:
+    """Places of the different words, in lower case."""
+    return sorted({zlib.crc32(w) % PLACES for w in set(text.data.lower().split())})
+
+
+def form_features(text: Text) -> list[int]:
+    """Twelve measures of the text, each in up to 16 steps; none without a word."""
+    n = text.n_words
     if not n:
-        return [0.0] * 12
-    letters = text.solid.decode("utf-8", "replace")
-    return [
-        np.log1p(n) / 5,
-        text.word_chars / n / 5,
-        min(text.n_symbols / n, 3.0),
-        text.n_dup_lines / max(len(text.lines), 1),
-        text.n_repeat_words / n,
-        len(set(text.words)) / n,
-        sum(map(str.isalpha, letters)) / len(letters),
-        sum(map(str.isupper, letters)) / len(letters),
-        sum(map(str.isdigit, letters)) / len(letters),
-        sum(w.isalnum() for w in text.words) / n,
-        min(n / max(len(text.lines), 1) / 50, 3.0),
-        len(zlib.compress(data, 1)) / size,
+        return []
+    letters, lines = text.solid.decode("utf-8", "replace"), max(len(text.lines), 1)
+    measures = [
+        np.log2(n),
+        text.word_chars / n,
+        text.n_symbols / n * 20,
+        text.n_dup_lines / lines * 15,
+        text.n_repeat_words / n * 15,
+        len(set(text.words)) / n * 15,
+        sum(map(str.isalpha, letters)) / len(letters) * 15,
+        sum(map(str.isupper, letters)) / len(letters) * 15,
+        sum(map(str.isdigit, letters)) / len(letters) * 15,
+        sum(w.isalnum() for w in text.words) / n * 15,
+        np.log2(n / lines),
+        len(zlib.compress(text.data, 1)) / len(text.data) * 15,
     ]
+    return [16 * i + int(min(max(m, 0), 15)) for i, m in enumerate(measures)]
+
 
+def page_features(values: Sequence[str | None]) -> list[int]:
+    """Places of the page's recorded values, a missing one included."""
+    return [zlib.crc32(f"{i}:{value}".encode()) % PLACES for i, value in enumerate(values)]
 
-def page_view(names: Sequence[str | None], length: int | None) -> list[float]:
-    """Hashed names of the page and its length."""
-    out = [0.0] * (_NAMES + 2)
-    for i, name in enumerate(names):
-        out[zlib.crc32(f"{i}:{name}".encode()) % _NAMES] += 1.0
-    out[-2] = np.log1p(max(length or 0, 0)) / 8
-    out[-1] = out[-2] ** 2
-    return out
 
+def features(docs: DataFrame, page_columns: int) -> DataFrame:
+    """``doc_id``, ``label``, ``held`` and the places of each kind of feature, for every row.
 
-def views(docs: DataFrame, id_column: str, text_column: str, name_columns: Sequence[str], length_column: str) -> DataFrame:
-    """``doc_id``, ``text_view`` and ``page_view`` of every row."""
-    n = len(name_columns)
+    ``docs`` has ``doc_id``, ``text``, ``label``, ``held`` and then the page's columns.
+    """
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            texts = [text_view(t.as_py() or b"") for t in batch.column(1).cast(pa.large_binary())]
-            names = [c.to_pylist() for c in batch.columns[3 : 3 + n]]
-            pages = [page_view([c[i] for c in names], length) for i, length in enumerate(batch.column(2).to_pylist())]
-            kind = pa.list_(pa.float32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, kind), pa.array(pages, kind)], ["doc_id", "text_view", "page_view"])
+            texts = [Text(t.as_py() or b"") for t in batch.column(1).cast(pa.large_binary())]
+            pages = zip(*(c.to_pylist() for c in batch.columns[4:])) if page_columns else [()] * len(texts)
+            found = [map(word_features, texts), map(form_features, texts), map(page_features, pages)]
+            packed = [pa.array([np.array(places, "<u2").tobytes() for places in kind], pa.binary()) for kind in found]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), batch.column(3), *packed], ["doc_id", "label", "held", *KINDS])
 
-    picked = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.col(text_column).cast("string").alias("text"),
-        F.col(length_column).cast("long").alias("length"),
-        *[F.col(c).cast("string").alias(f"name{i}") for i, c in enumerate(name_columns)],
-    )
-    return map_texts(picked, run, f"doc_id {picked.schema['doc_id'].dataType.simpleString()}, text_view array<float>, page_view array<float>")
+    return map_texts(docs, run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int, held boolean, " + ", ".join(f"{k} binary" for k in KINDS))
 
 
-def fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
+def _places(column) -> tuple[np.ndarray, np.ndarray]:
+    """All places in a column of features, and the row that each belongs to."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), "<u2"), np.repeat(np.arange(len(rows)), [len(r) // 2 for r in rows])
+
+
+def evidence(columns: Sequence, tables: Sequence[np.ndarray]) -> np.ndarray:
+    """One row for each document: the mean log ratio of its features, for each kind."""
+    out = []
+    for column, table in zip(columns, tables):
+        places, rows = _places(column)
+        n = np.bincount(rows, minlength=len(column))
+        out.append(np.bincount(rows, table[places], len(column)) / np.maximum(n, 1))
+    return np.column_stack(out)
+
+
+def fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     """Weights of a logistic classifier, the last for the constant, by Newton steps."""
     x = np.column_stack([x, np.ones(len(x))])
     w = np.zeros(x.shape[1])
-    for _ in range(25):
+    for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         gradient = x.T @ (p - y) + ridge * w
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), gradient)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-9:
             break
     return w
 
 
-def logits(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    return x @ w[:-1] + w[-1]
+@dataclass
+class Counts:
+    """Documents of each label (bad, good), and how many of them have each feature of each kind."""
 
+    docs: np.ndarray
+    having: np.ndarray
 
-def _surest(said: np.ndarray, known: dict[int, float], good_share: float, sure: float) -> dict[int, float]:
-    """New labels for the pool by one view's log odds ``said``, without those ``known``."""
-    new = np.array([i not in known for i in range(len(said))], bool)
-    least, out = np.log(sure / (1 - sure)), {}
-    sides = [(1.0, said, good_share), (0.0, -said, 1 - good_share)]
-    candidates = [np.flatnonzero(new & (odds > least)) for _, odds, _ in sides]
-    most = min([len(said) / 10, *(len(c) / share for c, (_, _, share) in zip(candidates, sides) if share)])
-    for found, (label, odds, share) in zip(candidates, sides):
-        chosen = found[np.argsort(-odds[found], kind="stable")][: int(most * share)]
-        out.update(dict.fromkeys(chosen.tolist(), label))
-    return out
+    @staticmethod
+    def none() -> Counts:
+        return Counts(np.zeros((len(KINDS), 2)), np.zeros((len(KINDS), 2, PLACES)))
 
+    def log_ratios(self, taught: Counts) -> list[np.ndarray]:
+        """How much each feature speaks for good, for each kind, with the documents ``taught`` by the other view."""
+        share = (self.having + taught.having + 1) / (self.docs + taught.docs + 2)[..., None]
+        return list(np.log(share[:, 1]) - np.log(share[:, 0]))
 
-def co_train(labelled: Sequence[np.ndarray], y: np.ndarray, pool: Sequence[np.ndarray], rounds: int = ROUNDS, sure: float = SURE) -> dict:
-    """Two classifiers that taught each other, calibrated: ``weights``, ``scales`` and ``prior``.
 
-    ``labelled`` and ``pool`` have one array for each view, with the same documents in the same
-    order. Every fifth labelled document is kept for calibration. In each round a view passes
-    on only labels it is ``sure`` of, the surest first: at most a tenth of the pool each time, good
-    and bad ones in the proportion of the labelled documents, so that neither takes over.
-    """
-    held = np.arange(len(y)) % 5 == 4
-    odds = np.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-    taught: list[dict[int, float]] = [{}, {}]
-    weights = [fit(v[~held], y[~held]) for v in labelled]
-    for _ in range(rounds):
-        for teacher, learner in ((0, 1), (1, 0)):
-            taught[learner].update(_surest(logits(pool[teacher], weights[teacher]), taught[learner], y.mean(), sure))
-        for view in (0, 1):
-            more = list(taught[view])
-            x = np.concatenate([labelled[view][~held], pool[view][more]])
-            weights[view] = fit(x, np.concatenate([y[~held], list(taught[view].values())]))
-    scales = [fit(logits(v[held], w)[:, None], y[held], 0.1) for v, w in zip(labelled, weights)]
-    return {"weights": weights, "scales": scales, "prior": odds}
-
-
-def probabilities(model: dict, seen: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Calibrated probability by each view, and by both together.
-
-    The views are taken as independent given the label, so their log odds add up once what
-    both start from, the share of good documents, is taken off.
+@dataclass
+class Model:
+    tables: list[np.ndarray]
+    #: Calibration of each view's evidence.
+    weights: list[np.ndarray]
+    prior: float
+
+    def log_odds(self, columns: Sequence) -> list[np.ndarray]:
+        """Log odds that each document is good, by each view."""
+        seen, out, start = evidence(columns, self.tables), [], 0
+        for view, w in zip(VIEWS, self.weights):
+            out.append(seen[:, start : start + len(view)] @ w[:-1] + w[-1])
+            start += len(view)
+        return out
+
+
+def _count(rows: DataFrame, model: Model | None = None, sure: float = SURE) -> Counts:
+    """Counts over ``rows`` by their own labels, or by those that each view of ``model`` gives the other."""
+    least = np.log(sure / (1 - sure))
+
+    def run(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        total = Counts.none()
+        for batch in batches:
+            columns = batch.columns[1:]
+            if model is None:
+                labels = [batch.column(0).to_numpy(zero_copy_only=False)] * 2
+            else:
+                # 2 stands for no label. Each view learns from the other's.
+                labels = [np.where(odds > least, 1, np.where(odds < -least, 0, 2)) for odds in model.log_odds(columns)][::-1]
+            of_kind = [said for view, said in zip(VIEWS, labels) for _ in view]
+            for k, (column, said) in enumerate(zip(columns, of_kind)):
+                places, rows_of = _places(column)
+                for label in (0, 1):
+                    total.docs[k, label] += (said == label).sum()
+                    total.having[k, label] += np.bincount(places[said[rows_of] == label], minlength=PLACES)
+        flat = np.concatenate([total.having.ravel(), total.docs.ravel()]).astype(np.int64)
+        slots = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(flat[slots])], ["slot", "n"])
+
+    summed = rows.select("label", *KINDS).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    # At most one row for each place, kind and label.
+    got, out = summed.toPandas(), Counts.none()
+    flat = np.zeros(out.having.size + out.docs.size)
+    flat[got["slot"].to_numpy(int)] = got["n"].to_numpy(float)
+    return Counts(flat[out.having.size :].reshape(out.docs.shape), flat[: out.having.size].reshape(out.having.shape))
+
+
+def co_train(seen: DataFrame, rounds: int = ROUNDS, sure: float = SURE) -> Model | None:
+    """Classifiers of both views that taught each other over all of ``seen``, as ``features`` gives it.
+
+    None without a labelled document. Each round reads the features once and gathers only counts.
     """
-    odds = [logits(logits(v, w)[:, None], s) for v, w, s in zip(seen, model["weights"], model["scales"])]
-    return tuple(1 / (1 + np.exp(-np.clip(o, -30, 30))) for o in (*odds, odds[0] + odds[1] - model["prior"]))
+    labelled, pool = seen.where("label is not null"), seen.where("label is null")
+    held = labelled.where("held").select("label", *KINDS).toArrow().combine_chunks()
+    known, taught = _count(labelled.where("not held")), Counts.none()
+    y = held.column(0).to_numpy().astype(float)
+    good, bad = known.docs[0, 1] + y.sum(), known.docs[0, 0] + (1 - y).sum()
+    if not good + bad:
+        return None
+    columns = [c.combine_chunks() for c in held.columns[1:]]
+    for i in range(rounds + 1):
+        tables = known.log_ratios(taught)
+        x, weights, start = evidence(columns, tables), [], 0
+        for view in VIEWS:
+            weights.append(fit(x[:, start : start + len(view)], y))
+            start += len(view)
+        model = Model(tables, weights, float(np.log((good + 1) / (bad + 1))))
+        if i < rounds:
+            taught = _count(pool, model, sure)
+    return model
 
 
 def quality_scores(
@@ -155,46 +213,45 @@ def quality_scores(
     label_column: str = "quality",
     id_column: str = "doc_id",
     text_column: str = "text",
-    name_columns: Sequence[str] = ("lang", "source"),
-    length_column: str = "n_chars",
+    page_columns: Sequence[str] = ("lang", "source"),
     max_fit: int = MAX_FIT,
+    rounds: int = ROUNDS,
+    sure: float = SURE,
 ) -> DataFrame:
     """Probability that each row of ``docs`` is good, learnt from ``labels`` (``id_column``, 0 or 1).
 
     Returns ``doc_id``, ``text_score``, ``page_score``, ``score`` (both views) and ``good``
-    (``score`` of a half or more). The classifiers are fitted on at most ``max_fit`` labelled
-    and as many unlabelled documents, those with the smallest hashes of their ids; every row
-    is scored.
+    (``score`` of a half or more). At most ``max_fit`` labels are used, those with the smallest hashes
+    of their ids, a fifth of them for calibration. All other documents can be labelled by the views,
+    and every row is scored.
 
     Null texts and null page columns are values like any other. Rows that repeat an id are
-    scored each. Labels that are null, or whose document is missing, teach nothing; without
-    any label all scores are a half.
+    scored each. Of several labels for one id the smallest counts. Labels that are null, or whose
+    document is missing, teach nothing; without any label all scores are a half.
     """
-    seen = materialised(views(docs, id_column, text_column, name_columns, length_column), "document-views")
-    known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("double").alias("label"))
+    known = labels.select(F.col(id_column).alias("doc_id"), F.col(label_column).cast("int").alias("label")).where("doc_id is not null and label in (0, 1)")
     order = F.xxhash64("doc_id")
-    # Ids first, so that at most max_fit rows of each kind are ever gathered.
-    told = known.where("doc_id is not null and label is not null").join(seen.select("doc_id"), "doc_id", "left_semi").orderBy(order, "label").limit(max_fit)
-    untold = seen.select("doc_id").where("doc_id is not null").join(known, "doc_id", "left_anti").orderBy(order).limit(max_fit)
-    sample = told.unionByName(untold.withColumn("label", F.lit(None).cast("double"))).dropDuplicates(["doc_id"])
-    rows = seen.join(F.broadcast(sample), "doc_id").dropDuplicates(["doc_id"]).orderBy(order).limit(2 * max_fit).collect()
-    array = lambda view, labelled: np.array([r[view] for r in rows if (r["label"] is not None) == labelled], float)
-    y = np.array([r["label"] for r in rows if r["label"] is not None])
-    model = None
-    if len(y):
-        width = {view: len(rows[0][view]) for view in ("text_view", "page_view")}
-        model = co_train([array(v, True) for v in width], y, [array(v, False).reshape(-1, n) for v, n in width.items()])
+    sample = known.groupBy("doc_id").agg(F.min("label").alias("label")).orderBy(order, "doc_id").limit(max_fit)
+    picked = docs.select(
+        F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), *[F.col(c).cast("string").alias(f"page{i}") for i, c in enumerate(page_columns)]
+    )
+    # The sample has at most max_fit rows of two numbers.
+    told = picked.join(F.broadcast(sample), "doc_id", "left").select(
+        "doc_id", "text", "label", (F.pmod(order, F.lit(5)) == 4).alias("held"), *[f"page{i}" for i in range(len(page_columns))]
+    )
+    seen = materialised(features(told, len(page_columns)), "document-features")
+    model = co_train(seen, rounds, sure)
 
     def run(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
         for batch in batches:
-            n = batch.num_rows
-            scores = (np.full(n, 0.5),) * 3
-            if model and n:
-                scores = probabilities(model, [c.flatten().to_numpy().reshape(n, -1).astype(float) for c in batch.columns[1:]])
-            arrays = [batch.column(0), *map(pa.array, scores), pa.array(scores[2] >= 0.5)]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_score", "page_score", "score", "good"])
+            scores = (np.full(batch.num_rows, 0.5),) * 3
+            if model and batch.num_rows:
+                text, page = model.log_odds(batch.columns[1:])
+                # Taken as independent given the label, the views' odds multiply, once the share of good documents that both start from is taken off.
+                scores = [1 / (1 + np.exp(-np.clip(odds, -30, 30))) for odds in (text, page, text + page - model.prior)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, scores), pa.array(scores[2] >= 0.5)], ["doc_id", "text_score", "page_score", "score", "good"])
 
     kind = seen.schema["doc_id"].dataType.simpleString()
-    return map_texts(seen, run, f"doc_id {kind}, text_score double, page_score double, score double, good boolean")
+    return seen.select("doc_id", *KINDS).mapInArrow(run, f"doc_id {kind}, text_score double, page_score double, score double, good boolean")
