@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
-from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, quality, recovery, service_cost, spend
+from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, payments, prices, quality, recovery, service_cost, spend
 from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
 from ledgerlens.sources.publish import replace_folder
@@ -440,6 +440,36 @@ def credit_note_matches(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.credit_note_matches(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS))
 
 
+def payment_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """What falls due per vendor and day, missing due dates filled in from the vendor's usual term."""
+    inv, _ = _received(spark, folder)
+    return payments.payment_calendar(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS))
+
+
+def restated_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed months whose spend late or corrected invoices changed, with the spend before and after."""
+    return payments.restated_monthly_spend(_received(spark, folder)[0])
+
+
+def line_item_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """When a vendor lastingly raised or cut the price of an item."""
+    inv, lines = _current(_received(spark, folder))
+    return prices.line_item_price_changes(lines, inv)
+
+
+def unusual_invoice_amounts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Current invoices far above their vendor's median in the year before.
+
+    The summary table that the medians come from, one small sketch for each vendor and month, is
+    written to ``output``.
+    """
+    out = output or output_folder(spark, folder, "monthly-amounts")
+    inv, _ = _received(spark, folder)
+    judged = session.materialised(current.latest_rows(inv, S.INVOICE_ID, S.INVOICE_CELLS), "current-invoices")
+    replace_folder(spark, out, prices.monthly_amounts(judged).write.parquet)
+    return prices.unusual_invoice_amounts(judged, spark.read.parquet(out))
+
+
 # Looking back and ahead --------------------------------------------------------------
 
 def overdue_alert_backtest(spark: SparkSession, folder: str) -> DataFrame:
