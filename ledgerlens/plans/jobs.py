@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerlens import schema as S
 from ledgerlens import session
-from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, payments, prices, quality, recovery, service_cost, spend
+from ledgerlens.operators import accrual, backtest, cadence, calendar, current, daily, forecast, gaps, item_names, payments, prices, quality, recovery, service_cost, spend
 from ledgerlens.plans import feed, profiles
 from ledgerlens.sources import cells, csv_sink, csv_text, tables
 from ledgerlens.sources.publish import replace_folder
@@ -545,6 +545,11 @@ def repeated_invoices(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_invoices(tables.raw_invoices(spark, folder).select(*S.RAW_INVOICE_SCHEMA.fieldNames()))
 
 
+def line_item_name_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Line item descriptions that are likely one item written differently, under one name."""
+    return item_names.line_item_name_groups(tables.raw_line_items(spark, folder))
+
+
 def canonical_line_item_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw line ids mapped to more than one canonical id."""
     return quality.canonical_line_item_conflicts(tables.raw_line_items(spark, folder))
