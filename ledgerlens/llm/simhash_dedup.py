@@ -80,7 +80,9 @@ def links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     # One long holds the half's number, the place of the bit left out, and the other 31 bits.
     key = F.shiftleft(F.col("half") * 32 + F.col("out").cast("long"), 32).bitwiseOR(F.col("value").bitwiseAND(F.bitwise_not(mask)))
     index = entries.select(key.alias("key"), "bits", "node")
-    left, right = index.alias("l"), index.alias("r")
+    # Spark takes the index to be as small as the points it comes from, and would send it whole to
+    # every executor by way of the driver; it has 64 entries for each point.
+    left, right = index.alias("l"), index.hint("merge").alias("r")
     apart = F.col("l.bits").bitwiseXOR(F.col("r.bits"))
     found = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.bits") < F.col("r.bits")) & (F.bit_count(apart) <= max_distance))
     return found.select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()

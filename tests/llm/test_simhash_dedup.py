@@ -103,3 +103,10 @@ def test_drop_with_repeated_and_missing_ids(spark):
     kept = drop_near_duplicates(documents(spark, rows))
     assert sorted((r.text.lower() for r in kept.collect())) == ["a b c", "d e f g h", "i j k l", "m n o p"]
     assert {r.doc_id for r in kept.collect()} == {3, 5, None}
+
+
+def test_index_is_never_sent_whole_through_the_driver(spark, tmp_path):
+    path = str(tmp_path / "points")
+    spark.range(100).selectExpr("id AS bits", "id AS node").write.parquet(path)
+    plan = links(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
