@@ -14,13 +14,17 @@ _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                 "dateFormat": "yyyy-MM-dd", "lineSep": "\n", "multiLine": "true",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Records may hold line breaks, so one task reads a file whole.
+MAX_FILE_ROWS = 500_000
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with ``rows`` as headed CSV part files; without rows, one file has the header.
 
-    A run that fails leaves what was there before.
+    A run that fails leaves what was there before. No file has more than ``MAX_FILE_ROWS`` records.
     """
-    replace_folder(rows.sparkSession, path, lambda staged: rows.write.options(**_CSV_OPTIONS).csv(staged))
+    writer = rows.write.options(**_CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_ROWS)
+    replace_folder(rows.sparkSession, path, writer.csv)
 
 
 def write_feed_csv(feed: DataFrame, path: str) -> None:

@@ -151,3 +151,10 @@ def test_intermediate_tables_go_when_they_are_deleted(spark):
     fs, hadoop_path = session.file_system(spark, path)
     assert not fs.exists(hadoop_path) and not session._written
     session._written.extend(kept)
+
+
+def test_no_csv_file_holds_more_than_its_share_of_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_sink, "MAX_FILE_ROWS", 3, raising=False)
+    csv_sink.write_csv(spark.range(0, 10, 1, 1).selectExpr("string(id) AS id"), str(tmp_path / "out"))
+    files = [f.read_text().splitlines() for f in (tmp_path / "out").glob("*.csv")]
+    assert sorted(len(f) for f in files) == [2, 4, 4, 4] and all(f[0] == "id" for f in files)
