@@ -90,3 +90,10 @@ def test_the_job_sets_aside_what_the_ledger_leaves_out(spark, data_dir):
     current_lines = ledger.agg(F.sum("lines")).first()[0] + orphans.count()
     received = jobs._received(spark, folder)[1]
     assert current_lines == received.where("line_item_id is not null").select("line_item_id").distinct().count()
+
+
+def test_rows_that_are_read_once_are_not_written_first(spark, data_dir, monkeypatch):
+    written, plain = [], session.materialised
+    monkeypatch.setattr(session, "materialised", lambda df, purpose="materialised": written.append(purpose) or plain(df, purpose))
+    jobs.spend_increase_drivers(spark, f"{data_dir}/sf0.001")
+    assert not {"current-invoices", "current-lines"} & set(written)
