@@ -86,17 +86,19 @@ def alert_feed(ledger: Ledger) -> DataFrame:
     return number_alerts(session.materialised(detector_alerts(ledger), "alerts"))
 
 
-def alert_feed_uuid(ledger: Ledger) -> DataFrame:
-    """The feed with content-derived ids: MD5 of detector|vendor|date|invoice|text|k.
+def content_ids(alerts: DataFrame) -> DataFrame:
+    """Add content-derived ids: MD5 of detector|vendor|date|invoice|text|k.
 
     ``k`` ranks otherwise identical rows of one detector from 0, so every id is
     distinct and an alert keeps its id while its content and rank stay the same.
     """
-    alerts = detector_alerts(ledger)
     same = ["detector"] + S.ALERT_COLUMNS
-    # Identical rows are counted (combining map-side) and expanded again with their rank.
-    copies = alerts.groupBy(*same).agg(F.count(F.lit(1)).alias("_n"))
+    # Only the accrual alert can repeat: it judges invoice rows, the others a vendor's day or month.
+    # So the many overdue alerts pass through and are not held for counting.
+    repeats = F.col("detector") == S.DETECTOR_ACCRUAL
+    copies = alerts.where(repeats).groupBy(*same).agg(F.count(F.lit(1)).alias("_n"))
     ranked = copies.select(*same, F.explode(F.sequence(F.lit(0), F.col("_n").cast("int") - 1)).alias("_k"))
+    ranked = ranked.unionByName(alerts.where(~repeats).select(*same, F.lit(0).alias("_k")))
     key = F.concat_ws(
         "|",
         F.col("detector").cast(T.StringType()),
@@ -109,6 +111,11 @@ def alert_feed_uuid(ledger: Ledger) -> DataFrame:
     return ranked.select(*S.ALERT_COLUMNS, ids.uuid_shaped_md5(key).alias("glean_id"))
 
 
+def alert_feed_uuid(ledger: Ledger) -> DataFrame:
+    """The feed with ids that follow from each alert's content."""
+    return content_ids(detector_alerts(ledger))
+
+
 def alert_counts_by_vendor(ledger: Ledger) -> DataFrame:
     return (
         without_detector(detector_alerts(ledger))

@@ -304,7 +304,9 @@ def alert_feed_from_uploads(spark: SparkSession, folder: str, output: str | None
 def alert_feed_uuid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The alert feed with content-derived UUID-shaped ids that survive reruns, written as a headed CSV folder."""
     alerts = session.materialised(feed.alert_feed_uuid(ledger(spark, folder)), "alert-feed-uuid")
-    return _published(spark, folder, "alert-feed-uuid", alerts, output)
+    # Ids in no order of their own need no sorting.
+    csv_sink.write_csv(alerts.select(*S.FEED_COLUMNS), output or output_folder(spark, folder, "alert-feed-uuid"))
+    return alerts
 
 
 def alert_counts_by_vendor(spark: SparkSession, folder: str) -> DataFrame:

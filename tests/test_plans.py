@@ -7,9 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens import schema as S
 from ledgerlens import session
 from ledgerlens.operators import daily, ids
-from ledgerlens.plans import jobs
+from ledgerlens.plans import feed, jobs
 from ledgerlens.sources import tables
 
 PLANNED = ["alert_feed", "accrual_alert", "no_invoice_received_quarterly", "invoice_gaps", "vendor_timeline",
@@ -102,3 +103,12 @@ def test_vendor_windows_never_read_raw_invoice_rows(spark, data_dir, monkeypatch
         keys = [spec.apply(i).toString().split("#")[0] for i in range(spec.size())]
         if keys == ["canonical_vendor_id"]:
             assert not _reads_raw_rows(w), f"{name}: a vendor window reads raw invoice rows"
+
+
+def test_overdue_alerts_get_content_ids_without_being_counted(spark, monkeypatch):
+    columns = ["date '2024-01-01' AS glean_date", "string(id) AS glean_text", "1 AS glean_type", "1 AS glean_location", "string(null) AS invoice_id", "'v' AS canonical_vendor_id"]
+    alerts = spark.range(3).selectExpr(*columns, f"{S.DETECTOR_NO_INVOICE_MONTHLY} AS detector")
+    monkeypatch.setattr(feed, "detector_alerts", lambda ledger: alerts)
+    ids_given = feed.alert_feed_uuid(None)
+    assert "Aggregate" not in ids_given._jdf.queryExecution().optimizedPlan().toString()
+    assert ids_given.select("glean_id").distinct().count() == 3
