@@ -140,7 +140,11 @@ def no_invoice_received(
     days: DataFrame, bounds: Bounds, cadence: Cadence, detector: int | None = None
 ) -> DataFrame:
     """One alert per overdue day of every armed period."""
-    intervals = overdue_intervals(days, bounds, cadence)
+    return overdue_alerts(overdue_intervals(days, bounds, cadence), cadence, detector)
+
+
+def overdue_alerts(intervals: DataFrame, cadence: Cadence, detector: int | None = None) -> DataFrame:
+    """One alert per day of each of ``intervals``, as ``overdue_intervals`` gives them."""
     each_day = intervals.select(
         S.VENDOR, "usual_day", F.explode(F.sequence("first_alert", "last_alert")).alias("_day")
     )

@@ -60,18 +60,39 @@ class Ledger:
         return calendar.vendor_quarter_grid(self.vendors, self.scanned_bounds)
 
 
-def detector_alerts(ledger: Ledger) -> DataFrame:
-    """The bag union of all five detectors, tagged with the detector number."""
-    parts = [
+CADENCES = {S.DETECTOR_NO_INVOICE_MONTHLY: cadence.MONTHLY, S.DETECTOR_NO_INVOICE_QUARTERLY: cadence.QUARTERLY}
+
+
+def _invoice_alerts(ledger: Ledger) -> list[DataFrame]:
+    """The alerts that an invoice or a billed month gives rise to."""
+    return [
         gaps.vendor_not_seen_in_a_while(ledger.days, detector=S.DETECTOR_VENDOR_NOT_SEEN),
         accrual.accrual_alert(ledger.invoices, ledger.lines, detector=S.DETECTOR_ACCRUAL),
         spend.large_month_increase_mtd(ledger.months, ledger.bounds, detector=S.DETECTOR_LARGE_MONTH_INCREASE),
-        cadence.no_invoice_received(ledger.days, ledger.bounds, cadence.MONTHLY, detector=S.DETECTOR_NO_INVOICE_MONTHLY),
-        cadence.no_invoice_received(
-            ledger.days, ledger.bounds, cadence.QUARTERLY, detector=S.DETECTOR_NO_INVOICE_QUARTERLY
-        ),
     ]
-    return reduce(DataFrame.unionByName, parts)
+
+
+def detector_alerts(ledger: Ledger) -> DataFrame:
+    """The bag union of all five detectors, tagged with the detector number."""
+    overdue = [cadence.no_invoice_received(ledger.days, ledger.bounds, each, detector=number) for number, each in CADENCES.items()]
+    return reduce(DataFrame.unionByName, _invoice_alerts(ledger) + overdue)
+
+
+def differing_alerts(old: Ledger, new: Ledger) -> tuple[DataFrame, DataFrame]:
+    """The alerts of two ledgers as ``detector_alerts`` gives them, without overdue alerts that both have.
+
+    Overdue alerts are most of a feed, one for each day of an interval. Intervals found in both
+    ledgers are left out before they are spread over their days.
+    """
+    sides = _invoice_alerts(old), _invoice_alerts(new)
+    for number, each in CADENCES.items():
+        before, after = (cadence.overdue_intervals(ledger.days, ledger.bounds, each) for ledger in (old, new))
+        signed = after.withColumn("_side", F.lit(1)).unionByName(before.withColumn("_side", F.lit(-1)))
+        net = signed.groupBy(*after.columns).agg(F.sum("_side").alias("_side")).where(F.col("_side") != 0)
+        changed = session.materialised(net, "changed-intervals")
+        for parts, side in zip(sides, (-1, 1)):
+            parts.append(cadence.overdue_alerts(changed.where(F.col("_side") == side), each, detector=number))
+    return reduce(DataFrame.unionByName, sides[0]), reduce(DataFrame.unionByName, sides[1])
 
 
 def number_alerts(alerts: DataFrame) -> DataFrame:

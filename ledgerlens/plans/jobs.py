@@ -338,7 +338,7 @@ def alert_changes_between_cutoffs(
         cut = F.lit(t).cast(T.TimestampNTZType())
         return feed.Ledger(inv.where(F.col("extracted_at") <= cut), lines.where(F.col("extracted_at") <= cut))
 
-    return feed.alert_changes(feed.detector_alerts(as_of(old_cutoff)), feed.detector_alerts(as_of(new_cutoff)))
+    return feed.alert_changes(*feed.differing_alerts(as_of(old_cutoff), as_of(new_cutoff)))
 
 
 def alert_csv_sink(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -358,8 +358,8 @@ def alert_feed_delta_csv(
     """Write only the alerts that rows extracted from ``since`` on add or withdraw, as a headed CSV folder."""
     inv, lines = tables.typed_invoices(spark, folder), tables.typed_line_items(spark, folder)
     known = F.col("extracted_at") < F.lit(since).cast(T.TimestampNTZType())
-    old = feed.alert_feed_uuid(feed.Ledger(inv.where(known), lines.where(known)))
-    new = feed.alert_feed_uuid(feed.Ledger(inv, lines))
+    alerts = feed.differing_alerts(feed.Ledger(inv.where(known), lines.where(known)), feed.Ledger(inv, lines))
+    old, new = map(feed.content_ids, alerts)
     # An id follows from its alert's content, so equal ids are equal rows.
     both = new.withColumn("_side", F.lit(1)).unionByName(old.withColumn("_side", F.lit(-1)))
     net = both.groupBy(*S.FEED_COLUMNS).agg(F.sum("_side").alias("_net")).where(F.col("_net") != 0)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from ledgerlens.operators import gaps
-from ledgerlens.plans import feed
+import datetime as dt
+
+from ledgerlens.operators import cadence, gaps
+from ledgerlens.plans import feed, jobs
 from ledgerlens.plans.jobs import ledger
 from ledgerlens.sources import tables
 from tests.conftest import ledger_of
@@ -54,3 +56,15 @@ def test_ids_that_all_start_alike(spark):
     assert [r["invoice_id"] for r in feed.alert_feed(ledger).orderBy("glean_id").collect()] == ids
     timeline = gaps.vendor_timeline(ledger.invoices).orderBy("position").collect()
     assert [(r["position"], r["invoice_id"]) for r in timeline] == list(enumerate(ids, 1))
+
+
+def test_overdue_alerts_of_both_ledgers_are_not_spread_over_their_days(spark, data_dir, monkeypatch):
+    spread, plain = [], cadence.alert_projection
+
+    def counted(df, **columns):
+        spread.append(df.count())
+        return plain(df, **columns)
+
+    monkeypatch.setattr(cadence, "alert_projection", counted)
+    jobs.alert_feed_delta_csv(spark, f"{data_dir}/sf0.001", since=dt.datetime(2999, 1, 1))
+    assert sum(spread) == 0
