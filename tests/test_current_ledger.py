@@ -92,8 +92,10 @@ def test_the_job_sets_aside_what_the_ledger_leaves_out(spark, data_dir):
     assert current_lines == received.where("line_item_id is not null").select("line_item_id").distinct().count()
 
 
-def test_rows_that_are_read_once_are_not_written_first(spark, data_dir, monkeypatch):
+def test_rows_that_are_read_once_are_not_written_first(spark, tmp_path, monkeypatch):
+    raw_invoices(spark, [{"invoice_id": "i", "canonical_vendor_id": "v", "invoice_date": "2024-01-05", "total_amount": "5"}]).write.parquet(str(tmp_path / "invoice.parquet"))
+    raw_lines(spark, [{"line_item_id": "l", "invoice_id": "i", "amount": "5"}]).write.parquet(str(tmp_path / "line_item.parquet"))
     written, plain = [], session.materialised
     monkeypatch.setattr(session, "materialised", lambda df, purpose="materialised": written.append(purpose) or plain(df, purpose))
-    jobs.spend_increase_drivers(spark, f"{data_dir}/sf0.001")
+    jobs.spend_increase_drivers(spark, str(tmp_path))
     assert not {"current-invoices", "current-lines"} & set(written)

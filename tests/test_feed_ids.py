@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from ledgerlens import schema as S
 from ledgerlens.operators import cadence, gaps
 from ledgerlens.plans import feed, jobs
 from ledgerlens.plans.jobs import ledger
 from ledgerlens.sources import tables
-from tests.conftest import ledger_of
+from tests.conftest import ledger_of, raw_invoices, raw_lines
 
 
 def test_duplicate_rows_get_distinct_ids(spark):
@@ -58,7 +59,10 @@ def test_ids_that_all_start_alike(spark):
     assert [(r["position"], r["invoice_id"]) for r in timeline] == list(enumerate(ids, 1))
 
 
-def test_overdue_alerts_of_both_ledgers_are_not_spread_over_their_days(spark, data_dir, monkeypatch):
+def test_overdue_alerts_of_both_ledgers_are_not_spread_over_their_days(spark, tmp_path, monkeypatch):
+    billed = [{"invoice_id": f"i{m}", S.VENDOR: "v", "invoice_date": f"2023-{m:02d}-05", "total_amount": "5"} for m in (1, 2, 3, 4, 8)]
+    raw_invoices(spark, billed).write.parquet(str(tmp_path / "invoice.parquet"))
+    raw_lines(spark, []).write.parquet(str(tmp_path / "line_item.parquet"))
     spread, plain = [], cadence.alert_projection
 
     def counted(df, **columns):
@@ -66,5 +70,8 @@ def test_overdue_alerts_of_both_ledgers_are_not_spread_over_their_days(spark, da
         return plain(df, **columns)
 
     monkeypatch.setattr(cadence, "alert_projection", counted)
-    jobs.alert_feed_delta_csv(spark, f"{data_dir}/sf0.001", since=dt.datetime(2999, 1, 1))
-    assert sum(spread) == 0
+    jobs.alert_feed_uuid(spark, str(tmp_path), output=str(tmp_path / "feed"))
+    assert sum(spread) > 0
+    spread.clear()
+    assert jobs.alert_feed_delta_csv(spark, str(tmp_path), since=dt.datetime(2999, 1, 1), output=str(tmp_path / "delta")).isEmpty()
+    assert spread and sum(spread) == 0
