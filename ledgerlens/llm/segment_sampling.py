@@ -30,8 +30,9 @@ from ledgerlens.llm.batches import map_texts
 SAMPLES = 4
 SPACE = "▁"
 #: No piece crosses the start of a word or a line break, nor joins a letter with a full stop or
-#: comma behind it, so texts are cut there first.
+#: comma behind it, so texts are cut there first: ``_cut`` gives what this pattern finds.
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}\n](?:[^{SPACE}\n.,]+|(?<![A-Za-zÀ-ÖØ-öø-ÿ])[.,])*|{SPACE}+|\n")
+_LETTERS = np.array([re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", chr(c)) is not None for c in range(257)])
 #: Stands between chunks; a code point that is no character.
 _END = "\U0010ffff"
 #: Bytes of text to cut at a time; bounds memory only.
@@ -73,6 +74,11 @@ class Pieces:
             for c in text:
                 at = steps.setdefault((at, c), len(steps) + 1)
             ends[at] = i
+        #: Where each character leads from the root, or -1.
+        self.root = np.full(ord(_END) + 1, -1, np.int32)
+        for (at, c), to in steps.items():
+            if not at:
+                self.root[ord(c)] = to
         keys = np.array([at << 21 | ord(c) for at, c in steps], np.int64)
         order = np.argsort(keys)
         self.keys, self.next = keys[order], np.array(list(steps.values()))[order]
@@ -80,16 +86,19 @@ class Pieces:
         self.piece[list(ends)] = list(ends.values())
 
     def matches(self, chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Pieces found in ``chars``: the place where each starts, its length and its id."""
+        """Pieces found in ``chars``: the place where each starts, its length and its id.
+
+        ``chars`` ends with a mark that no piece has.
+        """
         starts, lengths, ids = [], [], []
-        places, at = np.arange(len(chars)), np.zeros(len(chars), np.int64)
+        places = np.flatnonzero(self.root[chars] >= 0)
+        at = self.root[chars[places]].astype(np.int64)
         for length in range(1, self.longest + 1):
-            inside = places + length <= len(chars)
-            places, at = places[inside], at[inside]
-            key = at << 21 | chars[places + length - 1]
-            step = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-            on = self.keys[step] == key
-            places, at = places[on], self.next[step[on]]
+            if length > 1:
+                key = at << 21 | chars[places + length - 1]
+                step = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                on = self.keys[step] == key
+                places, at = places[on], self.next[step[on]]
             found = self.piece[at]
             is_piece = found >= 0
             starts.append(places[is_piece])
@@ -105,10 +114,12 @@ class Lattices:
     starts at a node; the branches of a node lie together, the longest first.
     """
 
-    def __init__(self, pieces: Pieces, chunks: Sequence[str]):
+    def __init__(self, pieces: Pieces, chunks: pa.LargeStringArray):
         # No piece has the mark between chunks, so none is found across it.
-        chars = np.frombuffer("".join(c + _END for c in chunks).encode("utf-32-le"), "<u4").astype(np.int64)
-        sizes = np.array([len(c) + 1 for c in chunks], np.int64)
+        marked = pc.binary_join_element_wise(chunks, pa.scalar(_END, chunks.type), pa.scalar("", chunks.type))
+        text = str(marked.buffers()[2] or b"", "utf-8")[: int(pc.sum(pc.utf8_length(marked)).as_py() or 0)]
+        chars = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = pc.utf8_length(marked).to_numpy()
         ends = np.cumsum(sizes)
         self.node = ends - sizes
         left = np.repeat(ends - 1, sizes) - np.arange(len(chars))
@@ -117,7 +128,7 @@ class Lattices:
         alone = ~self.is_end
         alone[start[length == 1]] = False
         spelt = np.flatnonzero(alone)
-        price = pieces.rarest * (1 + sum((chars[spelt] >= n).astype(int) for n in (0x80, 0x800, 0x10000)))
+        price = pieces.rarest * _utf8_length(chars[spelt])
         start, length = np.concatenate([start, spelt]), np.concatenate([length, np.ones(len(spelt), np.int64)])
         score = np.concatenate([pieces.log[piece], price])
         #: Id of each branch's piece; a spelt character c is -2 - c.
@@ -155,6 +166,11 @@ class Lattices:
             self.upto[a:b] = shares
         #: How many branches lie together with each.
         self.count = np.repeat(counts, counts)
+        #: Log-probability of all others that lie together with each.
+        self.others = np.full(len(order), -np.inf)
+        forks = np.flatnonzero(self.count > 1)
+        with np.errstate(divide="ignore"):
+            self.others[forks] = np.log(-np.expm1(np.minimum(self.log[forks], 0.0)))
 
     def walk(self, nodes: np.ndarray, keys: np.ndarray, places: np.ndarray, purpose: int) -> tuple[np.ndarray, np.ndarray]:
         """From each node to the end of its chunk: the branches taken, and which of ``nodes`` each belongs to."""
@@ -179,6 +195,28 @@ class Lattices:
         return taken, np.repeat(np.arange(len(counts)), counts)
 
 
+def _cut(texts: Sequence[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Chunks of all texts, one after the other; where each lies in its text; and how many there are up to each text's end."""
+    marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
+    whole, sizes = "".join(marked), np.array([len(t) for t in marked], np.int64)
+    chars = np.frombuffer(whole.encode("utf-32-le"), "<u4")
+    space, line, stop = chars == ord(SPACE), chars == ord("\n"), (chars == ord(".")) | (chars == ord(","))
+    letter = _LETTERS[np.minimum(chars, 256)]
+    begins = line.copy()
+    begins[1:] |= line[:-1] | (space[1:] & ~space[:-1]) | (stop[1:] & letter[:-1])
+    begins[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
+    places = np.flatnonzero(begins)
+    marks = np.concatenate([[0], np.cumsum(_utf8_length(chars))])[np.append(places, len(chars))]
+    chunks = pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(marks), pa.py_buffer(whole.encode()))
+    ends = np.searchsorted(places, np.cumsum(sizes))
+    return chunks, places - np.repeat(np.cumsum(sizes) - sizes, np.diff(ends, prepend=0)), ends
+
+
+def _utf8_length(chars: np.ndarray) -> np.ndarray:
+    """How many bytes each code point takes in UTF-8."""
+    return 1 + (chars >= 0x80).astype(np.int64) + (chars >= 0x800) + (chars >= 0x10000)
+
+
 def _by_node(start: np.ndarray, length: np.ndarray, nodes: int) -> np.ndarray:
     """Order of branches by node and falling length; no node has two of one length."""
     taken = np.bincount(start, minlength=nodes)
@@ -233,16 +271,13 @@ class Sampler:
     """Draws segmentations of many texts side by side."""
 
     def __init__(self, pieces: Pieces, texts: Sequence[str], keys: np.ndarray):
-        cut = [_CHUNK.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        ends = np.cumsum([len(row) for row in cut])
-        chunks = pa.array([c for row in cut for c in row], pa.large_string()).dictionary_encode()
-        codes = chunks.indices.to_numpy()
-        sizes = pc.utf8_length(chunks.dictionary).to_numpy()[codes]
-        self.lattices = Lattices(pieces, chunks.dictionary.to_pylist())
-        self.byte_ids, self.keys = pieces.byte_ids, keys
-        self.starts = np.split(self.lattices.node[codes], ends[:-1])
+        chunks, places, ends = _cut(texts)
+        chunks = chunks.dictionary_encode()
+        self.lattices = Lattices(pieces, chunks.dictionary)
+        self.byte_ids, self.keys = np.array(pieces.byte_ids), keys
+        self.starts = np.split(self.lattices.node[chunks.indices.to_numpy()], ends[:-1])
         # Where each chunk lies in its text, to seed its draws.
-        self.places = [np.cumsum(row) - row for row in np.split(sizes, ends[:-1])]
+        self.places = np.split(places, ends[:-1])
 
     def sample(self, k: int) -> list[list[tuple[np.ndarray, float, float]]]:
         """For each text up to ``k`` different segmentations, the highest noisy value first.
@@ -282,12 +317,9 @@ class Sampler:
         total = [float(upto[b - 1]) if b > a else 0.0 for a, b in spans]
         upto -= log
         place = np.arange(len(branches)) - np.repeat(ends - lengths, lengths)
-        with np.errstate(divide="ignore"):
-            others = np.log(-np.expm1(np.minimum(log, 0.0)))
+        others, rest = lattices.others[branches], np.full(len(branches), -np.inf)
         # Branches that a path keeps belong to the path it left.
-        others[(lattices.count[branches] == 1) | (place < np.repeat(kept, lengths))] = -np.inf
-        rest = np.full(len(branches), -np.inf)
-        open_ = np.flatnonzero(others > -np.inf)
+        open_ = np.flatnonzero((others > -np.inf) & (place >= np.repeat(kept, lengths)))
         doc = np.repeat(who, lengths)[open_]
         rest[open_] = _below(upto[open_] + others[open_], value[doc], _uniform(self.keys[doc], place[open_], 3 + 4 * turn))
         for d, (a, b), whole in zip(who.tolist(), spans, total):
@@ -330,20 +362,17 @@ class Sampler:
                 path.find_top()
         return jobs
 
-    def ids(self, branches: np.ndarray) -> np.ndarray:
-        found = self.lattices.piece[branches]
-        spelt = np.flatnonzero(found < 0)
-        if not len(spelt):
-            return found
+    def ids(self, paths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces of all paths, one after the other, and where each path begins, with the end of the last."""
+        found = self.lattices.piece[np.concatenate([np.zeros(0, np.int64), *paths])]
         # Characters without a piece of their own take one id for each byte.
-        chars, which = np.unique(found[spelt], return_inverse=True)
-        coded = [np.array([self.byte_ids[b] for b in chr(-2 - c).encode()]) for c in chars.tolist()]
+        spelt = np.flatnonzero(found < 0)
+        chars = (-2 - found[spelt]).astype("<u4")
         sizes = np.ones(len(found), np.int64)
-        sizes[spelt] = np.array([len(c) for c in coded])[which]
-        out, starts = np.repeat(found, sizes), (np.cumsum(sizes) - sizes)[spelt]
-        for i, ids in enumerate(coded):
-            out[starts[which == i][:, None] + np.arange(len(ids))] = ids
-        return out
+        sizes[spelt] = _utf8_length(chars)
+        ids = np.repeat(found, sizes)
+        ids[ids < 0] = self.byte_ids[np.frombuffer(chars.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, paths)])]
 
 
 def _inclusion(log: float, least: float) -> float:
@@ -383,14 +412,12 @@ def sample_segmentations(
             docs = batch.column(0).to_pylist()
             keys = np.array([zlib.crc32(f"{seed}:{d}".encode()) | zlib.crc32(f"{d}:{seed}".encode()) << 32 for d in docs], np.uint64)
             sampler = Sampler(pieces, [t or "" for t in batch.column(1).to_pylist()], keys)
-            rows = [
-                (i, n, sampler.ids(path).astype(width).tobytes(), log, inclusion)
-                for i, found in enumerate(sampler.sample(samples))
-                for n, (path, log, inclusion) in enumerate(found)
-            ]
-            index, *columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int32(), pa.binary(), pa.float64(), pa.float64()]
-            arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
+            rows = [(i, n, *one) for i, found in enumerate(sampler.sample(samples)) for n, one in enumerate(found)]
+            index, number, paths, log, inclusion = list(zip(*rows)) or [()] * 5
+            ids, marks = sampler.ids(paths)
+            marks = pa.py_buffer((marks * width.itemsize).astype(np.int32))
+            packed = pa.Array.from_buffers(pa.binary(), len(paths), [None, marks, pa.py_buffer(ids.astype(width))])
+            arrays = [pa.array(number, pa.int32()), packed, pa.array(log, pa.float64()), pa.array(inclusion, pa.float64())]
             names = ["doc_id", "sample", "ids", "log_prob", "log_inclusion"]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(index, pa.int64())), *arrays], names)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of
 
-from ledgerlens.llm.segment_sampling import _CHUNK, Pieces, Sampler, decode, sample_segmentations
+from ledgerlens.llm.segment_sampling import _CHUNK, SPACE, Pieces, Sampler, _cut, decode, sample_segmentations
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,21 @@ def test_no_piece_crosses_a_cut(model_file):
             ends = {m.end() for m in _CHUNK.finditer(text)}
             assert "".join(_CHUNK.findall(text)) == text
             assert not ends & set(range(len(before) + 1, len(text))), text
+
+
+def test_texts_are_cut_as_the_pattern_says():
+    rng = np.random.default_rng(2)
+    made_up = ["".join(rng.choice(list("aZé1 \n.,▁×梦\U0001f600\x00"), n)) for n in range(60)]
+    texts = [*made_up, *(t or "" for _, t in ODD_TEXTS), "", "..a..b. ,c,", " ", "\n\n "]
+    chunks, places, ends = _cut(texts)
+    expected = [[(m.start(), m[0]) for m in _CHUNK.finditer(SPACE + t.replace(" ", SPACE))] if t else [] for t in texts]
+    assert list(zip(places.tolist(), chunks.to_pylist())) == [c for row in expected for c in row]
+    assert ends.tolist() == np.cumsum([len(row) for row in expected]).tolist()
+    assert [len(x) for x in _cut([])] == [0, 0, 0] and [len(x) for x in _cut([""])] == [0, 0, 1]
+
+
+def test_many_rare_characters_are_spelt_in_bytes(spark, model_file):
+    """Every character of a text may lack a piece of its own."""
+    text = "".join(map(chr, range(0x13000, 0x13400))) + "é a\x00" + "".join(map(chr, range(0x700, 0x740)))
+    back = decode(sample_segmentations(documents(spark, [(1, text), (2, None), (3, text[::-1])]), model_file), model_file).collect()
+    assert {(r.doc_id, r.text) for r in back} == {(1, text), (2, ""), (3, text[::-1])}
